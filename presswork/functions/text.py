@@ -4,10 +4,8 @@ from __future__ import annotations
 
 import unicodedata
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 # The cell values that pandas' CSV reader treats as missing by default.
 MISSING_MARKERS = (
@@ -45,19 +43,37 @@ def drop_last_char(c: Column | str) -> Column:
     return F.when(F.length(c) > 0, F.left(c, F.length(c) - 1)).otherwise(c)
 
 
-def _fold(s: str | None) -> str | None:
-    if s is None:
-        return None
-    decomposed = unicodedata.normalize("NFD", s.lower())
-    return "".join(ch for ch in decomposed if not unicodedata.combining(ch)).rstrip(" ")
+def _accent_table() -> tuple[str, str]:
+    """``translate`` arguments that strip accents from Basic Multilingual Plane text.
+
+    Built by rule from the Unicode database: a character whose canonical
+    decomposition (NFD) is one base letter plus combining marks maps to that
+    letter, and combining marks themselves are deleted (``translate`` drops
+    characters that have no replacement). Characters that decompose into
+    several base characters are left as they are.
+    """
+    src, dst, drop = [], [], []
+    for cp in range(0x80, 0x10000):
+        if 0xD800 <= cp <= 0xDFFF:
+            continue
+        ch = chr(cp)
+        if unicodedata.combining(ch):
+            drop.append(ch)
+            continue
+        base = "".join(x for x in unicodedata.normalize("NFD", ch) if not unicodedata.combining(x))
+        if len(base) == 1 and base != ch:
+            src.append(ch)
+            dst.append(base)
+    return "".join(src) + "".join(drop), "".join(dst)
+
+
+_ACCENTS_FROM, _ACCENTS_TO = _accent_table()
 
 
-@F.pandas_udf(T.StringType())
-def fold_name(s: pd.Series) -> pd.Series:
-    """Lower-cased, accents removed (decomposition without combining marks), trailing spaces cut.
+def fold_name(c: Column | str) -> Column:
+    """Lower-cased, accents removed, trailing spaces cut: the key for insensitive name matching.
 
-    Spark has no Unicode normalisation function, so this one small helper
-    runs in Python, vectorised over Arrow batches. Callers apply it to
-    distinct names only.
+    Equivalent to lower-casing, decomposing (NFD), dropping combining marks
+    and trimming trailing spaces, computed inside the JVM with ``translate``.
     """
-    return s.map(_fold, na_action="ignore")
+    return F.rtrim(F.translate(F.lower(_col(c)), _ACCENTS_FROM, _ACCENTS_TO))

@@ -13,8 +13,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from presswork.operators import reports
-from presswork.schemas import WAREHOUSE
+import datetime as dt
+
+from pyspark.sql import functions as F
+
+from presswork.operators import clean, keys, reports, resolve, shred
+from presswork.schemas import ARCHIVE_ROW, SAVED_DOCUMENT, WAREHOUSE
 from presswork.session import use_utc
 from presswork.sources.exports import read_export
 
@@ -113,3 +117,170 @@ def key_seeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row count and highest id of the numerically keyed tables."""
     return reports.key_seeds(wh(spark, data_dir, "section"), wh(spark, data_dir, "highlights"),
                              wh(spark, data_dir, "keyword"))
+
+
+# -- documents ----------------------------------------------------------------
+
+def saved_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Saved API documents (``article_docs``), one row per element of a saved response."""
+    use_utc(spark)
+    return read_export(spark, data_dir, "article_docs", SAVED_DOCUMENT)
+
+
+def archive_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive CSV as read: every field text, with its starting line."""
+    use_utc(spark)
+    return read_export(spark, data_dir, "archive_rows", ARCHIVE_ROW)
+
+
+def _documents_with_id(spark, data_dir):
+    docs = clean.distinct_documents(saved_documents(spark, data_dir))
+    return docs.filter(F.col("_id").isNotNull())
+
+
+def read_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Saved documents with UTC publication time and keyword/person counts."""
+    return shred.read_documents(clean.distinct_documents(saved_documents(spark, data_dir)))
+
+
+def flatten_docs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Saved documents with every struct flattened to ``parent_field`` columns; lists kept."""
+    flat = shred.flatten_structs(saved_documents(spark, data_dir))
+    lists = ["byline_person", "keywords"]
+    return flat.select(*[c for c in flat.columns if c not in lists], *lists)
+
+
+def flatten_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One headline row per saved document, missing fields NULL (monthly profile)."""
+    return shred.headlines(_documents_with_id(spark, data_dir), "monthly")
+
+
+def explode_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per keyword element of every saved document."""
+    return shred.explode_keywords(_documents_with_id(spark, data_dir))
+
+
+def explode_byline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per byline person of every saved document."""
+    return shred.explode_byline(_documents_with_id(spark, data_dir))
+
+
+def require_author_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Byline people with both a first and a last name."""
+    people = clean.require_author_name(shred.explode_byline(_documents_with_id(spark, data_dir)))
+    return people.select("payload_id", "doc_index", "pos", "_id", "firstname", "middlename", "lastname", "rank")
+
+
+def fill_daily_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Saved documents with the daily profile's '' defaults for missing text."""
+    return clean.fill_daily_defaults(_documents_with_id(spark, data_dir))
+
+
+def normalize_pub_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publication time as UTC ``Z`` text and as the local day."""
+    return shred.pub_dates(clean.distinct_documents(saved_documents(spark, data_dir)))
+
+
+def latest_monthly_as_of(docs: DataFrame) -> dt.date:
+    """The run date that loads the latest month with saved monthly responses."""
+    month = (docs.filter(F.col("payload_id").startswith("monthly/"))
+             .agg(F.max(F.substring("payload_id", 9, 7))).first()[0])
+    if month is None:
+        return dt.date.today()
+    y, m = int(month[:4]), int(month[5:7])
+    return dt.date(y + m // 12, m % 12 + 1, 1)
+
+
+def select_previous_month(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Saved documents published (UTC) in the calendar month before ``as_of``."""
+    from presswork.functions import parse_iso_utc, previous_month_range
+    docs = saved_documents(spark, data_dir)
+    as_of = as_of or latest_monthly_as_of(docs)
+    start, end = previous_month_range(as_of)
+    ts = parse_iso_utc("pub_date")
+    return (docs.select("payload_id", "doc_index", "_id", ts.alias("pub_date"))
+            .filter((F.col("pub_date") >= start) & (F.col("pub_date") < end)))
+
+
+def dedupe_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First-seen document and version count of every article id."""
+    return clean.dedupe_first_seen(saved_documents(spark, data_dir))
+
+
+def new_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First-seen document of every article id not stored yet."""
+    return _new_docs(spark, data_dir).select("_id", "payload_id", "doc_index", "fetched_at")
+
+
+def assign_consecutive_keys(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
+    """Consecutive ids for the saved documents in arrival order."""
+    docs = saved_documents(spark, data_dir).select("payload_id", "doc_index", "fetched_at").distinct()
+    return (keys.assign_keys(docs, list(clean.FIRST_SEEN), seed)
+            .select("payload_id", "doc_index", "row_id"))
+
+
+def combine_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """API and archive article records concatenated by column name, duplicates kept."""
+    from presswork.operators.archive import combine_routes
+    return combine_routes(saved_documents(spark, data_dir), archive_rows(spark, data_dir))
+
+
+# -- key resolution for the documents not stored yet --------------------------
+
+def _new_docs(spark, data_dir):
+    return resolve.new_articles(saved_documents(spark, data_dir), wh(spark, data_dir, "article"))
+
+
+def resolve_sections(spark: SparkSession, data_dir: str, profile: str = "monthly") -> DataFrame:
+    """Section key of every new article (get or create)."""
+    return resolve.resolve_sections(_new_docs(spark, data_dir), wh(spark, data_dir, "section"), profile)
+
+
+def resolve_authors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Author id per distinct name triple among the people of new articles."""
+    return resolve.resolve_authors(resolve.people(_new_docs(spark, data_dir)), wh(spark, data_dir, "author"))
+
+
+def resolve_authors_ci(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Author ids with case-, accent- and trailing-space-insensitive name matching."""
+    return resolve.resolve_authors_folded(resolve.people(_new_docs(spark, data_dir)),
+                                          wh(spark, data_dir, "author"))
+
+
+def resolve_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keyword ids per (value, name) for the keywords of new articles."""
+    occ = resolve.keyword_occurrences(_new_docs(spark, data_dir))
+    return resolve.resolve_keywords(occ, wh(spark, data_dir, "keyword"), "monthly")
+
+
+def resolve_keywords_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keyword ids per (name, value, rank, major) for the keywords of new articles."""
+    occ = resolve.keyword_occurrences(_new_docs(spark, data_dir))
+    return resolve.resolve_keywords(occ, wh(spark, data_dir, "keyword"), "daily")
+
+
+def build_highlights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A headline row with a fresh consecutive id for every new article."""
+    return resolve.build_highlights(_new_docs(spark, data_dir), wh(spark, data_dir, "highlights"))
+
+
+def build_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact row of every new article."""
+    new_docs = _new_docs(spark, data_dir)
+    sections = resolve.resolve_sections(new_docs, wh(spark, data_dir, "section"), "monthly")
+    heads = resolve.build_highlights(new_docs, wh(spark, data_dir, "highlights"))
+    return resolve.build_fact(sections, heads)
+
+
+def link_authors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bridge rows from each new article to its distinct authors."""
+    persons = resolve.people(_new_docs(spark, data_dir))
+    authors = resolve.resolve_authors(persons, wh(spark, data_dir, "author"))
+    return resolve.link_authors(persons, authors)
+
+
+def link_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bridge rows from each new article to its distinct keyword ids."""
+    occ = resolve.keyword_occurrences(_new_docs(spark, data_dir))
+    resolved = resolve.resolve_keywords(occ, wh(spark, data_dir, "keyword"), "monthly")
+    return resolve.link_keywords(occ, resolved, "monthly")
