@@ -17,8 +17,9 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from presswork.operators import clean, keys, reports, resolve, shred
-from presswork.schemas import ARCHIVE_ROW, SAVED_DOCUMENT, WAREHOUSE
+from presswork.operators import archive, clean, integrity, keys, reports, resolve, shred
+from presswork.functions import author_key
+from presswork.schemas import ARCHIVE_ROW, IMPORT_ARTICLE, IMPORT_KEYWORD, SAVED_DOCUMENT, WAREHOUSE
 from presswork.session import use_utc
 from presswork.sources.exports import read_export
 
@@ -221,8 +222,7 @@ def assign_consecutive_keys(spark: SparkSession, data_dir: str, seed: int = 0) -
 
 def combine_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """API and archive article records concatenated by column name, duplicates kept."""
-    from presswork.operators.archive import combine_routes
-    return combine_routes(saved_documents(spark, data_dir), archive_rows(spark, data_dir))
+    return archive.combine_routes(saved_documents(spark, data_dir), archive_rows(spark, data_dir))
 
 
 # -- key resolution for the documents not stored yet --------------------------
@@ -284,3 +284,93 @@ def link_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     occ = resolve.keyword_occurrences(_new_docs(spark, data_dir))
     resolved = resolve.resolve_keywords(occ, wh(spark, data_dir, "keyword"), "monthly")
     return resolve.link_keywords(occ, resolved, "monthly")
+
+
+# -- archive CSV and bulk-load exports ----------------------------------------
+
+def import_article(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The positional article bulk-load export (all text)."""
+    return read_export(spark, data_dir, "import_article", IMPORT_ARTICLE)
+
+
+def import_keyword(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The positional keyword bulk-load export (all text)."""
+    return read_export(spark, data_dir, "import_keyword", IMPORT_KEYWORD)
+
+
+def read_archive_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive rows with missing-value markers as NULL."""
+    return archive.read_archive(archive_rows(spark, data_dir))
+
+
+def archive_first_rows(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """The first ``n`` archive records in file order."""
+    return archive.first_rows(archive_rows(spark, data_dir), n)
+
+
+def clean_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One archive row per article id, earliest line winning."""
+    return archive.clean_archive(archive_rows(spark, data_dir))
+
+
+def parse_archive_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive keyword cells parsed into one row per keyword."""
+    return archive.parse_keywords(archive.read_archive(archive_rows(spark, data_dir)))[0]
+
+
+def parse_archive_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive headline cells parsed into seven fields."""
+    return archive.parse_headlines(archive.read_archive(archive_rows(spark, data_dir)))[0]
+
+
+def parse_archive_bylines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive byline cells parsed into one row per person."""
+    return archive.parse_bylines(archive.read_archive(archive_rows(spark, data_dir)))[0]
+
+
+def build_author_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The author dimension built from the archive bylines, one author per name triple."""
+    persons, _ = archive.parse_bylines(archive.kept_archive_rows(archive_rows(spark, data_dir)))
+    persons = clean.require_author_name(persons)
+    name = resolve.NAME
+    return (persons.groupBy(*name).agg(F.countDistinct("_id").alias("num_articles"))
+            .select(*name, "num_articles", author_key(*name).alias("authorid")))
+
+
+def read_bulk_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bulk keyword rows without header lines, numeric fields typed."""
+    return archive.bulk_keywords(import_keyword(spark, data_dir))
+
+
+def drop_header_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bulk article rows without header lines stored as data."""
+    return clean.drop_header_rows(import_article(spark, data_dir)).select("article_id", "_id")
+
+
+def fix_swapped_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bulk articles with snippet and word count swapped back."""
+    return archive.unswap_article_columns(import_article(spark, data_dir)).select(
+        "article_id", "snippet", "word_count")
+
+
+def drop_blank_sections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Section rows except those whose three names are all ''."""
+    return clean.drop_blank_rows(wh(spark, data_dir, "section"), ["section_name", "subsection_name", "news_desk"])
+
+
+def backfill_keyword_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct (keyword, article) pairs of bulk keyword rows whose article exists."""
+    return archive.keyword_links(import_keyword(spark, data_dir), import_article(spark, data_dir))
+
+
+def check_warehouse_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Duplicate primary keys and orphan foreign keys across the warehouse."""
+    return integrity.check_warehouse_keys({t: wh(spark, data_dir, t) for t in WAREHOUSE})
+
+
+def author_name_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A deterministic opaque key per stored author name triple, with its number of stored ids."""
+    name = resolve.NAME
+    return (wh(spark, data_dir, "author").groupBy(*name)
+            .agg(F.countDistinct("authorid").alias("stored_ids"))
+            .select(*name, author_key(*name).alias("author_key"), "stored_ids"))
