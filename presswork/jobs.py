@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 from presswork.operators import archive, clean, integrity, keys, reports, resolve, shred
 from presswork.functions import author_key
 from presswork.schemas import ARCHIVE_ROW, IMPORT_ARTICLE, IMPORT_KEYWORD, SAVED_DOCUMENT, WAREHOUSE
-from presswork.session import use_utc
+from presswork.session import scratch_path, use_utc
 from presswork.sources.exports import read_export
+from presswork.sources.warehouse import Warehouse
 
 # Exported warehouse tables are named ``wh_<table>``.
 WAREHOUSE_EXPORT_PREFIX = "wh_"
@@ -374,3 +375,71 @@ def author_name_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return (wh(spark, data_dir, "author").groupBy(*name)
             .agg(F.countDistinct("authorid").alias("stored_ids"))
             .select(*name, author_key(*name).alias("author_key"), "stored_ids"))
+
+
+# -- loads ----------------------------------------------------------------------
+
+def warehouse(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> Warehouse:
+    """A writable warehouse seeded from the exported tables in ``data_dir``.
+
+    Without ``warehouse_dir`` a new folder under the session's shared
+    scratch folder is used, so every run starts from the export.
+    """
+    use_utc(spark)
+    return Warehouse(spark, warehouse_dir or scratch_path(spark, "warehouse"), seed=data_dir,
+                     seed_prefix=WAREHOUSE_EXPORT_PREFIX)
+
+
+def latest_daily_day(docs: DataFrame) -> dt.date:
+    """The latest UTC day with saved daily polls."""
+    day = docs.filter(F.col("payload_id").startswith("daily/")).agg(F.max(F.to_date("fetched_at"))).first()[0]
+    return day or dt.date.today()
+
+
+def load_monthly_batch(spark: SparkSession, data_dir: str, as_of: dt.date | None = None,
+                       warehouse_dir: str | None = None) -> DataFrame:
+    """Monthly load of the month before ``as_of`` (default: the latest saved month); the article increment."""
+    from presswork.plans import load
+    docs = saved_documents(spark, data_dir)
+    as_of = as_of or latest_monthly_as_of(docs)
+    return load.load_month(docs, warehouse(spark, data_dir, warehouse_dir), as_of)
+
+
+def load_daily_batch(spark: SparkSession, data_dir: str, day: dt.date | None = None,
+                     load_ts: dt.datetime | None = None, warehouse_dir: str | None = None) -> DataFrame:
+    """Daily load of one day's polls (default: the latest day), stamped ``load_ts``; the article increment.
+
+    ``load_ts`` defaults to midnight UTC after ``day``, when the day's polls are complete.
+    """
+    from presswork.plans import load
+    docs = saved_documents(spark, data_dir)
+    day = day or latest_daily_day(docs)
+    load_ts = load_ts or dt.datetime.combine(day + dt.timedelta(days=1), dt.time(), dt.timezone.utc)
+    return load.load_day(docs, warehouse(spark, data_dir, warehouse_dir), day, load_ts)
+
+
+def catch_up_monthly_loads(spark: SparkSession, data_dir: str, first_month: str | None = None,
+                           last_month: str | None = None, one_pass: bool = True,
+                           warehouse_dir: str | None = None) -> DataFrame:
+    """Monthly loads for every month from ``first_month`` to ``last_month`` ('yyyy-MM', default all saved)."""
+    from presswork.plans import catch_up
+    return catch_up.catch_up(saved_documents(spark, data_dir), warehouse(spark, data_dir, warehouse_dir),
+                             first_month, last_month, one_pass)
+
+
+def resume_interrupted_load(spark: SparkSession, data_dir: str, as_of: dt.date | None = None,
+                            stop_after: str = "keyword") -> DataFrame:
+    """A monthly load stopped after committing ``stop_after`` and rerun, compared with an uninterrupted run."""
+    from presswork.plans import load
+    from presswork.plans.compare import compare_warehouses
+    docs = saved_documents(spark, data_dir)
+    as_of = as_of or latest_monthly_as_of(docs)
+    interrupted = warehouse(spark, data_dir)
+    try:
+        load.load_month(docs, interrupted, as_of, stop_after=stop_after)
+    except load.LoadInterrupted:
+        pass
+    load.load_month(docs, interrupted, as_of)
+    clean_run = warehouse(spark, data_dir)
+    load.load_month(docs, clean_run, as_of)
+    return compare_warehouses(interrupted, clean_run, natural=False)

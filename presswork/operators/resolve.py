@@ -28,17 +28,30 @@ KEYWORD_KEYS = {"monthly": ["keyword_value", "keyword_name"],
                 "daily": ["keyword_name", "keyword_value", "keyword_rank", "major"]}
 
 
+# Arrival order of a document within a load: (fetched_at, payload_id, doc_index) by
+# default; a multi-month catch-up puts the load month in front.
+SEQ = "_seq"
+
+
+def with_arrival_order(docs: DataFrame, prefix: list[str] = ()) -> DataFrame:
+    """Adds ``_seq``, the struct that orders documents by arrival (optionally after ``prefix``)."""
+    if SEQ in docs.columns:
+        return docs
+    return docs.withColumn(SEQ, F.struct(*[F.col(c) for c in list(prefix) + list(FIRST_SEEN)]))
+
+
 def _order(extra: list[str] = ()) -> F.Column:
-    return F.struct(*[F.col(c) for c in list(FIRST_SEEN) + list(extra)])
+    return F.struct(F.col(SEQ).alias("s"), *[F.col(c) for c in extra])
 
 
 def new_articles(docs: DataFrame, article: DataFrame) -> DataFrame:
     """The first-seen document of every article id that is not stored yet.
 
     Deduplicating first leaves one row per id, so the anti join meets no
-    hot key however often a page was re-polled.
+    hot key however often a page was re-polled. The result carries ``_seq``.
     """
-    return first_seen(docs).join(article.select("_id"), "_id", "left_anti")
+    docs = with_arrival_order(docs)
+    return first_seen(docs, "_id", [SEQ]).join(article.select("_id"), "_id", "left_anti")
 
 
 def _split_found(keys_seen: DataFrame, stored: DataFrame, key_cols: list[str]):
@@ -75,7 +88,7 @@ def new_section_rows(resolved: DataFrame, profile: str = "monthly") -> DataFrame
 
 def people(new_docs: DataFrame, profile: str = "monthly") -> DataFrame:
     """Byline people of the new articles with their first-seen order; daily reads NULL names as ''."""
-    p = explode_byline(new_docs).join(new_docs.select("payload_id", "doc_index", "fetched_at"),
+    p = explode_byline(new_docs).join(new_docs.select("payload_id", "doc_index", SEQ),
                                       ["payload_id", "doc_index"])
     if profile == "daily":
         p = p.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) if c in NAME else F.col(c) for c in p.columns])
@@ -128,9 +141,9 @@ def link_authors(persons: DataFrame, resolved: DataFrame) -> DataFrame:
 
 def keyword_occurrences(new_docs: DataFrame) -> DataFrame:
     """Keyword elements of the new articles with their first-seen order."""
-    k = explode_keywords(new_docs).join(new_docs.select("payload_id", "doc_index", "fetched_at"),
+    k = explode_keywords(new_docs).join(new_docs.select("payload_id", "doc_index", SEQ),
                                         ["payload_id", "doc_index"])
-    return k.select("payload_id", "doc_index", "fetched_at", "pos", "_id",
+    return k.select("payload_id", "doc_index", SEQ, "pos", "_id",
                     F.col("name").alias("keyword_name"), F.col("value").alias("keyword_value"),
                     F.col("rank").alias("keyword_rank"), "major")
 
@@ -174,8 +187,8 @@ def build_highlights(new_docs: DataFrame, highlights: DataFrame, profile: str =
     def field(h):
         c = F.col(f"headline.{h}")
         return (F.coalesce(c, F.lit("")) if profile == "daily" else c).alias(h)
-    rows = new_docs.select(*FIRST_SEEN, F.col("_id").alias("article_id"), *[field(h) for h in HEADLINE_FIELDS])
-    keyed = assign_keys(rows, list(FIRST_SEEN), max_id(highlights, "highlight_id"), "highlight_id")
+    rows = new_docs.select(SEQ, F.col("_id").alias("article_id"), *[field(h) for h in HEADLINE_FIELDS])
+    keyed = assign_keys(rows, [SEQ], max_id(highlights, "highlight_id"), "highlight_id")
     return keyed.select("highlight_id", "article_id", *HEADLINE_FIELDS)
 
 

@@ -25,8 +25,9 @@ from pyspark.sql import types as T
 from presswork.schemas import WAREHOUSE, conform
 
 MANIFEST = T.StructType([
+    T.StructField("seq", T.StringType()),
     T.StructField("table_name", T.StringType()),
-    T.StructField("part", T.StringType()),
+    T.StructField("path", T.StringType()),
     T.StructField("kind", T.StringType()),
     T.StructField("written_at", T.TimestampType()),
 ])
@@ -58,7 +59,7 @@ class Warehouse:
         if not path_exists(self.spark, path, MANIFEST):
             return []
         rows = self.spark.read.schema(MANIFEST).parquet(path).collect()
-        return sorted(rows, key=lambda r: r.part)
+        return sorted(rows, key=lambda r: r.seq)
 
     def _seed_path(self, name: str) -> str | None:
         if not self.seed:
@@ -73,7 +74,7 @@ class Warehouse:
         entries = [r for r in self._manifest if r.table_name == name]
         replaced = [i for i, r in enumerate(entries) if r.kind == "replace"]
         start = replaced[-1] if replaced else 0
-        return (not replaced), [f"{self.root}/{name}/{r.part}" for r in entries[start:]]
+        return (not replaced), [r.path for r in entries[start:]]
 
     def table(self, name: str) -> DataFrame:
         schema = WAREHOUSE.get(name)
@@ -90,6 +91,14 @@ class Warehouse:
             return self.spark.createDataFrame([], schema)
         return reduce(lambda a, b: a.unionByName(b), frames)
 
+    def written(self, name: str) -> DataFrame:
+        """Only the rows committed to ``name`` in this warehouse folder (the seed left out)."""
+        schema = WAREHOUSE.get(name)
+        _, paths = self.parts(name)
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
     def exists(self, name: str) -> bool:
         use_seed, paths = self.parts(name)
         return bool(paths) or bool(use_seed and self._seed_path(name))
@@ -105,9 +114,26 @@ class Warehouse:
         schema = WAREHOUSE.get(name)
         if schema is not None:
             df = conform(df, schema)
-        part = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-        df.write.mode("errorifexists").parquet(f"{self.root}/{name}/{part}")
-        row = (name, part, kind, dt.datetime.now(dt.timezone.utc))
-        self.spark.createDataFrame([row], MANIFEST).coalesce(1).write.mode("append").parquet(
+        path = f"{self.root}/{name}/{_seq()}"
+        df.write.mode("errorifexists").parquet(path)
+        self.commit(name, path, kind)
+
+    def published(self, path: str) -> bool:
+        """Whether a folder of files is already part of some table."""
+        return any(r.path == path for r in self._manifest)
+
+    def commit(self, name: str, path: str, kind: str = "append") -> None:
+        """Make a folder of Parquet files (written with the table's schema) part of ``name``.
+
+        Appending one manifest row is the commit: readers see all of the
+        folder or none of it, and no data is copied.
+        """
+        row = T.Row(seq=_seq(), table_name=name, path=path, kind=kind,
+                    written_at=dt.datetime.now(dt.timezone.utc))
+        self.spark.createDataFrame([tuple(row)], MANIFEST).coalesce(1).write.mode("append").parquet(
             f"{self.root}/_manifest")
-        self._manifest.append(T.Row(table_name=name, part=part, kind=kind, written_at=row[3]))
+        self._manifest.append(row)
+
+
+def _seq() -> str:
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
