@@ -443,3 +443,37 @@ def resume_interrupted_load(spark: SparkSession, data_dir: str, as_of: dt.date |
     clean_run = warehouse(spark, data_dir)
     load.load_month(docs, clean_run, as_of)
     return compare_warehouses(interrupted, clean_run, natural=False)
+
+
+# -- section classifier -----------------------------------------------------------
+
+def train_section_model(spark: SparkSession, data_dir: str, min_row: int = 500,
+                        model_path: str | None = None) -> DataFrame:
+    """Fit and save the section classifier; one summary row (path, classes, training rows)."""
+    from presswork.operators import model as section_model
+    from presswork.plans import classify
+    wh = warehouse(spark, data_dir)
+    fitted, path = classify.train(wh, min_row, model_path)
+    classes = section_model.model_classes(fitted) if fitted is not None else []
+    rows = classify.classification_input(wh, min_row).count()
+    return spark.createDataFrame([(path if fitted is not None else None, classes, rows)],
+                                 "model_path string, classes array<string>, training_rows long")
+
+
+def predict_sections(spark: SparkSession, data_dir: str, min_row: int = 500) -> DataFrame:
+    """Every classifier input row scored by a model trained on the same rows."""
+    from presswork.operators import model as section_model
+    rows = classification_input(spark, data_dir, min_row)
+    return section_model.predict_sections(section_model.train_section_model(rows), rows)
+
+
+def classify_sections(spark: SparkSession, data_dir: str, min_row: int = 500) -> DataFrame:
+    """Train, score and store; the per-class metrics."""
+    from presswork.plans import classify
+    return classify.classify_sections(warehouse(spark, data_dir), min_row)
+
+
+def section_model_holdout(spark: SparkSession, data_dir: str, min_row: int = 500) -> DataFrame:
+    """Held-out accuracy of the section classifier against the majority-class share."""
+    from presswork.operators import model as section_model
+    return section_model.holdout_check(classification_input(spark, data_dir, min_row))
