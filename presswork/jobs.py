@@ -477,3 +477,39 @@ def section_model_holdout(spark: SparkSession, data_dir: str, min_row: int = 500
     """Held-out accuracy of the section classifier against the majority-class share."""
     from presswork.operators import model as section_model
     return section_model.holdout_check(classification_input(spark, data_dir, min_row))
+
+
+# -- archive backfill, bulk-import repair, report refresh, month-end cycle --------
+
+def backfill_archive(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Archive backfill; returns the author bridge by name."""
+    from presswork.plans import backfill
+    return backfill.backfill_archive(archive_rows(spark, data_dir), warehouse(spark, data_dir, warehouse_dir))
+
+
+def repair_bulk_import(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Bulk-import repair; returns the repaired article rows."""
+    from presswork.plans import repair
+    return repair.repair_bulk_import(import_article(spark, data_dir), import_keyword(spark, data_dir),
+                                     wh(spark, data_dir, "section"), warehouse(spark, data_dir, warehouse_dir))
+
+
+def refresh_reports(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Rebuild the nine result tables; their row counts."""
+    from presswork.plans import refresh
+    return refresh.refresh_reports(warehouse(spark, data_dir, warehouse_dir))
+
+
+def month_end_cycle(spark: SparkSession, data_dir: str, as_of: dt.date | None = None,
+                    warehouse_dir: str | None = None) -> DataFrame:
+    """Monthly load, then the nine reports, then the section classifier; one row per step and table."""
+    from presswork.plans import classify, load, refresh
+    docs = saved_documents(spark, data_dir)
+    as_of = as_of or latest_monthly_as_of(docs)
+    store = warehouse(spark, data_dir, warehouse_dir)
+    loaded = load.load_month(docs, store, as_of).count()
+    reports_done = refresh.refresh_reports(store).collect()
+    metrics = classify.classify_sections(store).count()
+    rows = [("load", "article", loaded)] + [("reports", r.table_name, r.rows) for r in reports_done] + [
+        ("classify", "section_metrics", metrics)]
+    return spark.createDataFrame(rows, "step string, table_name string, rows long")
