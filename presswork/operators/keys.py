@@ -10,20 +10,31 @@ from presswork.session import scratch_root
 _PART_SHIFT = 33  # monotonically_increasing_id keeps the partition index above bit 33
 
 
+# Up to this many rows are numbered by one ordered window in a single task.
+SINGLE_TASK_ROWS = 200_000
+
+
 def assign_keys(df: DataFrame, order: list[str | Column], seed: int = 0, name: str = "row_id",
-                partitions: int | None = None) -> DataFrame:
+                partitions: int | None = None, single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
     """Add ``name`` = ``seed + n`` for the n-th row in ``order`` (n from 1), with no gaps.
 
-    ``order`` must be a total order over the rows. A window without a
-    partition would move every row into one task, so instead the rows are
-    range-partitioned on the order, sorted within each partition and
-    checkpointed (which pins the partition boundaries even if a task is
-    retried); each partition is then counted and the running offsets, one row
-    per partition, are broadcast back.
+    ``order`` must be a total order over the rows, which makes the ids
+    independent of partitioning. The rows are counted first: a small input
+    (at most ``single_task_rows``, typically the new dimension keys of one
+    load) is numbered by one ordered window. Anything larger is never sent to
+    one task: it is range-partitioned on the order, sorted within each
+    partition and checkpointed (which pins the partition boundaries even if a
+    task is retried); each partition is then counted and the running
+    offsets, one row per partition, are broadcast back.
     """
     spark = df.sparkSession
     scratch_root(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    total = df.count()
+    if total <= single_task_rows:
+        w = Window.orderBy(*order)
+        return df.withColumn(name, (F.lit(seed) + F.row_number().over(w)).cast("long"))
+    n = partitions or max(1, min(total // single_task_rows + 1,
+                                 int(spark.conf.get("spark.sql.shuffle.partitions")) * 4))
     ranged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
               .withColumn("_pos", F.monotonically_increasing_id())
               .checkpoint(eager=True)

@@ -36,13 +36,30 @@ def natural_rows(wh: Warehouse, name: str) -> DataFrame:
     return df.drop("timestamp")
 
 
+def compare_tables(name: str, left: DataFrame, right: DataFrame) -> DataFrame:
+    """One row: rows on each side and rows on one side only, comparing the two as multisets.
+
+    Both sides are tagged and grouped by every column in one aggregation,
+    so each distinct row is counted once per side in a single shuffle.
+    """
+    tagged = (left.withColumn("_side", F.lit(1))
+              .unionByName(right.withColumn("_side", F.lit(2))))
+    per_row = tagged.groupBy(*left.columns).agg(
+        F.sum(F.when(F.col("_side") == 1, 1).otherwise(0)).alias("_l"),
+        F.sum(F.when(F.col("_side") == 2, 1).otherwise(0)).alias("_r"))
+    return per_row.agg(
+        F.lit(name).alias("table_name"),
+        F.coalesce(F.sum("_l"), F.lit(0)).cast("long").alias("left_rows"),
+        F.coalesce(F.sum("_r"), F.lit(0)).cast("long").alias("right_rows"),
+        F.coalesce(F.sum(F.greatest(F.col("_l") - F.col("_r"), F.lit(0))), F.lit(0)).cast("long").alias("only_left"),
+        F.coalesce(F.sum(F.greatest(F.col("_r") - F.col("_l"), F.lit(0))), F.lit(0)).cast("long").alias("only_right"))
+
+
 def compare_warehouses(left: Warehouse, right: Warehouse, natural: bool = True) -> DataFrame:
     """Per table: rows on each side and rows found on one side only (as multisets)."""
     parts = []
     for name in LOAD_ORDER:
         a = natural_rows(left, name) if natural else left.table(name)
         b = natural_rows(right, name) if natural else right.table(name)
-        parts.append(left.spark.createDataFrame(
-            [(name, a.count(), b.count(), a.exceptAll(b).count(), b.exceptAll(a).count())],
-            "table_name string, left_rows long, right_rows long, only_left long, only_right long"))
+        parts.append(compare_tables(name, a, b))
     return reduce(lambda x, y: x.unionByName(y), parts)

@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
@@ -29,7 +30,7 @@ from pyspark.sql import types as T
 from presswork.functions import parse_iso_utc, previous_month_range
 from presswork.operators import resolve
 from presswork.operators.keys import assign_keys
-from presswork.schemas import HEADLINE_FIELDS, LOAD_ORDER, WAREHOUSE, conform
+from presswork.schemas import HEADLINE_FIELDS, WAREHOUSE, conform
 from presswork.sources.warehouse import Warehouse
 
 PROFILES = ("monthly", "daily")
@@ -39,6 +40,12 @@ MONTHLY_ARTICLE_COLUMNS = ["_id", "abstract", "web_url", "snippet", "lead_paragr
                            "type_of_material", "uri", "pub_date", "word_count", "timestamp"]
 DAILY_ARTICLE_COLUMNS = MONTHLY_ARTICLE_COLUMNS + ["print_section", "print_page"]
 
+# Commit groups, in order: dimensions and headlines, then the fact and the bridges that
+# point at them, and the articles last, so a stopped load still finds its articles new.
+COMMIT_GROUPS = [["section", "author", "keyword", "highlights"],
+                 ["fact_article", "article_author", "article_keyword"],
+                 ["article"]]
+
 JOURNAL = T.StructType([
     T.StructField("load_key", T.StringType()), T.StructField("stage", T.StringType()),
     T.StructField("step", T.StringType()), T.StructField("at", T.TimestampType()),
@@ -104,6 +111,14 @@ def _stamp(tables: dict[str, DataFrame], load_ts) -> dict[str, DataFrame]:
             for t, df in tables.items()}
 
 
+def _stage_all(tables: dict[str, DataFrame], stage: str) -> None:
+    """Write the increments side by side: independent Spark jobs submitted from parallel threads."""
+    def write(name):
+        conform(tables[name], WAREHOUSE[name]).write.mode("errorifexists").parquet(f"{stage}/{name}")
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        list(pool.map(write, list(tables)))
+
+
 # -- journal --------------------------------------------------------------------
 
 def _journal_path(wh: Warehouse) -> str:
@@ -169,15 +184,14 @@ def load_batch(batch: DataFrame, wh: Warehouse, profile: str = "monthly", load_t
             else:
                 tables = _stamp(tables, load_ts or dt.datetime.now(dt.timezone.utc))
         stage = f"{wh.root}/_staging/{load_key}/{uuid.uuid4().hex[:12]}"
-        for name in LOAD_ORDER:
-            conform(tables[name], WAREHOUSE[name]).write.mode("errorifexists").parquet(f"{stage}/{name}")
+        _stage_all(tables, stage)
         _note(wh, load_key, stage, "staged")
-    for name in LOAD_ORDER:
-        path = f"{stage}/{name}"
-        if not wh.published(path):
-            wh.commit(name, path)
-        if stop_after == name:
-            raise LoadInterrupted(f"stopped after committing {name}")
+    for group in COMMIT_GROUPS:
+        pending = [(name, f"{stage}/{name}") for name in group if not wh.published(f"{stage}/{name}")]
+        if pending:
+            wh.commit_many(pending)
+        if stop_after in group:
+            raise LoadInterrupted(f"stopped after committing {', '.join(group)}")
     _note(wh, load_key, stage, "finished")
     return spark.read.schema(WAREHOUSE["article"]).parquet(f"{stage}/article")
 

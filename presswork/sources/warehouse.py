@@ -128,11 +128,15 @@ class Warehouse:
         Appending one manifest row is the commit: readers see all of the
         folder or none of it, and no data is copied.
         """
-        row = T.Row(seq=_seq(), table_name=name, path=path, kind=kind,
-                    written_at=dt.datetime.now(dt.timezone.utc))
-        self.spark.createDataFrame([tuple(row)], MANIFEST).coalesce(1).write.mode("append").parquet(
+        self.commit_many([(name, path)], kind)
+
+    def commit_many(self, parts: list[tuple[str, str]], kind: str = "append") -> None:
+        """Commit several (table, folder) pairs with one manifest file: all become visible together."""
+        now = dt.datetime.now(dt.timezone.utc)
+        rows = [T.Row(seq=_seq(), table_name=n, path=p, kind=kind, written_at=now) for n, p in parts]
+        self.spark.createDataFrame([tuple(r) for r in rows], MANIFEST).coalesce(1).write.mode("append").parquet(
             f"{self.root}/_manifest")
-        self._manifest.append(row)
+        self._manifest.extend(rows)
 
 
 def _seq() -> str:
