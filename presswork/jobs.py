@@ -463,7 +463,7 @@ def train_section_model(spark: SparkSession, data_dir: str, min_row: int = 500,
 def predict_sections(spark: SparkSession, data_dir: str, min_row: int = 500) -> DataFrame:
     """Every classifier input row scored by a model trained on the same rows."""
     from presswork.operators import model as section_model
-    rows = classification_input(spark, data_dir, min_row)
+    rows = classification_input(spark, data_dir, min_row).checkpoint(eager=True)
     return section_model.predict_sections(section_model.train_section_model(rows), rows)
 
 
@@ -476,7 +476,8 @@ def classify_sections(spark: SparkSession, data_dir: str, min_row: int = 500) ->
 def section_model_holdout(spark: SparkSession, data_dir: str, min_row: int = 500) -> DataFrame:
     """Held-out accuracy of the section classifier against the majority-class share."""
     from presswork.operators import model as section_model
-    return section_model.holdout_check(classification_input(spark, data_dir, min_row))
+    rows = classification_input(spark, data_dir, min_row).checkpoint(eager=True)
+    return section_model.holdout_check(rows)
 
 
 # -- archive backfill, bulk-import repair, report refresh, month-end cycle --------

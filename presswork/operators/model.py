@@ -39,9 +39,17 @@ def train_section_model(df: DataFrame, target: str = "section_name", num_feature
     ``predicted_section_name`` and a ``probability`` vector whose order is
     ``model_classes(model)``.
     """
-    labelled = df.filter(F.col(target).isNotNull())
-    if labelled.isEmpty():
-        return None
+    labelled = df.filter(F.col(target).isNotNull()).persist()
+    try:
+        if labelled.isEmpty():
+            return None
+        return _fit(labelled, target, num_features, smoothing)
+    finally:
+        labelled.unpersist()
+
+
+def _fit(labelled: DataFrame, target: str, num_features: int, smoothing: float) -> PipelineModel:
+    # Each estimator below makes its own pass over the rows, which the caller keeps persisted.
     labels = StringIndexer(inputCol=target, outputCol="_label", stringOrderType="alphabetAsc").fit(labelled)
     prepared = labels.transform(labelled)
     stages = [

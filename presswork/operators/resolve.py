@@ -88,8 +88,7 @@ def new_section_rows(resolved: DataFrame, profile: str = "monthly") -> DataFrame
 
 def people(new_docs: DataFrame, profile: str = "monthly") -> DataFrame:
     """Byline people of the new articles with their first-seen order; daily reads NULL names as ''."""
-    p = explode_byline(new_docs).join(new_docs.select("payload_id", "doc_index", SEQ),
-                                      ["payload_id", "doc_index"])
+    p = explode_byline(new_docs, [SEQ])
     if profile == "daily":
         p = p.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) if c in NAME else F.col(c) for c in p.columns])
     return p
@@ -141,8 +140,7 @@ def link_authors(persons: DataFrame, resolved: DataFrame) -> DataFrame:
 
 def keyword_occurrences(new_docs: DataFrame) -> DataFrame:
     """Keyword elements of the new articles with their first-seen order."""
-    k = explode_keywords(new_docs).join(new_docs.select("payload_id", "doc_index", SEQ),
-                                        ["payload_id", "doc_index"])
+    k = explode_keywords(new_docs, [SEQ])
     return k.select("payload_id", "doc_index", SEQ, "pos", "_id",
                     F.col("name").alias("keyword_name"), F.col("value").alias("keyword_value"),
                     F.col("rank").alias("keyword_rank"), "major")

@@ -47,20 +47,23 @@ def headlines(docs: DataFrame, profile: str = "monthly") -> DataFrame:
     return docs.select("payload_id", "doc_index", "_id", *[field(h) for h in HEADLINE_FIELDS])
 
 
-def explode_keywords(docs: DataFrame) -> DataFrame:
-    """One row per keyword element with its 0-based position; empty or NULL lists give none."""
-    return (docs.select("payload_id", "doc_index", "_id", F.posexplode("keywords").alias("pos", "k"))
-            .select("payload_id", "doc_index", "pos", "_id", "k.name", "k.value", "k.rank", "k.major"))
+def explode_keywords(docs: DataFrame, keep: list[str] = ()) -> DataFrame:
+    """One row per keyword element with its 0-based position; empty or NULL lists give none.
+
+    ``keep`` names document columns to carry onto every element row.
+    """
+    return (docs.select("payload_id", "doc_index", "_id", *keep, F.posexplode("keywords").alias("pos", "k"))
+            .select("payload_id", "doc_index", "pos", "_id", "k.name", "k.value", "k.rank", "k.major", *keep))
 
 
-def explode_byline(docs: DataFrame) -> DataFrame:
+def explode_byline(docs: DataFrame, keep: list[str] = ()) -> DataFrame:
     """One row per byline person with its position, plus the byline's text and organisation."""
-    return (docs.select("payload_id", "doc_index", "_id",
+    return (docs.select("payload_id", "doc_index", "_id", *keep,
                         F.col("byline.original").alias("original"),
                         F.col("byline.organization").alias("organization_byline"),
                         F.posexplode("byline.person").alias("pos", "p"))
             .select("payload_id", "doc_index", "pos", "_id", *[F.col(f"p.{f}").alias(f) for f in PERSON_FIELDS],
-                    "original", "organization_byline"))
+                    "original", "organization_byline", *keep))
 
 
 def pub_dates(docs: DataFrame) -> DataFrame:

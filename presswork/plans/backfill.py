@@ -65,13 +65,10 @@ def backfill_archive(archive_rows: DataFrame, wh: Warehouse) -> DataFrame:
     keywords_ok, keywords_bad = enforce_keys(keywords, ["keyword_id"], max_len=KEYWORD_LENGTHS)
     heads_ok, heads_bad = enforce_keys(heads, ["highlight_id"], max_len=HEADLINE_LENGTHS)
 
-    wh.replace("author", authors_ok)
-    wh.replace("article_author", links_ok)
-    wh.replace("keyword", keywords_ok)
-    wh.replace("highlights", heads_ok)
     rejects = reduce(lambda a, b: a.unionByName(b), [
         _parse_rejects(byline_rejects), _parse_rejects(keyword_rejects), _parse_rejects(headline_rejects),
         _key_rejects("author", authors_bad), _key_rejects("article_author", links_bad),
         _key_rejects("keyword", keywords_bad), _key_rejects("highlights", heads_bad)])
-    wh.replace("backfill_rejects", rejects)
+    wh.replace_all({"author": authors_ok, "article_author": links_ok, "keyword": keywords_ok,
+                    "highlights": heads_ok, "backfill_rejects": rejects})
     return bridge.select("articleid", *NAME, "ranking")

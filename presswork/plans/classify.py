@@ -13,9 +13,9 @@ def classification_input(wh: Warehouse, min_row: int = 500) -> DataFrame:
     return reports.classification_input(wh.table("section"), wh.table("fact_article"), wh.table("article"), min_row)
 
 
-def train(wh: Warehouse, min_row: int = 500, model_path: str | None = None):
+def train(wh: Warehouse, min_row: int = 500, model_path: str | None = None, rows: DataFrame | None = None):
     """Fit the section model on the classifier input and save it; returns (model, path)."""
-    rows = classification_input(wh, min_row)
+    rows = rows if rows is not None else classification_input(wh, min_row)
     fitted = section_model.train_section_model(rows)
     path = model_path or f"{wh.root}/_models/section_model"
     if fitted is not None:
@@ -29,8 +29,11 @@ def classify_sections(wh: Warehouse, min_row: int = 500) -> DataFrame:
     Stored as ``section_predictions`` (with ``predicted_section_name`` and
     ``probability``) and ``section_metrics``; returns the metrics.
     """
-    fitted, _ = train(wh, min_row)
-    scored = section_model.predict_sections(fitted, classification_input(wh, min_row))
+    # The input is a multi-join with a window; checkpoint it once (to the shared
+    # checkpoint folder) so training passes and scoring do not recompute it.
+    rows = classification_input(wh, min_row).checkpoint(eager=True)
+    fitted, _ = train(wh, min_row, rows=rows)
+    scored = section_model.predict_sections(fitted, rows)
     wh.replace("section_predictions", scored.drop("probabilities"))
     wh.replace("section_metrics", section_model.class_metrics(wh.table("section_predictions")))
     return wh.table("section_metrics")

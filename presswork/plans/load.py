@@ -8,7 +8,8 @@ A load (monthly or daily profile) runs in three phases:
    tables as they are now.
 2. **Stage.** Write all eight increments under ``<warehouse>/_staging/<load>/``
    before anything is committed, so that computing them never reads a table
-   this load has already changed. A journal row marks the stage complete.
+   this load has already changed. A journal row marks the stage complete;
+   the load is finished once its ``article`` folder is committed.
 3. **Commit.** Add the staged folders to the tables in dependency order --
    dimensions, headlines, fact and bridges, and ``article`` last -- one
    manifest row each. A run stopped part-way is resumed from the journal: the
@@ -67,9 +68,15 @@ def monthly_batch(docs: DataFrame, as_of: dt.date) -> DataFrame:
 
 
 def daily_batch(docs: DataFrame, day: dt.date) -> DataFrame:
-    """Saved daily polls fetched on ``day`` (UTC)."""
+    """Saved daily polls fetched on ``day`` (UTC).
+
+    Written as a half-open range on ``fetched_at`` so the Parquet scan can
+    skip row groups (and partitions, if the polls are stored by day).
+    """
+    start = dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc)
+    end = start + dt.timedelta(days=1)
     return docs.filter(F.col("payload_id").startswith("daily/") & F.col("_id").isNotNull()
-                       & (F.to_date("fetched_at") == F.lit(day)))
+                       & (F.col("fetched_at") >= F.lit(start)) & (F.col("fetched_at") < F.lit(end)))
 
 
 # -- increments -----------------------------------------------------------------
@@ -140,13 +147,12 @@ def _note(wh: Warehouse, load_key: str, stage: str, step: str) -> None:
 
 
 def _unfinished_stage(wh: Warehouse, load_key: str) -> str | None:
-    staged, finished = None, set()
+    """The latest staged attempt of ``load_key`` whose articles are not committed yet."""
+    staged = None
     for r in _journal(wh, load_key):
         if r.step == "staged":
             staged = r.stage
-        elif r.step == "finished":
-            finished.add(r.stage)
-    return staged if staged and staged not in finished else None
+    return staged if staged and not wh.published(f"{staged}/article") else None
 
 
 # -- the load -------------------------------------------------------------------
@@ -192,7 +198,6 @@ def load_batch(batch: DataFrame, wh: Warehouse, profile: str = "monthly", load_t
             wh.commit_many(pending)
         if stop_after in group:
             raise LoadInterrupted(f"stopped after committing {', '.join(group)}")
-    _note(wh, load_key, stage, "finished")
     return spark.read.schema(WAREHOUSE["article"]).parquet(f"{stage}/article")
 
 

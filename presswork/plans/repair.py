@@ -45,9 +45,11 @@ def repair_bulk_import(import_article: DataFrame, import_keyword: DataFrame, sec
         drop_last_char("article_id").alias("article_id"))
     links = (keywords.select("keyword_id", "article_id")
              .join(ok.select(F.col("_id").alias("article_id")), "article_id", "left_semi").distinct())
-    wh.replace("section", sections)
-    wh.replace("keyword", keywords)
-    wh.replace("article", ok.withColumn("pub_date", F.col("pub_date").cast("timestamp")))
-    wh.replace("article_keyword", links)
-    wh.replace("repair_rejects", bad)
+    wh.replace_all({
+        "section": sections,
+        "keyword": keywords,
+        "article": ok.withColumn("pub_date", F.col("pub_date").cast("timestamp")),
+        "article_keyword": links,
+        "repair_rejects": bad,
+    })
     return articles

@@ -16,6 +16,7 @@ from __future__ import annotations
 import datetime as dt
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.errors import AnalysisException
@@ -110,6 +111,24 @@ class Warehouse:
     def replace(self, name: str, df: DataFrame) -> None:
         self._write(name, df, "replace")
 
+    def replace_all(self, tables: dict[str, DataFrame]) -> None:
+        """Rebuild several tables and swap them in with one manifest commit.
+
+        The new contents are written side by side (independent Spark jobs
+        from parallel threads); readers see either all old or all new tables.
+        """
+        paths = {}
+
+        def write(name):
+            df = tables[name]
+            if name in WAREHOUSE:
+                df = conform(df, WAREHOUSE[name])
+            paths[name] = f"{self.root}/{name}/{_seq()}"
+            df.write.mode("errorifexists").parquet(paths[name])
+        with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+            list(pool.map(write, list(tables)))
+        self.commit_many([(n, paths[n]) for n in tables], "replace")
+
     def _write(self, name: str, df: DataFrame, kind: str) -> None:
         schema = WAREHOUSE.get(name)
         if schema is not None:
