@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -45,28 +45,43 @@ def enforce_keys(df: DataFrame, pk: list[str] | None = None,
     """Split rows into ``(ok, rejects)`` by declared primary key, foreign keys and text lengths.
 
     Like a row-by-row insert into a constrained table, the first row of a
-    primary key (in ``order``) is accepted and later ones are rejected. Each
-    reject carries ``reason`` and the row as JSON.
+    primary key (in ``order``) is accepted and later ones are rejected; a
+    NULL key is not checked. Each reject carries ``reason`` and the row as JSON.
+
+    The winner of each key is found with a partial aggregation (so a key
+    held by a large share of the rows is reduced map-side, not sorted in one
+    task) and joined back; identical copies of the winner are told apart by
+    count, one accepted and the rest rejected.
     """
+    cols = df.columns
     reasons = []
     for c, n in (max_len or {}).items():
         reasons.append(F.when(F.length(c) > n, F.lit(f"too_long:{c}")))
     checked = df
-    for i, (cols, parent, pcols) in enumerate(fks):
+    for i, (fk_cols, parent, pcols) in enumerate(fks):
         flag = f"_fk{i}"
-        parents = parent.select(*[F.col(p).alias(c) for p, c in zip(pcols, cols)]).distinct() \
+        parents = parent.select(*[F.col(p).alias(c) for p, c in zip(pcols, fk_cols)]).distinct() \
             .withColumn(flag, F.lit(True))
-        checked = checked.join(parents, cols, "left")
-        reasons.append(F.when(_not_null(cols) & F.col(flag).isNull(), F.lit(f"missing_parent:{'|'.join(cols)}")))
+        checked = checked.join(parents, fk_cols, "left")
+        reasons.append(F.when(_not_null(fk_cols) & F.col(flag).isNull(), F.lit(f"missing_parent:{'|'.join(fk_cols)}")))
+    flagged = checked.withColumn("reason", F.coalesce(*reasons) if reasons else F.lit(None).cast("string"))
     if pk:
-        w = Window.partitionBy(*pk).orderBy(*(order or pk))
-        checked = checked.withColumn("_pk_n", F.row_number().over(w))
-        reasons.append(F.when(F.col("_pk_n") > 1, F.lit("duplicate_key")))
-    reason = F.coalesce(*reasons) if reasons else F.lit(None).cast("string")
-    flagged = checked.withColumn("reason", reason)
-    ok = flagged.filter(F.col("reason").isNull()).select(*df.columns)
+        rank = F.struct(*[F.col(c) for c in (order or pk)], F.xxhash64(*cols).alias("_h"))
+        keyed = flagged.withColumn("_o", rank)
+        best = keyed.filter(_not_null(pk)).groupBy(*pk).agg(F.min("_o").alias("_best"))
+        keyed = keyed.join(best, pk, "left")
+        winner = F.coalesce(F.col("_o") == F.col("_best"), F.lit(True))
+        losers = keyed.filter(~winner).withColumn("reason", F.coalesce("reason", F.lit("duplicate_key")))
+        copies = keyed.filter(winner).groupBy(*cols, "reason").agg(F.count(F.lit(1)).alias("_n"))
+        extra = (copies.filter(F.col("_n") > 1)
+                 .withColumn("_copy", F.explode(F.array_repeat(F.lit(1), (F.col("_n") - 1).cast("int"))))
+                 .withColumn("reason", F.coalesce("reason", F.lit("duplicate_key"))))
+        flagged = (copies.select(*cols, "reason")
+                   .unionByName(extra.select(*cols, "reason"))
+                   .unionByName(losers.select(*cols, "reason")))
+    ok = flagged.filter(F.col("reason").isNull()).select(*cols)
     rejects = flagged.filter(F.col("reason").isNotNull()).select(
-        "reason", F.to_json(F.struct(*[F.col(c) for c in df.columns])).alias("row"))
+        "reason", F.to_json(F.struct(*[F.col(c) for c in cols])).alias("row"))
     return ok, rejects
 
 

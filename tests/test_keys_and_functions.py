@@ -76,3 +76,15 @@ def test_warehouse_commit_and_replace(spark, sf001):
     # Files written but never committed stay invisible.
     spark.range(3).write.parquet(f"{wh.root}/section/uncommitted")
     assert Warehouse(spark, wh.root, seed=sf001).table("section").count() == 1
+
+
+def test_enforce_keys_accepts_first_of_each_key(spark):
+    from presswork.operators.integrity import enforce_keys
+    rows = [("a", 1, "x"), ("a", 2, "y"), ("a", 2, "y"), ("b", 3, "toolong"), ("c", 4, "z"), ("c", 4, "z"),
+            (None, 5, "n"), (None, 6, "n")]
+    df = spark.createDataFrame(rows, "k string, o int, v string")
+    parent = spark.createDataFrame([("x",), ("y",), ("n",), ("toolong",)], "v string")
+    ok, bad = enforce_keys(df, ["k"], fks=[(["v"], parent, ["v"])], max_len={"v": 5}, order=["o"])
+    assert sorted(map(tuple, ok.collect()), key=str) == sorted([("a", 1, "x"), (None, 5, "n"), (None, 6, "n")], key=str)
+    reasons = sorted(r.reason for r in bad.collect())
+    assert reasons == ["duplicate_key", "duplicate_key", "missing_parent:v", "missing_parent:v", "too_long:v"]
