@@ -59,6 +59,25 @@ def drop_null_rows(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
     return df.dropna(how="any", subset=cols)
 
 
+def clean_articles(df: DataFrame, keys: list[str] = ("_id",), order: list[str | Column] | None = None) -> DataFrame:
+    """Deduplicate on ``keys`` (first row in ``order`` wins), then drop rows with a NULL key."""
+    return drop_null_rows(dedupe(df, list(keys), order), list(keys))
+
+
+def normalize_missing(df: DataFrame, defaults: dict[str, object] | None = None) -> DataFrame:
+    """Floating-point NaN becomes NULL; then NULLs take the per-column ``defaults``."""
+    from pyspark.sql import types as T
+    cols = []
+    for f in df.schema.fields:
+        c = F.col(f.name)
+        if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
+            c = F.when(~F.isnan(c), c)
+        if defaults and f.name in defaults:
+            c = F.coalesce(c, F.lit(defaults[f.name]).cast(f.dataType))
+        cols.append(c.alias(f.name))
+    return df.select(*cols)
+
+
 def null_markers(df: DataFrame, cols: list[str]) -> DataFrame:
     """Whole-cell missing-value markers ('NA', 'nan', '' ...) become NULL in ``cols``."""
     return df.select(*[null_if_marker(c).alias(c) if c in cols else F.col(c) for c in df.columns])
