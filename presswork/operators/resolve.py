@@ -51,7 +51,18 @@ def new_articles(docs: DataFrame, article: DataFrame) -> DataFrame:
     hot key however often a page was re-polled. The result carries ``_seq``.
     """
     docs = with_arrival_order(docs)
-    return first_seen(docs, "_id", [SEQ]).join(article.select("_id"), "_id", "left_anti")
+    firsts = first_seen(docs, "_id", [SEQ])
+    return firsts.join(_stored_matching(article.select("_id"), firsts, ["_id"]), "_id", "left_anti")
+
+
+def _stored_matching(stored: DataFrame, batch: DataFrame, key_cols: list[str]) -> DataFrame:
+    """The stored rows whose key occurs in the batch.
+
+    A semi join against the batch's (small, filtered) keys lets the
+    optimizer put a runtime Bloom filter on the stored table's scan, so only
+    colliding keys of a table-sized dimension reach the shuffle.
+    """
+    return join_null_safe(stored, batch.select(*key_cols).distinct(), key_cols, "left_semi")
 
 
 def _split_found(keys_seen: DataFrame, stored: DataFrame, key_cols: list[str]):
@@ -68,7 +79,8 @@ def resolve_sections(new_docs: DataFrame, section: DataFrame, profile: str = "mo
     """
     key_cols = SECTION_KEYS[profile]
     keys_seen = new_docs.groupBy(*key_cols).agg(F.min(_order()).alias("_first"))
-    stored = section.groupBy(*key_cols).agg(F.min("section_id").alias("section_id"))
+    stored = _stored_matching(section, keys_seen, key_cols).groupBy(*key_cols).agg(
+        F.min("section_id").alias("section_id"))
     found, missing = _split_found(keys_seen, stored, key_cols)
     created = assign_keys(missing, ["_first"], max_id(section, "section_id"), "section_id")
     resolved = (found.select(*key_cols, "section_id", F.lit(False).alias("is_new"))
@@ -100,7 +112,7 @@ def resolve_authors(persons: DataFrame, author: DataFrame, profile: str = "month
     stored = author.select("authorid", *NAME)
     if profile == "daily":
         stored = stored.select("authorid", *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in NAME])
-    stored = stored.groupBy(*NAME).agg(F.min("authorid").alias("authorid"))
+    stored = _stored_matching(stored, triples, NAME).groupBy(*NAME).agg(F.min("authorid").alias("authorid"))
     found, missing = _split_found(triples, stored, NAME)
     return (found.select(*NAME, "authorid", F.lit(False).alias("is_new"))
             .unionByName(missing.select(*NAME, author_key(*NAME).alias("authorid"), F.lit(True).alias("is_new"))))
@@ -154,13 +166,14 @@ def resolve_keywords(occurrences: DataFrame, keyword: DataFrame, profile: str =
     key_cols = KEYWORD_KEYS[profile]
     seen = occurrences.groupBy(*key_cols).agg(F.min(_order(["pos", "major"] if profile == "monthly" else ["pos"]))
                                               .alias("_first"))
+    matching = _stored_matching(keyword, seen, key_cols)
     if profile == "monthly":
-        stored = (keyword.groupBy(*key_cols).agg(F.min(F.struct("keyword_id", "major")).alias("_s"))
+        stored = (matching.groupBy(*key_cols).agg(F.min(F.struct("keyword_id", "major")).alias("_s"))
                   .select(*key_cols, F.col("_s.keyword_id").alias("keyword_id"), F.col("_s.major").alias("major")))
         seen = seen.withColumn("major", F.col("_first.major"))
         found = join_null_safe(seen.drop("major"), stored, key_cols)
     else:
-        stored = keyword.groupBy(*key_cols).agg(F.min("keyword_id").alias("keyword_id"))
+        stored = matching.groupBy(*key_cols).agg(F.min("keyword_id").alias("keyword_id"))
         found = join_null_safe(seen, stored, key_cols)
     missing = join_null_safe(seen, stored, key_cols, "left_anti")
     created = assign_keys(missing, ["_first"], max_id(keyword, "keyword_id"), "keyword_id")

@@ -34,8 +34,6 @@ REPORT_TABLES = [
 
 def refresh_reports(wh: Warehouse, min_row: int = 500) -> DataFrame:
     """Replace each result table with a fresh build; one row per table with its row count."""
-    counts = []
-    for name, build in _builders(wh, min_row).items():
-        wh.replace(name, build())
-        counts.append((name, wh.table(name).count()))
+    wh.replace_all({name: build() for name, build in _builders(wh, min_row).items()})
+    counts = [(name, wh.table(name).count()) for name in REPORT_TABLES]
     return wh.spark.createDataFrame(counts, "table_name string, rows long")

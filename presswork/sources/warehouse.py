@@ -111,6 +111,15 @@ class Warehouse:
     def replace(self, name: str, df: DataFrame) -> None:
         self._write(name, df, "replace")
 
+    def compact(self, name: str, files: int | None = None) -> None:
+        """Rewrite a table's seed and committed folders as one folder (of ``files`` files).
+
+        Each load adds a folder per table; compacting from time to time keeps
+        file listing and small-file overhead flat as the loads pile up.
+        """
+        df = self.table(name)
+        self.replace(name, df.repartition(files) if files else df)
+
     def replace_all(self, tables: dict[str, DataFrame]) -> None:
         """Rebuild several tables and swap them in with one manifest commit.
 
