@@ -115,6 +115,17 @@ def classification_input(spark: SparkSession, data_dir: str, min_row: int = 500)
                                         wh(spark, data_dir, "article"), min_row)
 
 
+def articles_by_desk_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Article rows per news desk and publication month."""
+    return reports.articles_by_desk_month(wh(spark, data_dir, "fact_article"), wh(spark, data_dir, "article"),
+                                          wh(spark, data_dir, "section"))
+
+
+def feed_latency(spark: SparkSession, data_dir: str, late_after_days: int = 30) -> DataFrame:
+    """Fetch delay after publication per route and fetch month."""
+    return reports.feed_latency(saved_documents(spark, data_dir), late_after_days)
+
+
 def key_seeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row count and highest id of the numerically keyed tables."""
     return reports.key_seeds(wh(spark, data_dir, "section"), wh(spark, data_dir, "highlights"),

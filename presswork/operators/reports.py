@@ -160,6 +160,37 @@ def article_star(fact: DataFrame, article: DataFrame, section: DataFrame) -> Dat
                     "pub_date", "word_count", "type_of_material", "abstract"))
 
 
+def articles_by_desk_month(fact: DataFrame, article: DataFrame, section: DataFrame) -> DataFrame:
+    """Joined fact/article/section rows per news desk and UTC publication month."""
+    per_section = (fact.select("article_id", "section_id")
+                   .join(article.select(F.col("_id").alias("article_id"),
+                                        month_label("pub_date").alias("publication_month")), "article_id")
+                   .groupBy("section_id", "publication_month").agg(F.count(F.lit(1)).alias("n")))
+    return (per_section.join(section.select("section_id", "news_desk"), "section_id")
+            .groupBy("news_desk", "publication_month").agg(F.sum("n").cast("long").alias("num_articles")))
+
+
+def feed_latency(docs: DataFrame, late_after_days: int = 30) -> DataFrame:
+    """How long after publication saved documents were fetched, per route and UTC fetch month.
+
+    ``route`` is the first part of the response path ('daily', 'monthly').
+    Lags use the documents whose publication time parses; a document is
+    late when fetched more than ``late_after_days`` days after publication.
+    """
+    from presswork.functions import parse_iso_utc
+    copies_removed = docs.select("payload_id", "doc_index", "fetched_at", "_id", "pub_date").distinct()
+    lag_us = F.unix_micros("fetched_at") - F.unix_micros(parse_iso_utc("pub_date"))
+    rows = copies_removed.select(
+        F.split("payload_id", "/").getItem(0).alias("route"), month_label("fetched_at").alias("fetch_month"),
+        "_id", lag_us.alias("_lag"))
+    return rows.groupBy("route", "fetch_month").agg(
+        F.count(F.lit(1)).alias("documents"),
+        F.countDistinct("_id").alias("articles"),
+        F.count(F.when(F.col("_lag") > F.lit(late_after_days * 86_400_000_000), 1)).alias("late_documents"),
+        F.floor(F.max("_lag") / F.lit(86_400_000_000)).cast("long").alias("max_lag_days"),
+        F.round(F.avg(F.col("_lag") / F.lit(3_600_000_000.0)), 2).alias("avg_lag_hours"))
+
+
 def classification_input(section: DataFrame, fact: DataFrame, article: DataFrame,
                          min_row: int = 500) -> DataFrame:
     """Classifier training rows: per section name, the joined rows numbered ``min_row`` or later.
