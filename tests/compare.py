@@ -11,6 +11,8 @@ import duckdb
 
 
 def _norm(v, places=6):
+    if hasattr(v, "asDict"):
+        v = v.asDict()
     if isinstance(v, float):
         return None if math.isnan(v) else round(v, places)
     if isinstance(v, dt.datetime):
@@ -21,8 +23,6 @@ def _norm(v, places=6):
         return tuple(_norm(x, places) for x in v)
     if isinstance(v, dict):
         return tuple(sorted((k, _norm(x, places)) for k, x in v.items()))
-    if hasattr(v, "asDict"):
-        return tuple(_norm(x, places) for x in v)
     return v
 
 

@@ -66,3 +66,25 @@ def test_repair_writes_clean_tables(spark, sf001):
     assert links.join(store.table("article").select(F.col("_id").alias("article_id")), "article_id",
                        "left_anti").count() == 0
     assert links.count() == links.distinct().count()
+
+
+def test_build_author_tables_counts_articles_per_name(spark, odd):
+    got = {(r.firstname, r.middlename, r.lastname): (r.num_articles, r.authorid)
+           for r in jobs.build_author_tables(spark, odd).collect()}
+    want = {}
+    for articleid, first, middle, last, _ in expected_bridge(jobs.archive_rows(spark, odd).collect()):
+        want.setdefault((first, middle, last), set()).add(articleid)
+    assert {k: v[0] for k, v in got.items()} == {k: len(v) for k, v in want.items()}
+    assert len({v[1] for v in got.values()}) == len(got)
+
+
+def test_approximate_distinct_keywords_within_five_percent(spark, sf01):
+    exact = {r.section_name: len(r.keyword_names) for r in jobs.section_keywords(spark, sf01).collect()}
+    approx = jobs.approx_section_keyword_counts(spark, sf01).collect()
+    assert {r.section_name for r in approx} == set(exact)
+    for r in approx:
+        n = exact[r.section_name]
+        assert (r.distinct_keywords_est == 0) if n == 0 else abs(r.distinct_keywords_est - n) <= 0.05 * n
+    rows = {r.section_name: r.rows for r in approx}
+    star = jobs.article_star(spark, sf01)
+    assert sum(rows.values()) > 0 and star.count() > 0
