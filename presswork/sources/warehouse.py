@@ -111,6 +111,22 @@ class Warehouse:
     def replace(self, name: str, df: DataFrame) -> None:
         self._write(name, df, "replace")
 
+    def rename(self, old: str, new: str) -> None:
+        """Give ``old``'s current contents the name ``new`` and leave ``old`` empty (one commit)."""
+        use_seed, paths = self.parts(old)
+        seed = self._seed_path(old) if use_seed else None
+        sources = ([seed] if seed else []) + paths
+        empty = f"{self.root}/{old}/{_seq()}"
+        schema = WAREHOUSE.get(old) or self.table(old).schema
+        self.spark.createDataFrame([], schema).write.mode("errorifexists").parquet(empty)
+        now = dt.datetime.now(dt.timezone.utc)
+        rows = [T.Row(seq=_seq(), table_name=new, path=p, kind="replace" if i == 0 else "append", written_at=now)
+                for i, p in enumerate(sources)]
+        rows.append(T.Row(seq=_seq(), table_name=old, path=empty, kind="replace", written_at=now))
+        self.spark.createDataFrame([tuple(r) for r in rows], MANIFEST).coalesce(1).write.mode("append").parquet(
+            f"{self.root}/_manifest")
+        self._manifest.extend(rows)
+
     def compact(self, name: str, files: int | None = None) -> None:
         """Rewrite a table's seed and committed folders as one folder (of ``files`` files).
 

@@ -88,3 +88,17 @@ def test_enforce_keys_accepts_first_of_each_key(spark):
     assert sorted(map(tuple, ok.collect()), key=str) == sorted([("a", 1, "x"), (None, 5, "n"), (None, 6, "n")], key=str)
     reasons = sorted(r.reason for r in bad.collect())
     assert reasons == ["duplicate_key", "duplicate_key", "missing_parent:v", "missing_parent:v", "too_long:v"]
+
+
+def test_warehouse_rename_and_compact(spark, sf001):
+    wh = Warehouse(spark, scratch_path(spark, "warehouse"), seed=sf001)
+    n = wh.table("section").count()
+    wh.append("section", spark.createDataFrame([(999, "Made-up", None, "Desk")],
+                                               "section_id long, section_name string, subsection_name string, news_desk string"))
+    wh.rename("section", "section_old")
+    assert wh.table("section").count() == 0
+    assert wh.table("section_old").count() == n + 1
+    wh.append("section", wh.table("section_old"))
+    wh.compact("section", 1)
+    assert wh.table("section").count() == n + 1
+    assert len(wh.parts("section")[1]) == 1

@@ -122,3 +122,14 @@ def test_catch_up_one_pass_equals_month_by_month(spark, sf0001):
     assert sorted(map(tuple, one.collect()), key=str) == sorted(map(tuple, seq.collect()), key=str)
     diff = compare_warehouses(a, b, natural=False).collect()
     assert all(r.only_left == 0 and r.only_right == 0 for r in diff), diff
+
+
+def test_loaded_increments_have_no_orphan_keys(spark, sf001):
+    from presswork import jobs
+    from presswork.operators.integrity import FOREIGN_KEYS, missing_parents
+    wh_dir = scratch_path(spark, "warehouse")
+    jobs.load_monthly_batch(spark, sf001, warehouse_dir=wh_dir)
+    wh = jobs.warehouse(spark, sf001, wh_dir)
+    for child, cols, parent, pcols in FOREIGN_KEYS:
+        orphans = missing_parents(wh.written(child), child, cols, wh.table(parent), pcols)
+        assert orphans.count() == 0, (child, cols)
