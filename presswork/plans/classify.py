@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 
 from presswork.operators import model as section_model
@@ -17,9 +19,10 @@ def train(wh: Warehouse, min_row: int = 500, model_path: str | None = None, rows
     """Fit the section model on the classifier input and save it; returns (model, path)."""
     rows = rows if rows is not None else classification_input(wh, min_row)
     fitted = section_model.train_section_model(rows)
-    path = model_path or f"{wh.root}/_models/section_model"
+    # Every training run saves to a new folder; an existing path is never overwritten.
+    path = model_path or f"{wh.root}/_models/section_model/{uuid.uuid4().hex[:12]}"
     if fitted is not None:
-        fitted.write().overwrite().save(path)
+        fitted.write().save(path)
     return fitted, path
 
 
