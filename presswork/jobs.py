@@ -11,14 +11,16 @@ so the exported tables are never modified.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-
 import datetime as dt
 
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from presswork.functions import author_key, parse_iso_utc, previous_month_range
 from presswork.operators import archive, clean, integrity, keys, reports, resolve, shred
-from presswork.functions import author_key
+from presswork.operators import model as section_model
+from presswork.plans import backfill, catch_up, classify, load, refresh, repair
+from presswork.plans.compare import compare_warehouses
 from presswork.schemas import ARCHIVE_ROW, IMPORT_ARTICLE, IMPORT_KEYWORD, SAVED_DOCUMENT, WAREHOUSE
 from presswork.session import scratch_path, use_utc
 from presswork.sources.exports import read_export
@@ -206,7 +208,6 @@ def latest_monthly_as_of(docs: DataFrame) -> dt.date:
 
 def select_previous_month(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
     """Saved documents published (UTC) in the calendar month before ``as_of``."""
-    from presswork.functions import parse_iso_utc, previous_month_range
     docs = saved_documents(spark, data_dir)
     as_of = as_of or latest_monthly_as_of(docs)
     start, end = previous_month_range(as_of)
@@ -410,7 +411,6 @@ def latest_daily_day(docs: DataFrame) -> dt.date:
 def load_monthly_batch(spark: SparkSession, data_dir: str, as_of: dt.date | None = None,
                        warehouse_dir: str | None = None) -> DataFrame:
     """Monthly load of the month before ``as_of`` (default: the latest saved month); the article increment."""
-    from presswork.plans import load
     docs = saved_documents(spark, data_dir)
     as_of = as_of or latest_monthly_as_of(docs)
     return load.load_month(docs, warehouse(spark, data_dir, warehouse_dir), as_of)
@@ -422,7 +422,6 @@ def load_daily_batch(spark: SparkSession, data_dir: str, day: dt.date | None = N
 
     ``load_ts`` defaults to midnight UTC after ``day``, when the day's polls are complete.
     """
-    from presswork.plans import load
     docs = saved_documents(spark, data_dir)
     day = day or latest_daily_day(docs)
     load_ts = load_ts or dt.datetime.combine(day + dt.timedelta(days=1), dt.time(), dt.timezone.utc)
@@ -433,7 +432,6 @@ def catch_up_monthly_loads(spark: SparkSession, data_dir: str, first_month: str
                            last_month: str | None = None, one_pass: bool = True,
                            warehouse_dir: str | None = None) -> DataFrame:
     """Monthly loads for every month from ``first_month`` to ``last_month`` ('yyyy-MM', default all saved)."""
-    from presswork.plans import catch_up
     return catch_up.catch_up(saved_documents(spark, data_dir), warehouse(spark, data_dir, warehouse_dir),
                              first_month, last_month, one_pass)
 
@@ -441,8 +439,6 @@ def catch_up_monthly_loads(spark: SparkSession, data_dir: str, first_month: str
 def resume_interrupted_load(spark: SparkSession, data_dir: str, as_of: dt.date | None = None,
                             stop_after: str = "keyword") -> DataFrame:
     """A monthly load stopped after committing ``stop_after`` and rerun, compared with an uninterrupted run."""
-    from presswork.plans import load
-    from presswork.plans.compare import compare_warehouses
     docs = saved_documents(spark, data_dir)
     as_of = as_of or latest_monthly_as_of(docs)
     interrupted = warehouse(spark, data_dir)
@@ -461,8 +457,6 @@ def resume_interrupted_load(spark: SparkSession, data_dir: str, as_of: dt.date |
 def train_section_model(spark: SparkSession, data_dir: str, min_row: int = 500,
                         model_path: str | None = None) -> DataFrame:
     """Fit and save the section classifier; one summary row (path, classes, training rows)."""
-    from presswork.operators import model as section_model
-    from presswork.plans import classify
     wh = warehouse(spark, data_dir)
     fitted, path = classify.train(wh, min_row, model_path)
     classes = section_model.model_classes(fitted) if fitted is not None else []
@@ -473,20 +467,17 @@ def train_section_model(spark: SparkSession, data_dir: str, min_row: int = 500,
 
 def predict_sections(spark: SparkSession, data_dir: str, min_row: int = 500) -> DataFrame:
     """Every classifier input row scored by a model trained on the same rows."""
-    from presswork.operators import model as section_model
     rows = classification_input(spark, data_dir, min_row).checkpoint(eager=True)
     return section_model.predict_sections(section_model.train_section_model(rows), rows)
 
 
 def classify_sections(spark: SparkSession, data_dir: str, min_row: int = 500) -> DataFrame:
     """Train, score and store; the per-class metrics."""
-    from presswork.plans import classify
     return classify.classify_sections(warehouse(spark, data_dir), min_row)
 
 
 def section_model_holdout(spark: SparkSession, data_dir: str, min_row: int = 500) -> DataFrame:
     """Held-out accuracy of the section classifier against the majority-class share."""
-    from presswork.operators import model as section_model
     rows = classification_input(spark, data_dir, min_row).checkpoint(eager=True)
     return section_model.holdout_check(rows)
 
@@ -495,27 +486,23 @@ def section_model_holdout(spark: SparkSession, data_dir: str, min_row: int = 500
 
 def backfill_archive(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Archive backfill; returns the author bridge by name."""
-    from presswork.plans import backfill
     return backfill.backfill_archive(archive_rows(spark, data_dir), warehouse(spark, data_dir, warehouse_dir))
 
 
 def repair_bulk_import(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Bulk-import repair; returns the repaired article rows."""
-    from presswork.plans import repair
     return repair.repair_bulk_import(import_article(spark, data_dir), import_keyword(spark, data_dir),
                                      wh(spark, data_dir, "section"), warehouse(spark, data_dir, warehouse_dir))
 
 
 def refresh_reports(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Rebuild the nine result tables; their row counts."""
-    from presswork.plans import refresh
     return refresh.refresh_reports(warehouse(spark, data_dir, warehouse_dir))
 
 
 def month_end_cycle(spark: SparkSession, data_dir: str, as_of: dt.date | None = None,
                     warehouse_dir: str | None = None) -> DataFrame:
     """Monthly load, then the nine reports, then the section classifier; one row per step and table."""
-    from presswork.plans import classify, load, refresh
     docs = saved_documents(spark, data_dir)
     as_of = as_of or latest_monthly_as_of(docs)
     store = warehouse(spark, data_dir, warehouse_dir)
