@@ -133,3 +133,18 @@ def test_loaded_increments_have_no_orphan_keys(spark, sf001):
     for child, cols, parent, pcols in FOREIGN_KEYS:
         orphans = missing_parents(wh.written(child), child, cols, wh.table(parent), pcols)
         assert orphans.count() == 0, (child, cols)
+
+
+def test_overlapping_batches_equal_their_union(spark):
+    from presswork.plans.equivalence import load_equivalence
+
+    def poll(day, _id, index, value, person_last):
+        return doc(_id, payload=f"daily/2024-04-{day:02d}/r.json", index=index,
+                   fetched=dt.datetime(2024, 4, day, 6, tzinfo=UTC), keywords=[keyword(value)],
+                   people=[person("Ada", person_last)], section=["World", "Arts"][index % 2])
+
+    first = docs_frame(spark, [poll(1, "a", 0, "K1", "V1"), poll(2, "b", 1, "K2", "V2"), poll(3, "c", 0, "K1", "V3")])
+    second = docs_frame(spark, [poll(3, "c", 0, "K1", "V3"), poll(4, "c", 1, "K3", "V3"), poll(4, "d", 0, "K3", "V4")])
+    diff = load_equivalence(spark, first, second).collect()
+    assert len(diff) == 8
+    assert all(r.only_left == 0 and r.only_right == 0 and r.left_rows == r.right_rows for r in diff), diff
