@@ -244,14 +244,22 @@ def _new_docs(spark, data_dir):
     return resolve.new_articles(saved_documents(spark, data_dir), wh(spark, data_dir, "article"))
 
 
-def resolve_sections(spark: SparkSession, data_dir: str, profile: str = "monthly") -> DataFrame:
-    """Section key of every new article (get or create)."""
-    return resolve.resolve_sections(_new_docs(spark, data_dir), wh(spark, data_dir, "section"), profile)
+def resolve_sections(spark: SparkSession, data_dir: str, profile: str = "monthly",
+                     warehouse_dir: str | None = None) -> DataFrame:
+    """Section key of every new article (get or create); new sections are appended once per key."""
+    resolved = resolve.resolve_sections(_new_docs(spark, data_dir), wh(spark, data_dir, "section"),
+                                        profile).checkpoint(eager=True)
+    warehouse(spark, data_dir, warehouse_dir).append("section", resolve.new_section_rows(resolved, profile))
+    return resolved
 
 
-def resolve_authors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Author id per distinct name triple among the people of new articles."""
-    return resolve.resolve_authors(resolve.people(_new_docs(spark, data_dir)), wh(spark, data_dir, "author"))
+def resolve_authors(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Author id per distinct name triple among the people of new articles; new authors appended once."""
+    resolved = resolve.resolve_authors(resolve.people(_new_docs(spark, data_dir)),
+                                       wh(spark, data_dir, "author")).checkpoint(eager=True)
+    warehouse(spark, data_dir, warehouse_dir).append(
+        "author", resolved.filter("is_new").select("authorid", *resolve.NAME))
+    return resolved
 
 
 def resolve_authors_ci(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -260,10 +268,13 @@ def resolve_authors_ci(spark: SparkSession, data_dir: str) -> DataFrame:
                                           wh(spark, data_dir, "author"))
 
 
-def resolve_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keyword ids per (value, name) for the keywords of new articles."""
+def resolve_keywords(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Keyword ids per (value, name) for the keywords of new articles; new keywords appended without rank."""
     occ = resolve.keyword_occurrences(_new_docs(spark, data_dir))
-    return resolve.resolve_keywords(occ, wh(spark, data_dir, "keyword"), "monthly")
+    resolved = resolve.resolve_keywords(occ, wh(spark, data_dir, "keyword"), "monthly").checkpoint(eager=True)
+    warehouse(spark, data_dir, warehouse_dir).append(
+        "keyword", resolved.filter("is_new").select("keyword_id", "keyword_name", "keyword_value", "major"))
+    return resolved
 
 
 def resolve_keywords_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -326,19 +337,25 @@ def clean_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive.clean_archive(archive_rows(spark, data_dir))
 
 
-def parse_archive_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive keyword cells parsed into one row per keyword."""
-    return archive.parse_keywords(archive.read_archive(archive_rows(spark, data_dir)))[0]
+def _parse_with_rejects(spark, data_dir, parse, rejects_table, warehouse_dir):
+    rows, rejects = parse(archive.read_archive(archive_rows(spark, data_dir)))
+    warehouse(spark, data_dir, warehouse_dir).replace(rejects_table, rejects)
+    return rows
 
 
-def parse_archive_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive headline cells parsed into seven fields."""
-    return archive.parse_headlines(archive.read_archive(archive_rows(spark, data_dir)))[0]
+def parse_archive_keywords(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Archive keyword cells parsed into one row per keyword; bad cells written to ``keyword_rejects``."""
+    return _parse_with_rejects(spark, data_dir, archive.parse_keywords, "keyword_rejects", warehouse_dir)
 
 
-def parse_archive_bylines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive byline cells parsed into one row per person."""
-    return archive.parse_bylines(archive.read_archive(archive_rows(spark, data_dir)))[0]
+def parse_archive_headlines(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Archive headline cells parsed into seven fields; bad cells written to ``headline_rejects``."""
+    return _parse_with_rejects(spark, data_dir, archive.parse_headlines, "headline_rejects", warehouse_dir)
+
+
+def parse_archive_bylines(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Archive byline cells parsed into one row per person; bad cells written to ``byline_rejects``."""
+    return _parse_with_rejects(spark, data_dir, archive.parse_bylines, "byline_rejects", warehouse_dir)
 
 
 def build_author_tables(spark: SparkSession, data_dir: str) -> DataFrame:

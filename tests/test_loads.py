@@ -148,3 +148,19 @@ def test_overlapping_batches_equal_their_union(spark):
     diff = load_equivalence(spark, first, second).collect()
     assert len(diff) == 8
     assert all(r.only_left == 0 and r.only_right == 0 and r.left_rows == r.right_rows for r in diff), diff
+
+
+def test_resolve_jobs_append_new_dimension_rows(spark, sf001):
+    from presswork import jobs
+    wh_dir = scratch_path(spark, "warehouse")
+    sections = jobs.resolve_sections(spark, sf001, warehouse_dir=wh_dir)
+    authors = jobs.resolve_authors(spark, sf001, warehouse_dir=wh_dir)
+    keywords = jobs.resolve_keywords(spark, sf001, warehouse_dir=wh_dir)
+    store = jobs.warehouse(spark, sf001, wh_dir)
+    assert store.written("section").count() == sections.filter("is_new").select("section_id").distinct().count()
+    assert store.written("author").count() == authors.filter("is_new").count()
+    written = store.written("keyword")
+    assert written.count() == keywords.filter("is_new").count()
+    assert written.filter(F.col("keyword_rank").isNotNull()).count() == 0
+    parsed = jobs.parse_archive_keywords(spark, sf001, warehouse_dir=wh_dir)
+    assert parsed.count() > 0 and store.table("keyword_rejects").columns == ["source_line", "field", "cell", "reason"]
