@@ -163,4 +163,6 @@ def test_resolve_jobs_append_new_dimension_rows(spark, sf001):
     assert written.count() == keywords.filter("is_new").count()
     assert written.filter(F.col("keyword_rank").isNotNull()).count() == 0
     parsed = jobs.parse_archive_keywords(spark, sf001, warehouse_dir=wh_dir)
-    assert parsed.count() > 0 and store.table("keyword_rejects").columns == ["source_line", "field", "cell", "reason"]
+    reopened = jobs.warehouse(spark, sf001, wh_dir)
+    assert parsed.count() > 0
+    assert reopened.table("keyword_rejects").columns == ["source_line", "field", "cell", "reason"]
