@@ -102,3 +102,13 @@ def test_warehouse_rename_and_compact(spark, sf001):
     wh.compact("section", 1)
     assert wh.table("section").count() == n + 1
     assert len(wh.parts("section")[1]) == 1
+
+
+def test_assign_keys_orders_by_struct_on_both_paths(spark):
+    rows = [(f"p{i % 7}", i % 5, i) for i in range(500)]
+    df = spark.createDataFrame(rows, "p string, d int, i int").select(
+        F.struct("p", "d", "i").alias("_seq"), "i")
+    want = {r[2]: 1 + n for n, r in enumerate(sorted(rows))}
+    for limit in (0, 10_000):
+        got = {r.i: r.row_id for r in assign_keys(df, ["_seq"], 0, single_task_rows=limit).collect()}
+        assert got == want
