@@ -33,7 +33,7 @@ def assign_keys(df: DataFrame, order: list[str | Column], seed: int = 0, name: s
     if total <= single_task_rows:
         w = Window.orderBy(*order)
         return df.withColumn(name, (F.lit(seed) + F.row_number().over(w)).cast("long"))
-    n = partitions or max(1, min(total // single_task_rows + 1,
+    n = partitions or max(1, min(total // max(single_task_rows, 1) + 1,
                                  int(spark.conf.get("spark.sql.shuffle.partitions")) * 4))
     ranged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
               .withColumn("_pos", F.monotonically_increasing_id())
