@@ -45,3 +45,20 @@ def test_no_python_udf_or_cartesian_product_in_report_plans(spark, sf001):
         plan = getattr(jobs, name)(spark, sf001)._jdf.queryExecution().executedPlan().toString()
         for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
             assert bad not in plan, (name, bad)
+
+
+def test_namesakes_split_in_author_stats_and_merge_per_desk(spark):
+    # Made-up people: "Ada Vale" and "Ada B Vale" are different authors with equal first and last names.
+    author = spark.createDataFrame([("u1", "Ada", None, "Vale"), ("u2", "Ada", "B", "Vale"), ("u3", "Bo", None, "Zed")],
+                                   "authorid string, firstname string, middlename string, lastname string")
+    links = spark.createDataFrame([("x1", "u1", 1), ("x2", "u2", 1), ("x3", "u3", 1), ("x4", "u3", 1)],
+                                  "articleid string, authorid string, ranking int")
+    article = spark.createDataFrame([("x1", 100), ("x2", None), ("x3", 300), ("x4", 500)], "_id string, word_count int")
+    stats = sorted(map(tuple, reports.author_stats(author, links, article).collect()), key=str)
+    assert stats == sorted([("Ada", "Vale", 1, 100.0), ("Ada", "Vale", 1, None), ("Bo", "Zed", 2, 400.0)], key=str)
+    section = spark.createDataFrame([(1, "World", None, "Foreign"), (2, "Arts", None, None)],
+                                    "section_id long, section_name string, subsection_name string, news_desk string")
+    fact = spark.createDataFrame([("x1", 1, None), ("x2", 1, None), ("x3", 1, None), ("x4", 2, None)],
+                                 "article_id string, section_id long, highlight_id long")
+    top = [tuple(r) for r in reports.top_author_per_desk(section, fact, links, author).collect()]
+    assert top == [("Foreign", "Ada", "Vale", 2)]
