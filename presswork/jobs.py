@@ -148,14 +148,15 @@ def archive_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_export(spark, data_dir, "archive_rows", ARCHIVE_ROW)
 
 
-def _documents_with_id(spark, data_dir):
-    docs = clean.distinct_documents(saved_documents(spark, data_dir))
-    return docs.filter(F.col("_id").isNotNull())
+def _documents_with_id(spark, data_dir, columns: list[str] | None = None):
+    docs = saved_documents(spark, data_dir).filter(F.col("_id").isNotNull())
+    return clean.distinct_documents(docs, columns)
 
 
 def read_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Saved documents with UTC publication time and keyword/person counts."""
-    return shred.read_documents(clean.distinct_documents(saved_documents(spark, data_dir)))
+    # List sizes and the parsed time are computed first, so only narrow rows are deduplicated.
+    return clean.distinct_documents(shred.read_documents(saved_documents(spark, data_dir)))
 
 
 def flatten_docs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,22 +168,22 @@ def flatten_docs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flatten_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
     """One headline row per saved document, missing fields NULL (monthly profile)."""
-    return shred.headlines(_documents_with_id(spark, data_dir), "monthly")
+    return shred.headlines(_documents_with_id(spark, data_dir, ["_id", "headline"]), "monthly")
 
 
 def explode_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per keyword element of every saved document."""
-    return shred.explode_keywords(_documents_with_id(spark, data_dir))
+    return shred.explode_keywords(_documents_with_id(spark, data_dir, ["_id", "keywords"]))
 
 
 def explode_byline(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per byline person of every saved document."""
-    return shred.explode_byline(_documents_with_id(spark, data_dir))
+    return shred.explode_byline(_documents_with_id(spark, data_dir, ["_id", "byline"]))
 
 
 def require_author_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Byline people with both a first and a last name."""
-    people = clean.require_author_name(shred.explode_byline(_documents_with_id(spark, data_dir)))
+    people = clean.require_author_name(shred.explode_byline(_documents_with_id(spark, data_dir, ["_id", "byline"])))
     return people.select("payload_id", "doc_index", "pos", "_id", "firstname", "middlename", "lastname", "rank")
 
 
@@ -193,7 +194,7 @@ def fill_daily_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_pub_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publication time as UTC ``Z`` text and as the local day."""
-    return shred.pub_dates(clean.distinct_documents(saved_documents(spark, data_dir)))
+    return clean.distinct_documents(shred.pub_dates(saved_documents(spark, data_dir)))
 
 
 def latest_monthly_as_of(docs: DataFrame) -> dt.date:

@@ -11,13 +11,17 @@ from presswork.schemas import DOC_TEXT_FIELDS, HEADLINE_FIELDS
 FIRST_SEEN = ("fetched_at", "payload_id", "doc_index")
 
 
-def distinct_documents(docs: DataFrame) -> DataFrame:
+def distinct_documents(docs: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per saved document: a response saved twice holds identical rows.
 
-    ``distinct`` over whole rows is a plain hash aggregation with a map-side
-    pre-aggregation; keying on (payload_id, doc_index) would instead need a
-    sort-based ``first`` over every text column.
+    Only ``columns`` (always with ``payload_id`` and ``doc_index``, which
+    identify a document) are kept, before the copies are removed, so the
+    shuffle carries just what the caller uses. ``distinct`` is a plain hash
+    aggregation with a map-side pre-aggregation.
     """
+    if columns is not None:
+        keep = ["payload_id", "doc_index"] + [c for c in columns if c not in ("payload_id", "doc_index")]
+        docs = docs.select(*keep)
     return docs.distinct()
 
 
