@@ -29,6 +29,9 @@ def assign_keys(df: DataFrame, order: list[str | Column], seed: int = 0, name: s
     """
     spark = df.sparkSession
     scratch_root(spark)
+    # Materialise the input once: it is counted, then numbered, and its lineage
+    # (a batch's lookups and anti joins) should not run twice.
+    df = df.checkpoint(eager=True)
     total = df.count()
     if total <= single_task_rows:
         w = Window.orderBy(*order)
