@@ -92,12 +92,19 @@ def article_rows(new_docs: DataFrame, profile: str) -> DataFrame:
 
 
 def compute_increments(new_docs: DataFrame, wh: Warehouse, profile: str) -> dict[str, DataFrame]:
-    """The eight table increments for a batch of new article documents (``_seq`` carried)."""
+    """The eight table increments for a batch of new article documents (``_seq`` carried).
+
+    Each resolution feeds two increments (dimension rows and a bridge or the
+    fact). The keyword resolution is checkpointed once (batch-sized), because
+    the keyword table grows with every occurrence and should be scanned once
+    per load; sections and authors are small dimensions and are simply read
+    again.
+    """
     sections = resolve.resolve_sections(new_docs, wh.table("section"), profile)
     persons = resolve.people(new_docs, profile)
     authors = resolve.resolve_authors(persons, wh.table("author"), profile)
     occurrences = resolve.keyword_occurrences(new_docs)
-    keywords = resolve.resolve_keywords(occurrences, wh.table("keyword"), profile)
+    keywords = resolve.resolve_keywords(occurrences, wh.table("keyword"), profile).checkpoint(eager=True)
     heads = resolve.build_highlights(new_docs, wh.table("highlights"), profile)
     keyword_cols = ["keyword_id", "keyword_name", "keyword_value", "major"] + (
         ["keyword_rank"] if profile == "daily" else [])
