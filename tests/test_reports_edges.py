@@ -41,9 +41,11 @@ def test_top_keywords_keeps_ties(spark):
 def test_no_python_udf_or_cartesian_product_in_report_plans(spark, sf001):
     from presswork import jobs
     for name in ["author_stats", "section_keywords", "top_author_per_desk", "classification_input",
-                 "check_warehouse_keys", "resolve_authors_ci", "parse_archive_keywords"]:
+                 "check_warehouse_keys", "resolve_authors_ci", "explode_keywords", "dedupe_first_seen",
+                 "new_articles", "top_keywords_by_use", "approx_section_keyword_counts", "feed_latency"]:
         plan = getattr(jobs, name)(spark, sf001)._jdf.queryExecution().executedPlan().toString()
-        for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
+        for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin",
+                    "SinglePartition"):
             assert bad not in plan, (name, bad)
 
 
