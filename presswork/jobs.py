@@ -22,7 +22,7 @@ from presswork.operators import model as section_model
 from presswork.plans import backfill, catch_up, classify, load, refresh, repair
 from presswork.plans.compare import compare_warehouses
 from presswork.schemas import ARCHIVE_ROW, IMPORT_ARTICLE, IMPORT_KEYWORD, SAVED_DOCUMENT, WAREHOUSE
-from presswork.session import scratch_path, use_utc
+from presswork.session import checkpointed, scratch_path, use_utc
 from presswork.sources.exports import read_export
 from presswork.sources.warehouse import Warehouse
 
@@ -248,16 +248,16 @@ def _new_docs(spark, data_dir):
 def resolve_sections(spark: SparkSession, data_dir: str, profile: str = "monthly",
                      warehouse_dir: str | None = None) -> DataFrame:
     """Section key of every new article (get or create); new sections are appended once per key."""
-    resolved = resolve.resolve_sections(_new_docs(spark, data_dir), wh(spark, data_dir, "section"),
-                                        profile).checkpoint(eager=True)
+    resolved = checkpointed(resolve.resolve_sections(_new_docs(spark, data_dir), wh(spark, data_dir, "section"),
+                                                     profile))
     warehouse(spark, data_dir, warehouse_dir).append("section", resolve.new_section_rows(resolved, profile))
     return resolved
 
 
 def resolve_authors(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Author id per distinct name triple among the people of new articles; new authors appended once."""
-    resolved = resolve.resolve_authors(resolve.people(_new_docs(spark, data_dir)),
-                                       wh(spark, data_dir, "author")).checkpoint(eager=True)
+    resolved = checkpointed(resolve.resolve_authors(resolve.people(_new_docs(spark, data_dir)),
+                                                    wh(spark, data_dir, "author")))
     warehouse(spark, data_dir, warehouse_dir).append(
         "author", resolved.filter("is_new").select("authorid", *resolve.NAME))
     return resolved
@@ -272,7 +272,7 @@ def resolve_authors_ci(spark: SparkSession, data_dir: str) -> DataFrame:
 def resolve_keywords(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Keyword ids per (value, name) for the keywords of new articles; new keywords appended without rank."""
     occ = resolve.keyword_occurrences(_new_docs(spark, data_dir))
-    resolved = resolve.resolve_keywords(occ, wh(spark, data_dir, "keyword"), "monthly").checkpoint(eager=True)
+    resolved = checkpointed(resolve.resolve_keywords(occ, wh(spark, data_dir, "keyword"), "monthly"))
     warehouse(spark, data_dir, warehouse_dir).append(
         "keyword", resolved.filter("is_new").select("keyword_id", "keyword_name", "keyword_value", "major"))
     return resolved
@@ -485,7 +485,7 @@ def train_section_model(spark: SparkSession, data_dir: str, min_row: int = 500,
 
 def predict_sections(spark: SparkSession, data_dir: str, min_row: int = 500) -> DataFrame:
     """Every classifier input row scored by a model trained on the same rows."""
-    rows = classification_input(spark, data_dir, min_row).checkpoint(eager=True)
+    rows = checkpointed(classification_input(spark, data_dir, min_row))
     return section_model.predict_sections(section_model.train_section_model(rows), rows)
 
 
@@ -496,7 +496,7 @@ def classify_sections(spark: SparkSession, data_dir: str, min_row: int = 500) ->
 
 def section_model_holdout(spark: SparkSession, data_dir: str, min_row: int = 500) -> DataFrame:
     """Held-out accuracy of the section classifier against the majority-class share."""
-    rows = classification_input(spark, data_dir, min_row).checkpoint(eager=True)
+    rows = checkpointed(classification_input(spark, data_dir, min_row))
     return section_model.holdout_check(rows)
 
 

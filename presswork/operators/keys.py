@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from presswork.session import scratch_root
+from presswork.session import checkpointed
 
 _PART_SHIFT = 33  # monotonically_increasing_id keeps the partition index above bit 33
 
@@ -28,10 +28,9 @@ def assign_keys(df: DataFrame, order: list[str | Column], seed: int = 0, name: s
     offsets, one row per partition, are broadcast back.
     """
     spark = df.sparkSession
-    scratch_root(spark)
     # Materialise the input once: it is counted, then numbered, and its lineage
     # (a batch's lookups and anti joins) should not run twice.
-    df = df.checkpoint(eager=True)
+    df = checkpointed(df)
     total = df.count()
     if total <= single_task_rows:
         w = Window.orderBy(*order)
@@ -39,8 +38,8 @@ def assign_keys(df: DataFrame, order: list[str | Column], seed: int = 0, name: s
     n = partitions or max(1, min(total // max(single_task_rows, 1) + 1,
                                  int(spark.conf.get("spark.sql.shuffle.partitions")) * 4))
     ranged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-              .withColumn("_pos", F.monotonically_increasing_id())
-              .checkpoint(eager=True)
+              .withColumn("_pos", F.monotonically_increasing_id()))
+    ranged = (checkpointed(ranged)
               .withColumn("_part", F.shiftright("_pos", _PART_SHIFT)))
     counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select("_part", F.coalesce(

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from presswork.operators import model as section_model
 from presswork.operators import reports
+from presswork.session import checkpointed
 from presswork.sources.warehouse import Warehouse
 
 
@@ -34,7 +35,7 @@ def classify_sections(wh: Warehouse, min_row: int = 500) -> DataFrame:
     """
     # The input is a multi-join with a window; checkpoint it once (to the shared
     # checkpoint folder) so training passes and scoring do not recompute it.
-    rows = classification_input(wh, min_row).checkpoint(eager=True)
+    rows = checkpointed(classification_input(wh, min_row))
     fitted, _ = train(wh, min_row, rows=rows)
     scored = section_model.predict_sections(fitted, rows)
     wh.replace("section_predictions", scored.drop("probabilities"))

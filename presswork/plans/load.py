@@ -32,6 +32,7 @@ from presswork.functions import parse_iso_utc, previous_month_range
 from presswork.operators import resolve
 from presswork.operators.keys import assign_keys
 from presswork.schemas import HEADLINE_FIELDS, WAREHOUSE, conform
+from presswork.session import checkpointed
 from presswork.sources.warehouse import Warehouse
 
 PROFILES = ("monthly", "daily")
@@ -104,7 +105,7 @@ def compute_increments(new_docs: DataFrame, wh: Warehouse, profile: str) -> dict
     persons = resolve.people(new_docs, profile)
     authors = resolve.resolve_authors(persons, wh.table("author"), profile)
     occurrences = resolve.keyword_occurrences(new_docs)
-    keywords = resolve.resolve_keywords(occurrences, wh.table("keyword"), profile).checkpoint(eager=True)
+    keywords = checkpointed(resolve.resolve_keywords(occurrences, wh.table("keyword"), profile))
     heads = resolve.build_highlights(new_docs, wh.table("highlights"), profile)
     keyword_cols = ["keyword_id", "keyword_name", "keyword_value", "major"] + (
         ["keyword_rank"] if profile == "daily" else [])
@@ -183,7 +184,7 @@ def load_batch(batch: DataFrame, wh: Warehouse, profile: str = "monthly", load_t
     stage = _unfinished_stage(wh, load_key)
     if stage is None:
         docs = resolve.with_arrival_order(batch, list(order_prefix))
-        new_docs = resolve.new_articles(docs, wh.table("article")).checkpoint(eager=True)
+        new_docs = checkpointed(resolve.new_articles(docs, wh.table("article")))
         if new_docs.isEmpty():
             return spark.createDataFrame([], WAREHOUSE["article"])
         tables = compute_increments(new_docs, wh, profile)

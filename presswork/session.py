@@ -6,7 +6,7 @@ import logging
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 log = logging.getLogger(__name__)
 
@@ -61,6 +61,12 @@ def scratch_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` materialised into the shared checkpoint folder (lineage cut, survives lost executors)."""
+    scratch_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def scratch_path(spark: SparkSession, kind: str) -> str:
     """A new, unique folder under the scratch root for one run."""
     return f"{scratch_root(spark)}/{kind}-{uuid.uuid4().hex[:12]}"
