@@ -128,6 +128,17 @@ def feed_latency(spark: SparkSession, data_dir: str, late_after_days: int = 30)
     return reports.feed_latency(saved_documents(spark, data_dir), late_after_days)
 
 
+def keyword_monthly_trend(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Monthly uses of each keyword name's top values."""
+    return reports.keyword_monthly_trend(wh(spark, data_dir, "keyword"), wh(spark, data_dir, "article_keyword"),
+                                         wh(spark, data_dir, "article"), k)
+
+
+def archive_rejects_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unparsable archive literal cells per field and reason."""
+    return archive.archive_rejects_by_reason(archive_rows(spark, data_dir))
+
+
 def key_seeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row count and highest id of the numerically keyed tables."""
     return reports.key_seeds(wh(spark, data_dir, "section"), wh(spark, data_dir, "highlights"),

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from presswork.functions import contains_any, month_label
+from presswork.operators.joins import join_null_safe
 
 # Substrings that put an abstract in each region bucket. Plain substrings:
 # 'India' also matches 'Indiana', and 'London ' carries a trailing space.
@@ -128,6 +129,25 @@ def top_keywords_by_use(keyword: DataFrame, article_keyword: DataFrame, k: int =
     return _top_per_name(uses, "uses", k).select("keyword_name", "keyword_value", "uses")
 
 
+def keyword_monthly_trend(keyword: DataFrame, article_keyword: DataFrame, article: DataFrame,
+                          k: int = 5) -> DataFrame:
+    """Uses per UTC publication month of each keyword name's top ``k`` values by uses (ties kept).
+
+    A use is a link row joined to a stored article row; links are first
+    counted per (keyword id, month), so a keyword on a large share of
+    articles is collapsed map-side before it meets the keyword table.
+    """
+    months = (article_keyword.select("article_id", "keyword_id")
+              .join(article.select(F.col("_id").alias("article_id"),
+                                   month_label("pub_date").alias("publication_month")), "article_id")
+              .groupBy("keyword_id", "publication_month").agg(F.count(F.lit(1)).alias("n")))
+    uses = (months.join(keyword.select("keyword_id", "keyword_name", "keyword_value"), "keyword_id")
+            .groupBy("keyword_name", "keyword_value", "publication_month").agg(F.sum("n").cast("long").alias("uses")))
+    totals = uses.groupBy("keyword_name", "keyword_value").agg(F.sum("uses").alias("total"))
+    top = _top_per_name(totals, "total", k).select("keyword_name", "keyword_value")
+    return join_null_safe(uses, top, ["keyword_name", "keyword_value"], "left_semi")
+
+
 def top_author_per_desk(section, fact, article_author, author) -> DataFrame:
     """The author with most article rows on each non-NULL desk; namesakes merge by first and last name.
 
