@@ -60,9 +60,9 @@ def author_stats(author: DataFrame, article_author: DataFrame, article: DataFram
                     F.try_divide(F.col("s").cast("double"), F.col("c")).alias("avg_word_count")))
 
 
-def section_keyword_rows(section: DataFrame, fact: DataFrame, article_keyword: DataFrame,
+def _section_keyword_ids(section: DataFrame, fact: DataFrame, article_keyword: DataFrame,
                          keyword: DataFrame) -> DataFrame:
-    """``(section_name, keyword_value, n)``: joined rows of section, fact, links and keywords.
+    """``(section_name, keyword_value, n)`` per (section name, keyword id): joined-row counts.
 
     Links are first counted per (section name, keyword id), which collapses a
     keyword used by a large share of articles before it meets the keyword table.
@@ -73,7 +73,13 @@ def section_keyword_rows(section: DataFrame, fact: DataFrame, article_keyword: D
     per_id = (article_keyword.select("article_id", "keyword_id")
               .join(fact_sections, "article_id")
               .groupBy("section_name", "keyword_id").agg(F.count(F.lit(1)).alias("n")))
-    return (per_id.join(keyword.select("keyword_id", "keyword_value"), "keyword_id")
+    return per_id.join(keyword.select("keyword_id", "keyword_value"), "keyword_id").drop("keyword_id")
+
+
+def section_keyword_rows(section: DataFrame, fact: DataFrame, article_keyword: DataFrame,
+                         keyword: DataFrame) -> DataFrame:
+    """``(section_name, keyword_value, n)``: joined rows of section, fact, links and keywords per value."""
+    return (_section_keyword_ids(section, fact, article_keyword, keyword)
             .groupBy("section_name", "keyword_value").agg(F.sum("n").alias("n")))
 
 
@@ -94,9 +100,11 @@ def approx_section_keyword_counts(section, fact, article_keyword, keyword, rsd:
     """Estimated distinct keyword values per section name (HyperLogLog++), with exact joined-row counts.
 
     The sketch has a fixed size per group, so a section with billions of
-    distinct values needs no more memory than a small one.
+    distinct values needs no more memory than a small one, and the values
+    feed the sketches straight from the per-keyword-id counts, without a
+    shuffle of distinct (section, value) pairs.
     """
-    rows = section_keyword_rows(section, fact, article_keyword, keyword)
+    rows = _section_keyword_ids(section, fact, article_keyword, keyword)
     return (rows.groupBy("section_name")
             .agg(F.approx_count_distinct("keyword_value", rsd).cast("double").alias("distinct_keywords_est"),
                  F.sum("n").cast("long").alias("rows")))
