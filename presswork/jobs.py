@@ -253,7 +253,8 @@ def combine_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- key resolution for the documents not stored yet --------------------------
 
 def _new_docs(spark, data_dir):
-    return resolve.new_articles(saved_documents(spark, data_dir), wh(spark, data_dir, "article"))
+    # Checkpointed: every resolution reads the batch of new documents several times.
+    return checkpointed(resolve.new_articles(saved_documents(spark, data_dir), wh(spark, data_dir, "article")))
 
 
 def resolve_sections(spark: SparkSession, data_dir: str, profile: str = "monthly",
