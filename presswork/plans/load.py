@@ -101,12 +101,20 @@ def compute_increments(new_docs: DataFrame, wh: Warehouse, profile: str) -> dict
     per load; sections and authors are small dimensions and are simply read
     again.
     """
-    sections = resolve.resolve_sections(new_docs, wh.table("section"), profile)
     persons = resolve.people(new_docs, profile)
-    authors = resolve.resolve_authors(persons, wh.table("author"), profile)
     occurrences = resolve.keyword_occurrences(new_docs)
-    keywords = checkpointed(resolve.resolve_keywords(occurrences, wh.table("keyword"), profile))
-    heads = resolve.build_highlights(new_docs, wh.table("highlights"), profile)
+    # The four resolutions are independent; their eager steps (key counts and
+    # checkpoints) run as concurrent Spark jobs.
+    steps = {
+        "sections": lambda: resolve.resolve_sections(new_docs, wh.table("section"), profile),
+        "authors": lambda: resolve.resolve_authors(persons, wh.table("author"), profile),
+        "keywords": lambda: checkpointed(resolve.resolve_keywords(occurrences, wh.table("keyword"), profile)),
+        "heads": lambda: resolve.build_highlights(new_docs, wh.table("highlights"), profile),
+    }
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        futures = {name: pool.submit(step) for name, step in steps.items()}
+        done = {name: f.result() for name, f in futures.items()}
+    sections, authors, keywords, heads = done["sections"], done["authors"], done["keywords"], done["heads"]
     keyword_cols = ["keyword_id", "keyword_name", "keyword_value", "major"] + (
         ["keyword_rank"] if profile == "daily" else [])
     return {
