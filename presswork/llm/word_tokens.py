@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -18,10 +20,12 @@ from presswork.llm.vocabularies import tokenizer_file
 
 # Python counts these as white space, the tokenizer library doesn't.
 NOT_SPACE = re.compile("[\x1c-\x1f]")
-# Pre-tokens of lower-case ASCII text under the vocabulary's own split rule.
-ASCII_PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\x20\x09-\x0Da-z0-9]+").findall
-# Bounds the memory of a worker; a word that was forgotten is encoded again.
-REMEMBERED_WORDS = 700_000
+# Pre-tokens of a lower-case Latin-1 word: letters, single digits, or anything else, as the vocabulary's rule has it.
+LATIN_PIECES = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-z\xaa\xb5\xba\xdf-\xf6\xf8-\xff]+|[0-9\xb2\xb3\xb9\xbc-\xbe]"
+                          "|[^a-z\xaa\xb5\xba\xdf-\xf6\xf8-\xff0-9\xb2\xb3\xb9\xbc-\xbe]+").findall
+NOT_LATIN = re.compile("[^\x00-\x84\x86-\x9f\xa1-\xff]").search
+# Bounds the memory of a worker; what was forgotten is encoded again.
+REMEMBERED = 500_000
 
 
 def spaced_words(text: str) -> list[str]:
@@ -29,90 +33,125 @@ def spaced_words(text: str) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text) if NOT_SPACE.search(text) else text.split()
 
 
+def _remember(known: dict, new: dict) -> None:
+    if len(known) + len(new) > REMEMBERED:
+        known.clear()
+    known.update(new)
+
+
 class WordTokenizer:
     """A ``tokenizers`` file applied word by word.
 
     White space only separates tokens in such a vocabulary, so the tokens of
-    a text are those of its words. Each different word is encoded once.
+    a text are those of its words. Each different word is encoded once. Words in
+    Latin-1 letters, which the library's normalization only lower-cases, are cut
+    into pre-tokens first, as these recur more often than words.
     """
 
     def __init__(self, tokenizer_json: bytes):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        self.library = Tokenizer.from_str(tokenizer_json.decode())
-        self.library.no_truncation()
-        self.library.no_padding()
-        if len(self.library.encode("a \n a", add_special_tokens=False).ids) != 2 * len(
-                self.library.encode("a", add_special_tokens=False).ids):
-            raise ValueError("this vocabulary has tokens for white space")
-        self.ids: dict[str, bytes] = {}
+        rules = json.loads(tokenizer_json)
+        rules |= {"truncation": None, "padding": None}
+        self.library = Tokenizer.from_str(json.dumps(rules))
+        steps = rules["pre_tokenizer"].get("pretokenizers", [])
+        # The same merges for pre-tokens that are already normalized and cut.
+        self.merges = Tokenizer.from_str(json.dumps(
+            rules | {"normalizer": None, "added_tokens": [], "pre_tokenizer": next(
+                x for x in steps if x["type"] == "ByteLevel")}))
+        self.words: dict[str, bytes] = {}
+        self.pieces: dict[str, bytes] = {}
         self.counts: dict[str, int] = {}
-        self.special = [t.content for t in self.library.get_added_tokens_decoder().values()]
-        self._single: set[str] | None = None
+        self.piece_counts: dict[str, int] = {}
+        probe = "It's A \n b2\xc9t\xe9!? \xbd"
+        if b"".join(self._by_word(spaced_words(probe)).values()) != _packed(self._ids(self.library, [probe]))[0]:
+            raise ValueError("this vocabulary cuts or joins words in another way")
+
+    @staticmethod
+    def _ids(tokenizer, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    @cached_property
+    def special(self) -> list[str]:
+        return [t.content for t in self.library.get_added_tokens_decoder().values()]
 
     @property
     def vocabulary_size(self) -> int:
         return self.library.get_vocab_size(with_added_tokens=True)
 
-    def _library_ids(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.library.encode_batch_fast(texts, add_special_tokens=False)]
+    def _cut(self, words: list[str]) -> tuple[dict[str, list[str]], list[str]]:
+        """The pre-tokens of Latin-1 words, and the words that only the library can cut."""
+        cut, rest = {}, []
+        for word in words:
+            if NOT_LATIN(word) or any(s in word for s in self.special):
+                rest.append(word)
+            else:
+                cut[word] = LATIN_PIECES(word.lower())
+        return cut, rest
+
+    def _by_word(self, words: list[str]) -> dict[str, bytes]:
+        cut, rest = self._cut(words)
+        pieces = self.pieces
+        new = list(set().union(*cut.values()).difference(pieces))
+        own = dict(zip(new, _packed(self._ids(self.merges, new))))
+        found = {word: b"".join([own[p] if p in own else pieces[p] for p in own_pieces])
+                 for word, own_pieces in cut.items()}
+        _remember(pieces, own)
+        found.update(zip(rest, _packed(self._ids(self.library, rest))))
+        return {word: found[word] for word in words}
 
     def encode_many(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
         cut = [spaced_words(text) for text in texts]
-        new = set().union(*cut).difference(self.ids)
-        if len(self.ids) + len(new) > REMEMBERED_WORDS:
-            self.ids.clear()
-            new = set().union(*cut)
-        new = list(new)
-        found = self._library_ids(new)
-        flat = np.fromiter((i for ids in found for i in ids), "<u4").tobytes()
-        end = 0
-        for word, ids in zip(new, found):
-            start, end = end, end + 4 * len(ids)
-            self.ids[word] = flat[start:end]
-        return [b"".join(map(self.ids.__getitem__, words)) for words in cut]
-
-    @property
+        used = set().union(*cut)
+        new = used.difference(self.words)
+        if len(self.words) + len(new) > REMEMBERED:
+            self.words.clear()
+            new = used
+        self.words.update(self._by_word(list(new)))
+        return [b"".join(map(self.words.__getitem__, words)) for words in cut]
+
+    @cached_property
     def single(self) -> set[str]:
-        """Lower-case ASCII pre-tokens proven to be one token, by encoding every vocabulary entry alone."""
-        if self._single is None:
-            entries = [t.removesuffix("</w>") for t in self.library.get_vocab(with_added_tokens=False)
-                       if t.endswith("</w>")]
-            entries = [t for t in entries if t.isascii() and ASCII_PIECES(t) == [t] and t == t.lower()]
-            self._single = {t for t, ids in zip(entries, self._library_ids(entries)) if len(ids) == 1}
-        return self._single
-
-    def _count_words(self, words: list[str]) -> None:
-        """Count the tokens of new words: proven pre-tokens directly, only the others by merging."""
-        single, merged, rest = self.single, {}, []
-        for word in words:
-            if word.isascii() and not any(s in word for s in self.special):
-                pieces = ASCII_PIECES(word.lower())
-                others = [p for p in pieces if p not in single]
-                self.counts[word] = len(pieces) - len(others)
-                if others:
-                    merged[word] = others
-            else:
-                rest.append(word)
-        pieces = list(set().union(*merged.values()))
-        tokens = dict(zip(pieces, map(len, self._library_ids(pieces))))
-        for word, others in merged.items():
-            self.counts[word] += sum(map(tokens.__getitem__, others))
-        self.counts.update(zip(rest, map(len, self._library_ids(rest))))
+        """Latin-1 pre-tokens proven to be one token, by encoding every vocabulary entry alone."""
+        entries = self.library.decode_batch([[i] for i in range(self.library.get_vocab_size(with_added_tokens=False))])
+        entries = [e for e in {e.removesuffix("</w>").strip() for e in entries}
+                   if e and not NOT_LATIN(e) and LATIN_PIECES(e) == [e] and e == e.lower()]
+        return {e for e, ids in zip(entries, self._ids(self.library, entries)) if len(ids) == 1}
+
+    def _count_words(self, words: list[str]) -> dict[str, int]:
+        """Tokens of each word: proven pre-tokens count directly, only the others are merged."""
+        cut, rest = self._cut(words)
+        known = self.piece_counts
+        new = list(set().union(*cut.values()).difference(self.single, known))
+        own = dict(zip(new, map(len, self._ids(self.merges, new))))
+        single = self.single
+        found = {word: sum([1 if p in single else own[p] if p in own else known[p] for p in pieces])
+                 for word, pieces in cut.items()}
+        _remember(known, own)
+        found.update(zip(rest, map(len, self._ids(self.library, rest))))
+        return found
 
     def count_many(self, texts: list[str]) -> list[int]:
         """Number of tokens of each text."""
         cut = [spaced_words(text) for text in texts]
-        new = set().union(*cut).difference(self.counts)
-        if len(self.counts) + len(new) > REMEMBERED_WORDS:
+        used = set().union(*cut)
+        new = used.difference(self.counts)
+        if len(self.counts) + len(new) > REMEMBERED:
             self.counts.clear()
-            new = set().union(*cut)
-        self._count_words(list(new))
+            new = used
+        self.counts.update(self._count_words(list(new)))
         return [sum(map(self.counts.__getitem__, words)) for words in cut]
 
 
+def _packed(found: list[list[int]]) -> list[bytes]:
+    """Each list of ids as little-endian unsigned 32-bit integers."""
+    flat = np.fromiter(chain.from_iterable(found), "<u4").tobytes()
+    ends = np.cumsum([0] + [4 * len(ids) for ids in found]).tolist()
+    return [flat[a:b] for a, b in zip(ends, ends[1:])]
+
+
 @lru_cache(maxsize=2)
 def word_tokenizer(tokenizer_json: bytes) -> WordTokenizer:
     """One tokenizer per worker process and vocabulary."""
