@@ -153,30 +153,56 @@ def _links(ids: list[int], blocks: list[int], signatures: np.ndarray, texts: lis
                 label[label == label[i]] = label[j]
 
 
-def _compare(members: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links among the documents of every step; a step's rows follow one another in a partition."""
-    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, rows = None, []
+STEP = ["hub", "first", "second"]
+
 
-        def finish() -> pa.RecordBatch:
-            ids, own, signed, texts = zip(*rows)
-            found = list(_links(ids, own, np.array(signed, np.int32), texts, words, percent))
-            return pa.RecordBatch.from_arrays([pa.array([x[k] for x in found], pa.int64()) for k in (0, 1)], ["a", "b"])
+def _by_step(rows: DataFrame, work, schema: str) -> DataFrame:
+    """Apply ``work`` to the rows of every step with at least two documents: keys, then columns as tuples."""
+    columns = [c for c in rows.columns if c not in STEP]
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key, own = None, []
         for batch in batches:
             for i in range(0, batch.num_rows, 256):
-                for *step, doc_id, own, signed, text in zip(*(c.to_pylist() for c in batch.slice(i, 256).columns)):
+                for *step, row in zip(*(c.to_pylist() for c in batch.slice(i, 256).columns[:len(STEP)]),
+                                      zip(*(c.to_pylist() for c in batch.slice(i, 256).columns[len(STEP):]))):
                     if step != key:
-                        if len(rows) > 1:
-                            yield finish()
-                        key, rows = step, []
-                    rows.append((doc_id, own, signed, text))
-        if len(rows) > 1:
-            yield finish()
+                        if len(own) > 1:
+                            yield work(key, *zip(*own))
+                        key, own = step, []
+                    own.append(row)
+        if len(own) > 1:
+            yield work(key, *zip(*own))
+
+    return map_arrow(rows.select(*STEP, *columns).repartition(*STEP).sortWithinPartitions(*STEP), run, schema)
+
+
+def _promising(members: DataFrame) -> DataFrame:
+    """The members that share MATCHES coordinates with another in their step; only their texts are needed."""
+    def work(step, ids, blocks, signatures) -> pa.RecordBatch:
+        signed, apart = np.array(signatures, np.int32), np.array(blocks)
+        crossing = len(set(blocks)) > 1
+        near = np.zeros(len(ids), bool)
+        for i in range(1, len(ids)):
+            matches = ((signed[:i] == signed[i]).sum(1) >= MATCHES) & ((apart[:i] != apart[i]) if crossing else True)
+            near[:i] |= matches
+            near[i] = matches.any()
+        chosen = np.flatnonzero(near)
+        return pa.RecordBatch.from_arrays(
+            [*(pa.array([k] * len(chosen), t) for k, t in zip(step, (pa.int64(), pa.int32(), pa.int32()))),
+             pa.array(np.array(ids)[chosen], pa.int64()), pa.array(apart[chosen], pa.int32())], [*STEP, "doc_id", "own"])
+
+    return _by_step(members.select(*STEP, "doc_id", "own", "signature"), work,
+                    "hub long, first int, second int, doc_id long, own int")
+
+
+def _compare(members: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links among the documents of every step, confirmed on their whole texts."""
+    def work(step, ids, blocks, signatures, texts) -> pa.RecordBatch:
+        found = list(_links(ids, blocks, np.array(signatures, np.int32), texts, words, percent))
+        return pa.RecordBatch.from_arrays([pa.array([x[k] for x in found], pa.int64()) for k in (0, 1)], ["a", "b"])
 
-    step = ["hub", "first", "second"]
-    placed = members.select(*step, "doc_id", "own", "signature", "text")
-    return map_arrow(placed.repartition(*step).sortWithinPartitions(*step), work, "a long, b long")
+    return _by_step(members.select(*STEP, "doc_id", "own", "signature", "text"), work, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -201,8 +227,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     sets = (signed.where("n_shingles > 0").groupBy("digest")
             .agg(F.min("doc_id").alias("first_id"), F.first("signature").alias("signature")))
     single = checkpointed(sets.select(F.col("first_id").alias("doc_id"), "signature"))
-    members = _in_blocks(_groups(single)).join(single, "doc_id").join(texts, "doc_id")
-    found = connected_components(_compare(members, shingle_words, percent))
+    members = _promising(_in_blocks(_groups(single)).join(single, "doc_id"))
+    found = connected_components(_compare(members.join(single, "doc_id").join(texts, "doc_id"), shingle_words, percent))
     placed = (signed.select("doc_id", "n_shingles", "digest")
               .join(sets.select("digest", "first_id"), "digest", "left")
               .join(found, F.col("first_id") == F.col("node"), "left"))

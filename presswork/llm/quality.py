@@ -123,7 +123,7 @@ def co_train(text: np.ndarray, metadata: np.ndarray, labels: np.ndarray, rounds:
     In every round each view labels the rows that it is sure of, for the other
     view to learn from. A fifth of the labelled rows is kept aside to calibrate.
     """
-    known = np.flatnonzero(labels >= 0)
+    known = np.random.default_rng(0).permutation(np.flatnonzero(labels >= 0))
     aside, own = known[::5], np.setdiff1d(known, known[::5])
     if min((labels[part] == c).sum() for part in (aside, own) for c in (0, 1)) == 0:
         return QualityModel()
