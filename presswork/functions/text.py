@@ -28,7 +28,8 @@ def contains_any(c: Column | str, terms: list[str], case_sensitive: bool = True)
     """True when the text contains any of ``terms`` as a plain substring; NULL text gives NULL."""
     c = _col(c)
     if not case_sensitive:
-        c = F.lower(c)
+        # The capital dotted I is one letter in lower case too; Spark would make it two.
+        c = F.lower(F.replace(c, F.lit("\u0130"), F.lit("i")))
         terms = [t.lower() for t in terms]
     out = None
     for t in terms:

@@ -25,8 +25,8 @@ def distinct_documents(docs: DataFrame, columns: list[str] | None = None) -> Dat
     return docs.distinct()
 
 
-def first_seen(df: DataFrame, key: str | list[str] = "_id", order=FIRST_SEEN) -> DataFrame:
-    """The first row of every key in ``order``; NULL keys are dropped.
+def first_seen(df: DataFrame, key: str | list[str] = "_id", order=FIRST_SEEN, keep_null_keys: bool = False) -> DataFrame:
+    """The first row of every key in ``order``; rows with a NULL key are dropped, or all kept.
 
     ``row_number() = 1`` is planned with a partial group limit before the
     shuffle, so a key holding a large share of all rows (a re-polled live
@@ -38,8 +38,9 @@ def first_seen(df: DataFrame, key: str | list[str] = "_id", order=FIRST_SEEN) ->
     for k in keys:
         c = F.col(k).isNotNull()
         cond = c if cond is None else cond & c
-    return (df.filter(cond).withColumn("_rn", F.row_number().over(w))
-            .filter(F.col("_rn") == 1).drop("_rn"))
+    firsts = (df.filter(cond).withColumn("_rn", F.row_number().over(w))
+              .filter(F.col("_rn") == 1).drop("_rn"))
+    return firsts.unionByName(df.filter(~cond)) if keep_null_keys else firsts
 
 
 def dedupe_first_seen(docs: DataFrame) -> DataFrame:
@@ -52,10 +53,10 @@ def dedupe_first_seen(docs: DataFrame) -> DataFrame:
 
 
 def dedupe(df: DataFrame, keys: list[str] | None = None, order: list[str | Column] | None = None) -> DataFrame:
-    """Whole-row duplicates removed, or the first row per key in ``order``."""
+    """Whole-row duplicates removed, or the first row per key in ``order``; rows with a NULL key all stay."""
     if not keys:
         return df.distinct()
-    return first_seen(df, keys, order or keys)
+    return first_seen(df, keys, order or keys, keep_null_keys=True)
 
 
 def drop_null_rows(df: DataFrame, cols: list[str] | None = None) -> DataFrame:

@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from presswork.session import checkpointed
+
 
 def _key_text(cols: list[str]) -> Column:
     return F.concat_ws("|", *[F.col(c).cast("string") for c in cols])
@@ -45,8 +47,8 @@ def enforce_keys(df: DataFrame, pk: list[str] | None = None,
     """Split rows into ``(ok, rejects)`` by declared primary key, foreign keys and text lengths.
 
     Like a row-by-row insert into a constrained table, the first row of a
-    primary key (in ``order``) is accepted and later ones are rejected; a
-    NULL key is not checked. Each reject carries ``reason`` and the row as JSON.
+    primary key (in ``order``) that breaks no other rule is accepted and later
+    ones are rejected; a NULL key is not checked. Each reject carries ``reason`` and the row as JSON.
 
     The winner of each key is found with a partial aggregation (so a key
     held by a large share of the rows is reduced map-side, not sorted in one
@@ -68,7 +70,7 @@ def enforce_keys(df: DataFrame, pk: list[str] | None = None,
     if pk:
         rank = F.struct(*[F.col(c) for c in (order or pk)], F.xxhash64(*cols).alias("_h"))
         keyed = flagged.withColumn("_o", rank)
-        best = keyed.filter(_not_null(pk)).groupBy(*pk).agg(F.min("_o").alias("_best"))
+        best = keyed.filter(_not_null(pk) & F.col("reason").isNull()).groupBy(*pk).agg(F.min("_o").alias("_best"))
         keyed = keyed.join(best, pk, "left")
         winner = F.coalesce(F.col("_o") == F.col("_best"), F.lit(True))
         losers = keyed.filter(~winner).withColumn("reason", F.coalesce("reason", F.lit("duplicate_key")))
@@ -79,6 +81,7 @@ def enforce_keys(df: DataFrame, pk: list[str] | None = None,
         flagged = (copies.select(*cols, "reason")
                    .unionByName(extra.select(*cols, "reason"))
                    .unionByName(losers.select(*cols, "reason")))
+    flagged = checkpointed(flagged)
     ok = flagged.filter(F.col("reason").isNull()).select(*cols)
     rejects = flagged.filter(F.col("reason").isNotNull()).select(
         "reason", F.to_json(F.struct(*[F.col(c) for c in cols])).alias("row"))

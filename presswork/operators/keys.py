@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from presswork.session import checkpointed
@@ -10,44 +10,36 @@ from presswork.session import checkpointed
 _PART_SHIFT = 33  # monotonically_increasing_id keeps the partition index above bit 33
 
 
-# Up to this many rows are numbered by one ordered window in a single task.
-SINGLE_TASK_ROWS = 200_000
+# Rows that one task sorts and numbers.
+ROWS_PER_RANGE = 1_000_000
 
 
 def assign_keys(df: DataFrame, order: list[str | Column], seed: int = 0, name: str = "row_id",
-                partitions: int | None = None, single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
+                partitions: int | None = None) -> DataFrame:
     """Add ``name`` = ``seed + n`` for the n-th row in ``order`` (n from 1), with no gaps.
 
     ``order`` must be a total order over the rows, which makes the ids
-    independent of partitioning. The rows are counted first: a small input
-    (at most ``single_task_rows``, typically the new dimension keys of one
-    load) is numbered by one ordered window. Anything larger is never sent to
-    one task: it is range-partitioned on the order, sorted within each
-    partition and checkpointed (which pins the partition boundaries even if a
-    task is retried); each partition is then counted and the running
-    offsets, one row per partition, are broadcast back.
+    independent of partitioning. The rows are dealt out by ranges of the order,
+    as many as their number asks for and at least two, sorted within each range and
+    checkpointed, which pins the ranges even if a task is retried. Each range
+    is then counted and starts after those before it. Only the counts, one
+    per range, pass the driver.
     """
     spark = df.sparkSession
-    # Materialise the input once: it is counted, then numbered, and its lineage
+    # Materialise the input once: it is counted, then dealt out, and its lineage
     # (a batch's lookups and anti joins) should not run twice.
     df = checkpointed(df)
-    total = df.count()
-    if total <= single_task_rows:
-        w = Window.orderBy(*order)
-        return df.withColumn(name, (F.lit(seed) + F.row_number().over(w)).cast("long"))
-    n = partitions or max(1, min(total // max(single_task_rows, 1) + 1,
-                                 int(spark.conf.get("spark.sql.shuffle.partitions")) * 4))
+    n = partitions or df.count() // ROWS_PER_RANGE + 2
     ranged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
               .withColumn("_pos", F.monotonically_increasing_id()))
-    ranged = (checkpointed(ranged)
-              .withColumn("_part", F.shiftright("_pos", _PART_SHIFT)))
-    counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select("_part", F.coalesce(
-        F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
-        F.lit(0)).alias("_off"))
-    local = F.col("_pos") - F.shiftleft(F.col("_part"), _PART_SHIFT)
-    return (ranged.join(F.broadcast(offsets), "_part")
-            .withColumn(name, (F.lit(seed) + F.col("_off") + local + 1).cast("long"))
+    ranged = checkpointed(ranged).withColumn("_part", F.shiftright("_pos", _PART_SHIFT))
+    before, offsets = seed, []
+    for part, rows in sorted(ranged.groupBy("_part").agg(F.count(F.lit(1))).collect()):
+        offsets.append((part, before))
+        before += rows
+    place = F.col("_pos") - F.shiftleft(F.col("_part"), _PART_SHIFT)
+    return (ranged.join(F.broadcast(spark.createDataFrame(offsets, "_part long, _off long")), "_part")
+            .withColumn(name, (F.col("_off") + place + 1).cast("long"))
             .drop("_pos", "_part", "_off"))
 
 

@@ -14,6 +14,7 @@ from presswork.operators.integrity import enforce_keys
 from presswork.operators.joins import join_null_safe
 from presswork.operators.keys import assign_keys
 from presswork.operators.resolve import NAME
+from presswork.plans.load import finish_open_loads
 from presswork.schemas import HEADLINE_FIELDS
 from presswork.sources.warehouse import Warehouse
 
@@ -42,6 +43,7 @@ def backfill_archive(archive_rows: DataFrame, wh: Warehouse) -> DataFrame:
     Returns the author bridge by name: one row per (article, name triple)
     with the smallest byline rank of that person.
     """
+    finish_open_loads(wh)
     kept = archive.kept_archive_rows(archive_rows)
     persons, byline_rejects = archive.parse_bylines(kept)
     named = require_author_name(persons)

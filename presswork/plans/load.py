@@ -12,9 +12,9 @@ A load (monthly or daily profile) runs in three phases:
    the load is finished once its ``article`` folder is committed.
 3. **Commit.** Add the staged folders to the tables in dependency order --
    dimensions, headlines, fact and bridges, and ``article`` last -- one
-   manifest row each. A run stopped part-way is resumed from the journal: the
-   staged increments are reused and only the missing commits are made, so
-   the warehouse ends as one uninterrupted run leaves it.
+   manifest row each. What a stopped run has staged is committed before any
+   other load reads ids, and a rerun finds it done, so the warehouse ends as
+   one uninterrupted run leaves it.
 """
 
 from __future__ import annotations
@@ -148,10 +148,9 @@ def _journal_path(wh: Warehouse) -> str:
     return f"{wh.root}/_loads"
 
 
-def _journal(wh: Warehouse, load_key: str) -> list:
+def _journal(wh: Warehouse) -> list:
     try:
-        rows = wh.spark.read.schema(JOURNAL).parquet(_journal_path(wh)).filter(
-            F.col("load_key") == load_key).collect()
+        rows = wh.spark.read.schema(JOURNAL).parquet(_journal_path(wh)).collect()
     except AnalysisException:
         return []
     return sorted(rows, key=lambda r: r.at)
@@ -162,13 +161,31 @@ def _note(wh: Warehouse, load_key: str, stage: str, step: str) -> None:
     wh.spark.createDataFrame([row], JOURNAL).coalesce(1).write.mode("append").parquet(_journal_path(wh))
 
 
-def _unfinished_stage(wh: Warehouse, load_key: str) -> str | None:
-    """The latest staged attempt of ``load_key`` whose articles are not committed yet."""
-    staged = None
-    for r in _journal(wh, load_key):
-        if r.step == "staged":
-            staged = r.stage
-    return staged if staged and not wh.published(f"{staged}/article") else None
+def _open_stages(wh: Warehouse) -> dict[str, str]:
+    """Per load its latest staged increments, where the articles are not committed yet; oldest first."""
+    staged = {r.load_key: r.stage for r in _journal(wh) if r.step == "staged"}
+    return {key: stage for key, stage in staged.items() if not wh.published(f"{stage}/article")}
+
+
+def _commit(wh: Warehouse, stage: str, stop_after: str | None = None) -> None:
+    for group in COMMIT_GROUPS:
+        pending = [(name, f"{stage}/{name}") for name in group if not wh.published(f"{stage}/{name}")]
+        if pending:
+            wh.commit_many(pending)
+        if stop_after in group:
+            raise LoadInterrupted(f"stopped after committing {', '.join(group)}")
+
+
+def finish_open_loads(wh: Warehouse) -> dict[str, str]:
+    """Commit what interrupted loads have staged; returns the stage of each by load key.
+
+    Staged rows carry ids that follow the highest stored ones. So this comes
+    before anything that reads ids from the warehouse or replaces its tables.
+    """
+    stages = _open_stages(wh)
+    for stage in stages.values():
+        _commit(wh, stage)
+    return stages
 
 
 # -- the load -------------------------------------------------------------------
@@ -189,7 +206,7 @@ def load_batch(batch: DataFrame, wh: Warehouse, profile: str = "monthly", load_t
         raise ValueError(f"unknown profile {profile!r}")
     spark = wh.spark
     load_key = load_key or f"{profile}-{uuid.uuid4().hex}"
-    stage = _unfinished_stage(wh, load_key)
+    stage = finish_open_loads(wh).get(load_key)
     if stage is None:
         docs = resolve.with_arrival_order(batch, list(order_prefix))
         new_docs = checkpointed(resolve.new_articles(docs, wh.table("article")))
@@ -208,12 +225,7 @@ def load_batch(batch: DataFrame, wh: Warehouse, profile: str = "monthly", load_t
         stage = f"{wh.root}/_staging/{load_key}/{uuid.uuid4().hex[:12]}"
         _stage_all(tables, stage)
         _note(wh, load_key, stage, "staged")
-    for group in COMMIT_GROUPS:
-        pending = [(name, f"{stage}/{name}") for name in group if not wh.published(f"{stage}/{name}")]
-        if pending:
-            wh.commit_many(pending)
-        if stop_after in group:
-            raise LoadInterrupted(f"stopped after committing {', '.join(group)}")
+        _commit(wh, stage, stop_after)
     return spark.read.schema(WAREHOUSE["article"]).parquet(f"{stage}/article")
 
 

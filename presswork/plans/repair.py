@@ -9,6 +9,7 @@ from presswork.functions import drop_last_char, pub_day
 from presswork.operators import archive
 from presswork.operators.clean import drop_blank_rows, drop_header_rows
 from presswork.operators.integrity import enforce_keys
+from presswork.plans.load import finish_open_loads
 from presswork.sources.warehouse import Warehouse
 
 REPAIRED_COLUMNS = ["article_id", "_id", "section_id", "snippet", "word_count", "pub_date", "web_url",
@@ -35,6 +36,7 @@ def repair_bulk_import(import_article: DataFrame, import_keyword: DataFrame, sec
     an unknown ``section_id`` are written to ``repair_rejects`` with a
     reason. Returns every repaired article row.
     """
+    finish_open_loads(wh)
     articles = repaired_articles(import_article)
     sections = drop_blank_rows(section, ["section_name", "subsection_name", "news_desk"])
     ok, bad = enforce_keys(articles, ["_id"], fks=[(["section_id"], sections, ["section_id"])],

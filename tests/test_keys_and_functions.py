@@ -13,13 +13,12 @@ from presswork.session import scratch_path
 from presswork.sources.warehouse import Warehouse
 
 
-@pytest.mark.parametrize("single_task_rows", [0, 10_000])
 @pytest.mark.parametrize("partitions", [1, 3, 11])
-def test_assign_keys_is_consecutive_and_partition_independent(spark, single_task_rows, partitions):
+def test_assign_keys_is_consecutive_and_partition_independent(spark, partitions):
     rng = random.Random(7)
     rows = [(rng.randint(0, 50), f"p{rng.randint(0, 9)}", i) for i in range(2000)]
     df = spark.createDataFrame(rows, "t int, p string, i int").repartition(partitions)
-    keyed = assign_keys(df, ["t", "p", "i"], seed=100, single_task_rows=single_task_rows, partitions=partitions)
+    keyed = assign_keys(df, ["t", "p", "i"], seed=100, partitions=partitions)
     got = {(r.t, r.p, r.i): r.row_id for r in keyed.collect()}
     want = {k: 101 + n for n, k in enumerate(sorted(rows))}
     assert got == want
@@ -60,6 +59,9 @@ def test_region_terms(spark):
     assert (row.America_count, row.Other_Continents_count) == (1, 3)
     row = reports.region_mentions(df, case_sensitive=False).first()
     assert (row.America_count, row.Other_Continents_count) == (2, 3)
+    dotted = spark.createDataFrame([("\u0130ndia",), ("NEW YORK",), ("asian",)], "abstract string")
+    row = reports.region_mentions(dotted, case_sensitive=False).first()
+    assert (row.America_count, row.Other_Continents_count) == (1, 2)
     empty = reports.region_mentions(df.limit(0)).first()
     assert empty.America_count is None and empty.Other_Continents_count is None
 
@@ -104,11 +106,26 @@ def test_warehouse_rename_and_compact(spark, sf001):
     assert len(wh.parts("section")[1]) == 1
 
 
-def test_assign_keys_orders_by_struct_on_both_paths(spark):
+def test_assign_keys_orders_by_struct(spark):
     rows = [(f"p{i % 7}", i % 5, i) for i in range(500)]
     df = spark.createDataFrame(rows, "p string, d int, i int").select(
         F.struct("p", "d", "i").alias("_seq"), "i")
-    want = {r[2]: 1 + n for n, r in enumerate(sorted(rows))}
-    for limit in (0, 10_000):
-        got = {r.i: r.row_id for r in assign_keys(df, ["_seq"], 0, single_task_rows=limit).collect()}
-        assert got == want
+    keyed = assign_keys(df, ["_seq"])
+    assert {r.i: r.row_id for r in keyed.collect()} == {r[2]: 1 + n for n, r in enumerate(sorted(rows))}
+    assert "SinglePartition" not in keyed._jdf.queryExecution().executedPlan().toString()
+    assert assign_keys(df.limit(0), ["_seq"]).count() == 0
+
+
+def test_enforce_keys_keeps_a_valid_row_after_a_failing_one(spark):
+    from presswork.operators.integrity import enforce_keys
+    df = spark.createDataFrame([("x", 1, "unknown"), ("x", 2, "known"), ("x", 3, "known")], "k string, o int, v string")
+    ok, bad = enforce_keys(df, ["k"], fks=[(["v"], spark.createDataFrame([("known",)], "v string"), ["v"])], order=["o"])
+    assert [r.o for r in ok.collect()] == [2]
+    assert sorted(r.reason for r in bad.collect()) == ["duplicate_key", "missing_parent:v"]
+
+
+def test_dedupe_keeps_rows_without_a_key(spark):
+    from presswork.operators.clean import dedupe
+    df = spark.createDataFrame([("a", 1), ("a", 2), (None, 3), (None, 4)], "k string, n int")
+    assert sorted(r.n for r in dedupe(df, ["k"], ["n"]).collect()) == [1, 3, 4]
+

@@ -166,3 +166,19 @@ def test_resolve_jobs_append_new_dimension_rows(spark, sf001):
     reopened = jobs.warehouse(spark, sf001, wh_dir)
     assert parsed.count() > 0
     assert reopened.table("keyword_rejects").columns == ["source_line", "field", "cell", "reason"]
+
+
+def test_other_load_between_stop_and_rerun_keeps_ids_unique(spark):
+    wh = fresh(spark)
+    monthly = docs_frame(spark, [doc("m1", keywords=[keyword("Ports")], people=[person("Ada", "Vale")])])
+    day = dt.datetime(2024, 5, 3, 12, tzinfo=UTC)
+    daily = docs_frame(spark, [doc("d1", payload="daily/2024-05-03/r1.json", fetched=day, section="Arts",
+                                   keywords=[keyword("Rails")], people=[person("Bo", "Zed")])])
+    with pytest.raises(load.LoadInterrupted):
+        load.load_month(monthly, wh, AS_OF, stop_after="section")
+    wh = Warehouse(spark, wh.root)
+    load.load_day(daily, wh, day.date(), day)
+    assert [r._id for r in load.load_month(monthly, wh, AS_OF).collect()] == []
+    assert sorted(r._id for r in wh.table("article").collect()) == ["d1", "m1"]
+    for table, key in (("section", "section_id"), ("keyword", "keyword_id"), ("highlights", "highlight_id")):
+        assert sorted(r[key] for r in wh.table(table).collect()) == [1, 2]
