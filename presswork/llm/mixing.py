@@ -10,7 +10,7 @@ from presswork.session import checkpointed
 
 BLOCK_WORDS = 32
 MAX_REPEATS = 3
-SHARD_DOCUMENTS = 50_000
+SHARD_DOCUMENTS = 10_000
 
 
 def apportion(parties: DataFrame, votes: str, seats: Column, within: list[str], order: list[str]) -> DataFrame:
