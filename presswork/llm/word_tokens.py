@@ -23,7 +23,7 @@ NOT_SPACE = re.compile("[\x1c-\x1f]")
 # Pre-tokens of a lower-case Latin-1 word: letters, single digits, or anything else, as the vocabulary's rule has it.
 LATIN_PIECES = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-z\xaa\xb5\xba\xdf-\xf6\xf8-\xff]+|[0-9\xb2\xb3\xb9\xbc-\xbe]"
                           "|[^a-z\xaa\xb5\xba\xdf-\xf6\xf8-\xff0-9\xb2\xb3\xb9\xbc-\xbe]+").findall
-NOT_LATIN = re.compile("[^\x00-\x84\x86-\x9f\xa1-\xff]").search
+NOT_LATIN = "[^\x00-\x84\x86-\x9f\xa1-\xff]"
 # Bounds the memory of a worker; what was forgotten is encoded again.
 REMEMBERED = 500_000
 
@@ -73,8 +73,10 @@ class WordTokenizer:
         return [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     @cached_property
-    def special(self) -> list[str]:
-        return [t.content for t in self.library.get_added_tokens_decoder().values()]
+    def needs_library(self):
+        """Finds what only the library can cut: other letters, and the strings of special tokens."""
+        special = [re.escape(t.content) for t in self.library.get_added_tokens_decoder().values()]
+        return re.compile("|".join([NOT_LATIN, *special])).search
 
     @property
     def vocabulary_size(self) -> int:
@@ -82,9 +84,9 @@ class WordTokenizer:
 
     def _cut(self, words: list[str]) -> tuple[dict[str, list[str]], list[str]]:
         """The pre-tokens of Latin-1 words, and the words that only the library can cut."""
-        cut, rest = {}, []
+        cut, rest, needs_library = {}, [], self.needs_library
         for word in words:
-            if NOT_LATIN(word) or any(s in word for s in self.special):
+            if needs_library(word):
                 rest.append(word)
             else:
                 cut[word] = LATIN_PIECES(word.lower())
@@ -92,12 +94,15 @@ class WordTokenizer:
 
     def _by_word(self, words: list[str]) -> dict[str, bytes]:
         cut, rest = self._cut(words)
-        pieces = self.pieces
-        new = list(set().union(*cut.values()).difference(pieces))
-        own = dict(zip(new, _packed(self._ids(self.merges, new))))
-        found = {word: b"".join([own[p] if p in own else pieces[p] for p in own_pieces])
-                 for word, own_pieces in cut.items()}
-        _remember(pieces, own)
+        used, known = set().union(*cut.values()), self.pieces
+        new = used.difference(known)
+        if len(known) + len(new) > REMEMBERED:
+            known.clear()
+            new = used
+        new = list(new)
+        known.update(zip(new, _packed(self._ids(self.merges, new))))
+        found = {word: known[pieces[0]] if len(pieces) == 1 else b"".join(map(known.__getitem__, pieces))
+                 for word, pieces in cut.items()}
         found.update(zip(rest, _packed(self._ids(self.library, rest))))
         return {word: found[word] for word in words}
 
@@ -117,7 +122,7 @@ class WordTokenizer:
         """Latin-1 pre-tokens proven to be one token, by encoding every vocabulary entry alone."""
         entries = self.library.decode_batch([[i] for i in range(self.library.get_vocab_size(with_added_tokens=False))])
         entries = [e for e in {e.removesuffix("</w>").strip() for e in entries}
-                   if e and not NOT_LATIN(e) and LATIN_PIECES(e) == [e] and e == e.lower()]
+                   if e and not self.needs_library(e) and LATIN_PIECES(e) == [e] and e == e.lower()]
         return {e for e, ids in zip(entries, self._ids(self.library, entries)) if len(ids) == 1}
 
     def _count_words(self, words: list[str]) -> dict[str, int]:
