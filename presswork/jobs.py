@@ -13,11 +13,12 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from presswork.functions import author_key, parse_iso_utc, previous_month_range
-from presswork.operators import archive, clean, integrity, keys, reports, resolve, shred
+from presswork.operators import archive, clean, integrity, keys, publish, reports, resolve, revisions, shred
 from presswork.operators import model as section_model
 from presswork.plans import backfill, catch_up, classify, load, refresh, repair
 from presswork.plans.compare import compare_warehouses
@@ -28,6 +29,7 @@ from presswork.sources.warehouse import Warehouse
 
 # Exported warehouse tables are named ``wh_<table>``.
 WAREHOUSE_EXPORT_PREFIX = "wh_"
+SECTION_FIELDS = ["section_name", "subsection_name", "news_desk"]
 
 
 def wh(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -123,6 +125,24 @@ def articles_by_desk_month(spark: SparkSession, data_dir: str) -> DataFrame:
                                           wh(spark, data_dir, "section"))
 
 
+def section_monthly_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each section's share of a month's articles."""
+    return reports.section_monthly_share(wh(spark, data_dir, "section"), wh(spark, data_dir, "fact_article"),
+                                         wh(spark, data_dir, "article"))
+
+
+def keyword_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Articles shared by each pair of keywords, and their lift over chance."""
+    return reports.keyword_pairs(wh(spark, data_dir, "keyword"), wh(spark, data_dir, "article_keyword"))
+
+
+def export_article_documents(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One nested document per stored article, also written as JSON to ``out_dir`` (default: a new scratch folder)."""
+    docs = checkpointed(publish.article_documents({t: wh(spark, data_dir, t) for t in WAREHOUSE}))
+    docs.write.option("ignoreNullFields", False).json(out_dir or scratch_path(spark, "article-documents"))
+    return docs
+
+
 def feed_latency(spark: SparkSession, data_dir: str, late_after_days: int = 30) -> DataFrame:
     """Fetch delay after publication per route and fetch month."""
     return reports.feed_latency(saved_documents(spark, data_dir), late_after_days)
@@ -233,9 +253,16 @@ def dedupe_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean.dedupe_first_seen(saved_documents(spark, data_dir))
 
 
+def article_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every polled article, with what changed and how long it stood."""
+    return revisions.article_revisions(saved_documents(spark, data_dir))
+
+
 def new_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """First-seen document of every article id not stored yet."""
-    return _new_docs(spark, data_dir).select("_id", "payload_id", "doc_index", "fetched_at")
+    docs = saved_documents(spark, data_dir).select("_id", *clean.FIRST_SEEN)
+    return (resolve.new_articles(docs, wh(spark, data_dir, "article"))
+            .select("_id", "payload_id", "doc_index", "fetched_at"))
 
 
 def assign_consecutive_keys(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
@@ -252,15 +279,16 @@ def combine_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- key resolution for the documents not stored yet --------------------------
 
-def _new_docs(spark, data_dir):
-    # Checkpointed: every resolution reads the batch of new documents several times.
-    return checkpointed(resolve.new_articles(saved_documents(spark, data_dir), wh(spark, data_dir, "article")))
+def _new_docs(spark, data_dir, *columns):
+    # Checkpointed, with the needed columns alone: every resolution reads the batch of new documents several times.
+    docs = saved_documents(spark, data_dir).select("_id", *clean.FIRST_SEEN, *columns)
+    return checkpointed(resolve.new_articles(docs, wh(spark, data_dir, "article")))
 
 
 def resolve_sections(spark: SparkSession, data_dir: str, profile: str = "monthly",
                      warehouse_dir: str | None = None) -> DataFrame:
     """Section key of every new article (get or create); new sections are appended once per key."""
-    resolved = checkpointed(resolve.resolve_sections(_new_docs(spark, data_dir), wh(spark, data_dir, "section"),
+    resolved = checkpointed(resolve.resolve_sections(_new_docs(spark, data_dir, *SECTION_FIELDS), wh(spark, data_dir, "section"),
                                                      profile))
     warehouse(spark, data_dir, warehouse_dir).append("section", resolve.new_section_rows(resolved, profile))
     return resolved
@@ -268,7 +296,7 @@ def resolve_sections(spark: SparkSession, data_dir: str, profile: str = "monthly
 
 def resolve_authors(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Author id per distinct name triple among the people of new articles; new authors appended once."""
-    resolved = checkpointed(resolve.resolve_authors(resolve.people(_new_docs(spark, data_dir)),
+    resolved = checkpointed(resolve.resolve_authors(resolve.people(_new_docs(spark, data_dir, "byline")),
                                                     wh(spark, data_dir, "author")))
     warehouse(spark, data_dir, warehouse_dir).append(
         "author", resolved.filter("is_new").select("authorid", *resolve.NAME))
@@ -277,13 +305,13 @@ def resolve_authors(spark: SparkSession, data_dir: str, warehouse_dir: str | Non
 
 def resolve_authors_ci(spark: SparkSession, data_dir: str) -> DataFrame:
     """Author ids with case-, accent- and trailing-space-insensitive name matching."""
-    return resolve.resolve_authors_folded(resolve.people(_new_docs(spark, data_dir)),
+    return resolve.resolve_authors_folded(resolve.people(_new_docs(spark, data_dir, "byline")),
                                           wh(spark, data_dir, "author"))
 
 
 def resolve_keywords(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Keyword ids per (value, name) for the keywords of new articles; new keywords appended without rank."""
-    occ = resolve.keyword_occurrences(_new_docs(spark, data_dir))
+    occ = resolve.keyword_occurrences(_new_docs(spark, data_dir, "keywords"))
     resolved = checkpointed(resolve.resolve_keywords(occ, wh(spark, data_dir, "keyword"), "monthly"))
     warehouse(spark, data_dir, warehouse_dir).append(
         "keyword", resolved.filter("is_new").select("keyword_id", "keyword_name", "keyword_value", "major"))
@@ -292,18 +320,18 @@ def resolve_keywords(spark: SparkSession, data_dir: str, warehouse_dir: str | No
 
 def resolve_keywords_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keyword ids per (name, value, rank, major) for the keywords of new articles."""
-    occ = resolve.keyword_occurrences(_new_docs(spark, data_dir))
+    occ = resolve.keyword_occurrences(_new_docs(spark, data_dir, "keywords"))
     return resolve.resolve_keywords(occ, wh(spark, data_dir, "keyword"), "daily")
 
 
 def build_highlights(spark: SparkSession, data_dir: str) -> DataFrame:
     """A headline row with a fresh consecutive id for every new article."""
-    return resolve.build_highlights(_new_docs(spark, data_dir), wh(spark, data_dir, "highlights"))
+    return resolve.build_highlights(_new_docs(spark, data_dir, "headline"), wh(spark, data_dir, "highlights"))
 
 
 def build_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact row of every new article."""
-    new_docs = _new_docs(spark, data_dir)
+    new_docs = _new_docs(spark, data_dir, "headline", *SECTION_FIELDS)
     sections = resolve.resolve_sections(new_docs, wh(spark, data_dir, "section"), "monthly")
     heads = resolve.build_highlights(new_docs, wh(spark, data_dir, "highlights"))
     return resolve.build_fact(sections, heads)
@@ -311,14 +339,14 @@ def build_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def link_authors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bridge rows from each new article to its distinct authors."""
-    persons = resolve.people(_new_docs(spark, data_dir))
+    persons = resolve.people(_new_docs(spark, data_dir, "byline"))
     authors = resolve.resolve_authors(persons, wh(spark, data_dir, "author"))
     return resolve.link_authors(persons, authors)
 
 
 def link_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bridge rows from each new article to its distinct keyword ids."""
-    occ = resolve.keyword_occurrences(_new_docs(spark, data_dir))
+    occ = resolve.keyword_occurrences(_new_docs(spark, data_dir, "keywords"))
     resolved = resolve.resolve_keywords(occ, wh(spark, data_dir, "keyword"), "monthly")
     return resolve.link_keywords(occ, resolved, "monthly")
 
@@ -487,18 +515,36 @@ def resume_interrupted_load(spark: SparkSession, data_dir: str, as_of: dt.date |
 def train_section_model(spark: SparkSession, data_dir: str, min_row: int = 500,
                         model_path: str | None = None) -> DataFrame:
     """Fit and save the section classifier; one summary row (path, classes, training rows)."""
-    wh = warehouse(spark, data_dir)
-    fitted, path = classify.train(wh, min_row, model_path)
+    rows = checkpointed(classification_input(spark, data_dir, min_row))
+    fitted, path = classify.train(warehouse(spark, data_dir), min_row, model_path, rows)
     classes = section_model.model_classes(fitted) if fitted is not None else []
-    rows = classify.classification_input(wh, min_row).count()
-    return spark.createDataFrame([(path if fitted is not None else None, classes, rows)],
+    return spark.createDataFrame([(path if fitted is not None else None, classes, rows.count())],
                                  "model_path string, classes array<string>, training_rows long")
 
 
-def predict_sections(spark: SparkSession, data_dir: str, min_row: int = 500) -> DataFrame:
-    """Every classifier input row scored by a model trained on the same rows."""
+def predict_sections(spark: SparkSession, data_dir: str, min_row: int = 500,
+                     model_path: str | None = None) -> DataFrame:
+    """Every classifier input row scored by the model at ``model_path``, or by one trained on the same rows."""
     rows = checkpointed(classification_input(spark, data_dir, min_row))
-    return section_model.predict_sections(section_model.train_section_model(rows), rows)
+    model = PipelineModel.load(model_path) if model_path else section_model.train_section_model(rows)
+    return section_model.predict_sections(model, rows)
+
+
+def score_new_articles(spark: SparkSession, data_dir: str, model_path: str | None = None,
+                       min_row: int = 500, warehouse_dir: str | None = None) -> DataFrame:
+    """A suggested section for every new article, from the saved model at ``model_path``.
+
+    Without ``model_path`` a model is trained on the stored articles and
+    saved first. Where no section has enough articles to train on, all
+    suggestions are NULL.
+    """
+    store = warehouse(spark, data_dir, warehouse_dir)
+    if model_path is None:
+        fitted, saved = classify.train(store, min_row)
+        model_path = saved if fitted is not None else None
+    docs = _new_docs(spark, data_dir, "section_name", "abstract", "lead_paragraph", "news_desk")
+    return classify.score(docs, store, model_path).select(
+        "_id", "section_name", "predicted_section_name", "probability")
 
 
 def classify_sections(spark: SparkSession, data_dir: str, min_row: int = 500) -> DataFrame:

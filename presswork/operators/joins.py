@@ -5,6 +5,11 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from presswork.session import checkpointed
+
+BROADCAST_BYTES = 64 << 20
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
@@ -19,3 +24,13 @@ def join_null_safe(left: DataFrame, right: DataFrame, on: list[str], how: str =
     if how in ("left_semi", "semi", "leftsemi", "left_anti", "anti", "leftanti"):
         return out
     return out.drop(*[f"_r_{c}" for c in on])
+
+
+def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """``df`` stored once, and marked for broadcast when its measured size is at most ``max_bytes``.
+
+    Beyond that the planner joins it as any other table.
+    """
+    stored = checkpointed(df)
+    size = stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(stored) if size <= max_bytes else stored

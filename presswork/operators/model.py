@@ -55,7 +55,8 @@ def _fit(labelled: DataFrame, target: str, num_features: int, smoothing: float)
     stages = [
         SQLTransformer(statement=(
             "SELECT *, concat_ws(' ', coalesce(abstract, ''), coalesce(lead_paragraph, '')) AS _text, "
-            "coalesce(news_desk, '') AS _desk FROM __THIS__")),
+            # The encoder names a feature after its desk, and a name can't be empty.
+            "concat('desk ', coalesce(news_desk, '')) AS _desk FROM __THIS__")),
         RegexTokenizer(inputCol="_text", outputCol="_tokens", pattern="\\W+", toLowercase=True),
         HashingTF(inputCol="_tokens", outputCol="_tf", numFeatures=num_features),
         IDF(inputCol="_tf", outputCol="_tfidf_raw"),
@@ -100,14 +101,20 @@ def predict_sections(model: PipelineModel | None, df: DataFrame) -> DataFrame:
 
 
 def class_metrics(scored: DataFrame, target: str = "section_name") -> DataFrame:
-    """Per true class: rows, correct and incorrect predictions, and recall as a percentage."""
+    """Per true class: rows, correct and incorrect predictions, and recall as a percentage; most correct first."""
     correct = F.coalesce(F.col("predicted_section_name") == F.col(target), F.lit(False))
-    return (scored.groupBy(F.col(target).alias("group_name"))
-            .agg(F.count(F.lit(1)).alias("actual_count"),
-                 F.sum(F.when(correct, 1).otherwise(0)).cast("long").alias("correct_predictions"))
-            .select("group_name", "actual_count", "correct_predictions",
-                    (F.col("actual_count") - F.col("correct_predictions")).alias("incorrect_predictions"),
-                    F.round(F.col("correct_predictions") * 100.0 / F.col("actual_count"), 2).alias("accuracy")))
+    return most_correct_first(
+        scored.groupBy(F.col(target).alias("group_name"))
+        .agg(F.count(F.lit(1)).alias("actual_count"),
+             F.sum(F.when(correct, 1).otherwise(0)).cast("long").alias("correct_predictions"))
+        .select("group_name", "actual_count", "correct_predictions",
+                (F.col("actual_count") - F.col("correct_predictions")).alias("incorrect_predictions"),
+                F.round(F.col("correct_predictions") * 100.0 / F.col("actual_count"), 2).alias("accuracy")))
+
+
+def most_correct_first(metrics: DataFrame) -> DataFrame:
+    """Class metrics in their reading order."""
+    return metrics.orderBy(F.desc("correct_predictions"), F.asc_nulls_last("group_name"))
 
 
 def holdout_split(df: DataFrame, test_share: int = 5) -> tuple[DataFrame, DataFrame]:

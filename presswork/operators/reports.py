@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from presswork.functions import contains_any, month_label
-from presswork.operators.joins import join_null_safe
+from presswork.operators.joins import broadcast_if_small, join_null_safe
 
 # Substrings that put an abstract in each region bucket. Plain substrings:
 # 'India' also matches 'Indiana', and 'London ' carries a trailing space.
@@ -119,8 +119,19 @@ def region_mentions(article: DataFrame, case_sensitive: bool = True) -> DataFram
 
 
 def _top_per_name(counts: DataFrame, count_col: str, k: int) -> DataFrame:
-    w = Window.partitionBy("keyword_name").orderBy(F.desc(count_col))
-    return counts.withColumn("_rank", F.rank().over(w)).filter(F.col("_rank") <= k).drop("_rank")
+    """Rows whose count ranks in the top ``k`` of their keyword name, ties kept.
+
+    Each name's cut-off comes from how many values share each count, a table
+    that stays short however many values tie, so no task ranks all values of
+    a name.
+    """
+    shared = counts.groupBy("keyword_name", count_col).agg(F.count(F.lit(1)).alias("_values"))
+    higher = (Window.partitionBy("keyword_name").orderBy(F.desc(count_col))
+              .rowsBetween(Window.unboundedPreceding, -1))
+    cut = (shared.withColumn("_above", F.coalesce(F.sum("_values").over(higher), F.lit(0)))
+           .filter(F.col("_above") < k).groupBy("keyword_name").agg(F.min(count_col).alias("_cut")))
+    return (join_null_safe(counts, cut, ["keyword_name"])
+            .filter(F.col(count_col) >= F.col("_cut")).drop("_cut"))
 
 
 def top_keywords(keyword: DataFrame, k: int = 5) -> DataFrame:
@@ -219,47 +230,104 @@ def feed_latency(docs: DataFrame, late_after_days: int = 30) -> DataFrame:
         F.round(F.avg(F.col("_lag") / F.lit(3_600_000_000.0)), 2).alias("avg_lag_hours"))
 
 
+# A section's first rows are looked for in this many parts before they are merged.
+SECTION_PARTS = 64
+
+
 def classification_input(section: DataFrame, fact: DataFrame, article: DataFrame,
                          min_row: int = 500) -> DataFrame:
     """Classifier training rows: per section name, the joined rows numbered ``min_row`` or later.
 
-    Rows are numbered by abstract (NULL last), then article id. Numbering a
-    whole section in one window would put a dominant section in one task, so
-    only the first ``min_row - 1`` rows per section are found (a top-k that
-    is cut map-side before the shuffle), and every row after that boundary
-    is kept with a broadcast comparison. Rows tied exactly on the boundary
-    are interchangeable; just enough of them are dropped.
+    Rows are numbered by abstract (NULL last), then article id. The row
+    numbered ``min_row - 1`` of each section is found first, from abstracts
+    and ids alone and in parts, so a dominant section never sorts in one
+    task. These boundaries, one a section, are then compared with every row,
+    so the texts move once, to meet their facts. Rows tied exactly on the
+    boundary are interchangeable; they are read by their article id and just
+    enough of them are dropped.
     """
-    joined = (fact.select("article_id", "section_id")
-              .join(section.select("section_id", "section_name", "news_desk"), "section_id")
-              .join(article.select(F.col("_id").alias("article_id"), "abstract", "lead_paragraph"),
-                    "article_id"))
+    def joined(facts, articles, *columns):
+        rows = (facts.select("article_id", "section_id")
+                .join(section.select("section_id", "section_name", "news_desk"), "section_id")
+                .join(articles.select(F.col("_id").alias("article_id"), "abstract", *columns), "article_id"))
+        return rows.withColumn("_k", F.struct(F.col("abstract").isNull().alias("n"),
+                                              F.coalesce("abstract", F.lit("")).alias("a"),
+                                              F.col("article_id").alias("i")))
+
     out_cols = ["abstract", "section_name", "lead_paragraph", "news_desk"]
+    rows = joined(fact, article, "lead_paragraph")
     if min_row <= 1:
-        return joined.select(*out_cols)
+        return rows.select(*out_cols)
     skip = min_row - 1
-    key = F.struct(F.col("abstract").isNull().alias("n"), F.coalesce("abstract", F.lit("")).alias("a"),
-                   F.col("article_id").alias("i"))
-    keyed = joined.withColumn("_k", key)
-    head = (keyed.withColumn("_rn", F.row_number().over(Window.partitionBy("section_name").orderBy("_k")))
-            .filter(F.col("_rn") <= skip).select("section_name", "_k"))
-    # Per section: the boundary key (largest of the first ``skip``) and how many
-    # of the first ``skip`` rows carry it, in one pass over the small head.
-    limits = (head.groupBy("section_name", "_k").agg(F.count(F.lit(1)).alias("_c"))
-              .groupBy("section_name")
-              .agg(F.sum("_c").alias("_head"), F.max(F.struct("_k", "_c")).alias("_m"))
-              .filter(F.col("_head") == skip)
-              .select(F.col("section_name").alias("_s"), F.col("_m._k").alias("_t"),
-                      F.col("_m._c").alias("_tied")))
-    cand = keyed.join(limits, keyed["section_name"].eqNullSafe(limits["_s"]))
-    after = cand.filter(F.col("_k") > F.col("_t"))
-    at = cand.filter(F.col("_k") == F.col("_t"))
-    at = (at.withColumn("_rt", F.row_number().over(
-        Window.partitionBy("_s", "_k").orderBy("lead_paragraph", "news_desk")))
-          .filter(F.col("_rt") > F.col("_tied")))
+    head = joined(fact, article).select("section_name", "_k",
+                                        F.pmod(F.xxhash64("article_id"), F.lit(SECTION_PARTS)).alias("_part"))
+    for keys in (["section_name", "_part"], ["section_name"]):
+        head = (head.withColumn("_rn", F.row_number().over(Window.partitionBy(*keys).orderBy("_k")))
+                .filter(F.col("_rn") <= skip))
+    # The boundary is the largest key of the first ``skip`` rows; ``_tied`` of them carry it.
+    limits = broadcast_if_small(
+        head.groupBy("section_name", "_k").agg(F.count(F.lit(1)).alias("_c"))
+        .groupBy("section_name").agg(F.sum("_c").alias("_head"), F.max(F.struct("_k", "_c")).alias("_m"))
+        .filter(F.col("_head") == skip)
+        .select("section_name", F.col("_m._k").alias("_t"), F.col("_m._c").alias("_tied")))
+    after = join_null_safe(rows, limits, ["section_name"]).filter(F.col("_k") > F.col("_t"))
+    ids = limits.select(F.col("_t.i").alias("_id"))
+    tied = joined(fact.join(ids.withColumnRenamed("_id", "article_id"), "article_id", "left_semi"),
+                  article.join(ids, "_id", "left_semi"), "lead_paragraph")
+    order = Window.partitionBy("section_name", "_k").orderBy("lead_paragraph", "news_desk")
+    at = (join_null_safe(tied, limits, ["section_name"]).filter(F.col("_k") == F.col("_t"))
+          .withColumn("_rn", F.row_number().over(order)).filter(F.col("_rn") > F.col("_tied")))
     return after.select(*out_cols).unionByName(at.select(*out_cols))
 
 
+def section_monthly_share(section: DataFrame, fact: DataFrame, article: DataFrame) -> DataFrame:
+    """Each section name's share of the articles of a UTC publication month.
+
+    An article counts once per month and section name, however often it is
+    stored or filed there; one under two names counts in both, so the shares
+    of a month sum to 1 or more. Articles without a publication time are left out.
+    """
+    months = (article.filter(F.col("pub_date").isNotNull())
+              .select(F.col("_id").alias("article_id"), month_label("pub_date").alias("publication_month")).distinct())
+    names = (fact.select("article_id", "section_id").join(section.select("section_id", "section_name"), "section_id")
+             .select("article_id", "section_name").distinct())
+    # An article adds to its month's total under the first of its section names only.
+    first = F.row_number().over(Window.partitionBy("article_id").orderBy("section_name")) == 1
+    counts = (names.withColumn("_first", first.cast("long")).join(months, "article_id")
+              .groupBy("publication_month", "section_name")
+              .agg(F.count(F.lit(1)).alias("num_articles"), F.sum("_first").alias("_firsts")))
+    total = F.sum("_firsts").over(Window.partitionBy("publication_month"))
+    return (counts.withColumn("month_articles", total)
+            .select("publication_month", "section_name", "num_articles", "month_articles",
+                    (F.col("num_articles") / F.col("month_articles")).alias("share")))
+
+
+def keyword_pairs(keyword: DataFrame, article_keyword: DataFrame) -> DataFrame:
+    """Articles shared by each pair of keywords, and their lift over chance.
+
+    A keyword is a (name, value) pair, whatever ids it is stored under. The
+    pairs are formed and counted on ids; names join the counted pairs.
+    """
+    known = keyword.filter(F.col("keyword_name").isNotNull() & F.col("keyword_value").isNotNull())
+    pair = ["keyword_name", "keyword_value"]
+    subjects = known.groupBy(*pair).agg(F.min("keyword_id").alias("subject"))
+    ids = known.select("keyword_id", *pair).distinct().join(subjects, pair).select("keyword_id", "subject")
+    uses = article_keyword.select("article_id", "keyword_id").join(ids, "keyword_id").select(
+        "article_id", "subject").distinct()
+    total = uses.select(F.count_distinct("article_id")).scalar()
+    named = (uses.groupBy("subject").agg(F.count(F.lit(1)).alias("n")).join(subjects, "subject")
+             .select("subject", F.struct(*pair, "n").alias("k")))
+    both = (uses.withColumnRenamed("subject", "s").join(uses.withColumnRenamed("subject", "t"), "article_id")
+            .filter(F.col("s") < F.col("t")).groupBy("s", "t").agg(F.count(F.lit(1)).alias("articles")))
+    rows = (both.join(named.select(F.col("subject").alias("s"), F.col("k").alias("k1")), "s")
+            .join(named.select(F.col("subject").alias("t"), F.col("k").alias("k2")), "t")
+            .select("articles", F.least("k1", "k2").alias("a"), F.greatest("k1", "k2").alias("b")))
+    return rows.select(
+        F.col("a.keyword_name").alias("name_a"), F.col("a.keyword_value").alias("value_a"),
+        F.col("b.keyword_name").alias("name_b"), F.col("b.keyword_value").alias("value_b"), "articles",
+        (F.col("articles").cast("double") * total / (F.col("a.n").cast("double") * F.col("b.n"))).alias("lift"))
+
+
 def key_seeds(section: DataFrame, highlights: DataFrame, keyword: DataFrame) -> DataFrame:
     """Row count and highest id (0 when empty) of each numerically keyed table."""
     def seed(df, name, col):

@@ -50,9 +50,7 @@ def new_articles(docs: DataFrame, article: DataFrame) -> DataFrame:
     Deduplicating first leaves one row per id, so the anti join meets no
     hot key however often a page was re-polled. The result carries ``_seq``.
     """
-    docs = with_arrival_order(docs)
-    firsts = first_seen(docs, "_id", [SEQ])
-    return firsts.join(_stored_matching(article.select("_id"), firsts, ["_id"]), "_id", "left_anti")
+    return first_seen(with_arrival_order(docs), "_id", [SEQ]).join(article.select("_id"), "_id", "left_anti")
 
 
 def _stored_matching(stored: DataFrame, batch: DataFrame, key_cols: list[str]) -> DataFrame:

@@ -47,8 +47,8 @@ def catch_up(docs: DataFrame, wh: Warehouse, first_month: str | None = None, las
     if one_pass:
         loaded = load_batch(in_range, wh, "monthly", order_prefix=["load_month"],
                             load_key=f"monthly-catch-up-{first_month}-{last_month}")
-        months = in_range.groupBy("_id").agg(F.min("load_month").alias("load_month"))
-        return loaded.select(*MONTHLY_ARTICLE_COLUMNS).join(months, "_id")
+        # The stored publication time is that of the document the month loaded, so it tells the month.
+        return loaded.select(*MONTHLY_ARTICLE_COLUMNS, month_label("pub_date").alias("load_month"))
     out = None
     for month in _months(first_month, last_month):
         y, m = int(month[:4]), int(month[5:7])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 
 from presswork.operators import model as section_model
@@ -40,4 +41,18 @@ def classify_sections(wh: Warehouse, min_row: int = 500) -> DataFrame:
     scored = section_model.predict_sections(fitted, rows)
     wh.replace("section_predictions", scored.drop("probabilities"))
     wh.replace("section_metrics", section_model.class_metrics(wh.table("section_predictions")))
-    return wh.table("section_metrics")
+    return section_model.most_correct_first(wh.table("section_metrics"))
+
+
+def score(docs: DataFrame, wh: Warehouse, model_path: str | None) -> DataFrame:
+    """``docs`` with the sections that the saved model suggests; no training.
+
+    Stored as ``new_article_sections``, with the hits and misses of each
+    section as fetched in ``new_article_metrics``. Without a model every
+    suggestion is NULL.
+    """
+    model = PipelineModel.load(model_path) if model_path else None
+    wh.replace("new_article_sections", section_model.predict_sections(model, docs).drop("probabilities"))
+    scored = wh.table("new_article_sections")
+    wh.replace("new_article_metrics", section_model.class_metrics(scored))
+    return scored

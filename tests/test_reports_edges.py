@@ -1,5 +1,7 @@
 """Report semantics on hand-built warehouse rows (made-up names)."""
 
+from pyspark.sql import functions as F
+
 from presswork.operators import reports
 
 
@@ -64,3 +66,21 @@ def test_namesakes_split_in_author_stats_and_merge_per_desk(spark):
                                  "article_id string, section_id long, highlight_id long")
     top = [tuple(r) for r in reports.top_author_per_desk(section, fact, links, author).collect()]
     assert top == [("Foreign", "Ada", "Vale", 2)]
+
+
+def test_all_values_of_a_keyword_name_may_tie(spark):
+    kw = spark.range(3000).select(F.col("id").alias("keyword_id"), F.lit("subject").alias("keyword_name"),
+                                  F.concat(F.lit("v"), "id").alias("keyword_value"))
+    assert reports.top_keywords(kw, 5).count() == 3000
+
+
+def test_classification_input_with_a_boundary_beyond_a_thousand_rows(spark):
+    section, fact, article = _tables(spark, {"A": 1500, "B": 1100})
+    rows = reports.classification_input(section, fact, article, 1200).groupBy("section_name").count().collect()
+    assert [(r.section_name, r["count"]) for r in rows] == [("A", 301)]
+
+
+def test_new_articles_read_only_the_columns_that_tell_them(spark, sf001):
+    from presswork import jobs
+    plan = jobs.new_articles(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "abstract" not in plan and "keywords" not in plan and plan.count("Window ") == 1
