@@ -20,11 +20,13 @@ from pyspark.sql import functions as F
 from presswork.functions import author_key, parse_iso_utc, previous_month_range
 from presswork.operators import archive, clean, integrity, keys, publish, reports, resolve, revisions, shred
 from presswork.operators import model as section_model
-from presswork.plans import backfill, catch_up, classify, load, refresh, repair
+from presswork.plans import archive_load, backfill, catch_up, classify, load, refresh, repair
 from presswork.plans.compare import compare_warehouses
 from presswork.schemas import ARCHIVE_ROW, IMPORT_ARTICLE, IMPORT_KEYWORD, SAVED_DOCUMENT, WAREHOUSE
 from presswork.session import checkpointed, scratch_path, use_utc
+from presswork.sources.csv_files import read_archive_csv as read_csv_archive
 from presswork.sources.exports import read_export
+from presswork.sources.payloads import read_payload_files
 from presswork.sources.warehouse import Warehouse
 
 # Exported warehouse tables are named ``wh_<table>``.
@@ -486,6 +488,39 @@ def load_daily_batch(spark: SparkSession, data_dir: str, day: dt.date | None = N
     return load.load_day(docs, warehouse(spark, data_dir, warehouse_dir), day, load_ts)
 
 
+def load_response_files(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None,
+                        lines: bool = False) -> DataFrame:
+    """Load the saved API responses under ``data_dir`` into a warehouse that starts empty; its stored articles.
+
+    With ``lines`` the files hold one response a line. Loading the same
+    folder into the same warehouse again adds nothing.
+    """
+    use_utc(spark)
+    store = Warehouse(spark, warehouse_dir or scratch_path(spark, "warehouse"))
+    load.load_everything(read_payload_files(spark, data_dir, lines), store)
+    return load.stored_articles(store).select("article_id", "section_name", "news_desk", "main", "pub_date",
+                                              "author_count", "keyword_count")
+
+
+def load_archive_file(spark: SparkSession, data_dir: str, store: Warehouse | None = None) -> DataFrame:
+    """Load the unseen articles of the archive CSV ``data_dir`` into all warehouse tables; these articles as stored.
+
+    ``store`` defaults to a new, empty warehouse.
+    """
+    use_utc(spark)
+    # Stored once, so that every step sees the same line numbers.
+    rows = checkpointed(read_csv_archive(spark, data_dir))
+    return archive_load.load_archive(rows, store or Warehouse(spark, scratch_path(spark, "warehouse")))
+
+
+def backfill_archive_file(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Archive backfill from the CSV file or folder ``data_dir``; returns the author bridge by name."""
+    use_utc(spark)
+    # Stored once, so that every step sees the same line numbers.
+    rows = checkpointed(read_csv_archive(spark, data_dir))
+    return backfill.backfill_archive(rows, Warehouse(spark, warehouse_dir or scratch_path(spark, "warehouse")))
+
+
 def catch_up_monthly_loads(spark: SparkSession, data_dir: str, first_month: str | None = None,
                            last_month: str | None = None, one_pass: bool = True,
                            warehouse_dir: str | None = None) -> DataFrame:

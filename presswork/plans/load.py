@@ -188,6 +188,15 @@ def finish_open_loads(wh: Warehouse) -> dict[str, str]:
     return stages
 
 
+def stage_and_commit(tables: dict[str, DataFrame], wh: Warehouse, load_key: str, stop_after: str | None = None) -> str:
+    """Write all increments, note them in the journal, then commit them; returns their folder."""
+    stage = f"{wh.root}/_staging/{load_key}/{uuid.uuid4().hex[:12]}"
+    _stage_all(tables, stage)
+    _note(wh, load_key, stage, "staged")
+    _commit(wh, stage, stop_after)
+    return stage
+
+
 # -- the load -------------------------------------------------------------------
 
 def load_batch(batch: DataFrame, wh: Warehouse, profile: str = "monthly", load_ts: dt.datetime | None = None,
@@ -222,10 +231,7 @@ def load_batch(batch: DataFrame, wh: Warehouse, profile: str = "monthly", load_t
                                      .withColumnRenamed("_ts", "timestamp"))
             else:
                 tables = _stamp(tables, load_ts or dt.datetime.now(dt.timezone.utc))
-        stage = f"{wh.root}/_staging/{load_key}/{uuid.uuid4().hex[:12]}"
-        _stage_all(tables, stage)
-        _note(wh, load_key, stage, "staged")
-        _commit(wh, stage, stop_after)
+        stage = stage_and_commit(tables, wh, load_key, stop_after)
     return spark.read.schema(WAREHOUSE["article"]).parquet(f"{stage}/article")
 
 
@@ -239,3 +245,25 @@ def load_day(docs: DataFrame, wh: Warehouse, day: dt.date, load_ts: dt.datetime,
     """The daily load of the polls saved on ``day``; returns the article increment."""
     out = load_batch(daily_batch(docs, day), wh, "daily", load_ts=load_ts, load_key=f"daily-{day:%Y-%m-%d}", **kw)
     return out.select(*DAILY_ARTICLE_COLUMNS)
+
+
+def load_everything(docs: DataFrame, wh: Warehouse) -> DataFrame:
+    """First load: every saved document of any publication month under the monthly profile; the article increment."""
+    return load_batch(docs.filter(F.col("_id").isNotNull()), wh, "monthly").select(*MONTHLY_ARTICLE_COLUMNS)
+
+
+def stored_articles(wh: Warehouse) -> DataFrame:
+    """Every article with a fact row as the tables hold it: section, headline, authors and keywords counted."""
+    def links(table, article, other, name):
+        return (wh.table(table).select(F.col(article).alias("article_id"), other).distinct()
+                .groupBy("article_id").agg(F.count(F.lit(1)).alias(name)))
+    return (wh.table("article").select(F.col("_id").alias("article_id"), "pub_date", "word_count")
+            .join(wh.table("fact_article"), "article_id")
+            .join(wh.table("section").select("section_id", "section_name", "subsection_name", "news_desk"),
+                  "section_id")
+            .join(wh.table("highlights").select("highlight_id", "main"), "highlight_id")
+            .join(links("article_author", "articleid", "authorid", "author_count"), "article_id", "left")
+            .join(links("article_keyword", "article_id", "keyword_id", "keyword_count"), "article_id", "left")
+            .fillna(0, ["author_count", "keyword_count"])
+            .select("article_id", "section_name", "subsection_name", "news_desk", "pub_date", "word_count", "main",
+                    "author_count", "keyword_count"))

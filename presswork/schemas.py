@@ -48,8 +48,11 @@ DOCUMENT = _struct(
     ("byline", BYLINE),
 )
 
-# A saved API response file: {"response": {"docs": [...]}}.
-PAYLOAD = _struct(("response", _struct(("docs", T.ArrayType(DOCUMENT, True)))))
+# A saved API response: {"response": {"docs": [...]}}. Whoever saved it may have noted
+# its name and fetch time beside the response, and a document's position in the document.
+PAYLOAD = _struct(
+    ("payload_id", S), ("fetched_at", TS),
+    ("response", _struct(("docs", T.ArrayType(T.StructType([*DOCUMENT.fields, T.StructField("doc_index", I)]), True)))))
 
 # A document together with where and when it was saved.
 SAVED_DOCUMENT = T.StructType(
