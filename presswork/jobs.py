@@ -502,15 +502,17 @@ def load_response_files(spark: SparkSession, data_dir: str, warehouse_dir: str |
                                               "author_count", "keyword_count")
 
 
-def load_archive_file(spark: SparkSession, data_dir: str, store: Warehouse | None = None) -> DataFrame:
+def load_archive_file(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None,
+                      seed_dir: str | None = None) -> DataFrame:
     """Load the unseen articles of the archive CSV ``data_dir`` into all warehouse tables; these articles as stored.
 
-    ``store`` defaults to a new, empty warehouse.
+    A new warehouse starts empty, or from the exported tables in ``seed_dir``.
     """
     use_utc(spark)
     # Stored once, so that every step sees the same line numbers.
     rows = checkpointed(read_csv_archive(spark, data_dir))
-    return archive_load.load_archive(rows, store or Warehouse(spark, scratch_path(spark, "warehouse")))
+    store = Warehouse(spark, warehouse_dir or scratch_path(spark, "warehouse"), seed_dir, WAREHOUSE_EXPORT_PREFIX)
+    return archive_load.load_archive(rows, store)
 
 
 def backfill_archive_file(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

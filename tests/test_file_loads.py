@@ -39,13 +39,15 @@ def test_archive_file_loads_unseen_articles_and_keeps_bad_cells_apart(spark, tmp
         out = csv.DictWriter(f, ARCHIVE_FIELDS, lineterminator="\n")
         out.writeheader()
         out.writerows(rows)
-    store = Warehouse(spark, scratch_path(spark, "warehouse"))
-    got = sorted(jobs.load_archive_file(spark, str(tmp_path / "archive.csv"), store).collect())
+    folder = scratch_path(spark, "warehouse")
+    got = sorted(jobs.load_archive_file(spark, str(tmp_path / "archive.csv"), folder).collect())
     assert [(r.article_id, r.section_name, str(r.pub_date), r.word_count, r.main, r.author_count, r.keyword_count)
             for r in got] == [("x1", "World", "2021-03-18", 12, "First,\nsecond", 1, 2), ("x2", None, "None", None, None, 0, 0)]
+    store = Warehouse(spark, folder)
     assert sorted((r.source_line, r.field) for r in store.table("archive_rejects").collect()) == [
         (4, "byline"), (4, "headline")]
-    assert jobs.load_archive_file(spark, str(tmp_path / "archive.csv"), store).count() == 0
+    assert jobs.load_archive_file(spark, str(tmp_path / "archive.csv"), folder).count() == 0
+    store = Warehouse(spark, folder)
     assert store.table("article").count() == store.table("fact_article").count() == 2
     assert store.table("keyword").filter("article_id = 'x1'").count() == 2
 
