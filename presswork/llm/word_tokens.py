@@ -18,34 +18,25 @@ from presswork.llm.byte_bpe import in_runs
 from presswork.llm.common import map_arrow, read_table
 from presswork.llm.vocabularies import tokenizer_file
 
-# Python counts these as white space, the tokenizer library doesn't.
-NOT_SPACE = re.compile("[\x1c-\x1f]")
-# Pre-tokens of a lower-case Latin-1 word: letters, single digits, or anything else, as the vocabulary's rule has it.
-LATIN_PIECES = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-z\xaa\xb5\xba\xdf-\xf6\xf8-\xff]+|[0-9\xb2\xb3\xb9\xbc-\xbe]"
-                          "|[^a-z\xaa\xb5\xba\xdf-\xf6\xf8-\xff0-9\xb2\xb3\xb9\xbc-\xbe]+").findall
-NOT_LATIN = "[^\x00-\x84\x86-\x9f\xa1-\xff]"
+# Letters and digits of lower-case Latin-1 text, as the vocabulary's rule has them.
+_LETTERS, _DIGITS = "a-z\xaa\xb5\xba\xdf-\xf6\xf8-\xff", "0-9\xb2\xb3\xb9\xbc-\xbe"
+# Its pre-tokens: letters, contractions, single digits, or anything else but white space.
+LATIN_PIECES = re.compile(f"[{_LETTERS}]+|'(?:s|t|re|ve|m|ll|d)|[{_DIGITS}]"
+                          f"|[^{_LETTERS}{_DIGITS}\x20\x09-\x0d]+").findall
+NOT_LATIN = re.compile("[^\x00-\x84\x86-\x9f\xa1-\xff]").search
+SPACED_WORDS = re.compile(r"[^\x20\x09-\x0D]+").findall
 # Bounds the memory of a worker; what was forgotten is encoded again.
-REMEMBERED = 500_000
-
-
-def spaced_words(text: str) -> list[str]:
-    """``text`` cut at white space."""
-    return re.findall(r"[^\x20\x09-\x0D]+", text) if NOT_SPACE.search(text) else text.split()
-
-
-def _remember(known: dict, new: dict) -> None:
-    if len(known) + len(new) > REMEMBERED:
-        known.clear()
-    known.update(new)
+REMEMBERED = 1_000_000
 
 
 class WordTokenizer:
-    """A ``tokenizers`` file applied word by word.
+    """A ``tokenizers`` file applied pre-token by pre-token.
 
     White space only separates tokens in such a vocabulary, so the tokens of
-    a text are those of its words. Each different word is encoded once. Words in
-    Latin-1 letters, which the library's normalization only lower-cases, are cut
-    into pre-tokens first, as these recur more often than words.
+    a text are those of its words. Texts in Latin-1 letters, which the library's
+    normalization only lower-cases, are cut into pre-tokens here, and each
+    different one is encoded once. Of other texts, the words that only the
+    library can cut are left whole.
     """
 
     def __init__(self, tokenizer_json: bytes):
@@ -60,101 +51,88 @@ class WordTokenizer:
         self.merges = Tokenizer.from_str(json.dumps(
             rules | {"normalizer": None, "added_tokens": [], "pre_tokenizer": next(
                 x for x in steps if x["type"] == "ByteLevel")}))
-        self.words: dict[str, bytes] = {}
-        self.pieces: dict[str, bytes] = {}
+        self.special = [t.content for t in self.library.get_added_tokens_decoder().values()]
+        suffix = rules["model"]["end_of_word_suffix"]
+        self.ends_word = np.zeros(self.vocabulary_size, bool)
+        self.ends_word[[i for token, i in self.merges.get_vocab().items() if token.endswith(suffix)]] = True
+        self.ids: dict[str, bytes] = {}
         self.counts: dict[str, int] = {}
-        self.piece_counts: dict[str, int] = {}
         probe = "It's A \n b2\xc9t\xe9!? \xbd"
-        if b"".join(self._by_word(spaced_words(probe)).values()) != _packed(self._ids(self.library, [probe]))[0]:
+        if self.encode_many([probe]) != _packed(self._ids(self.library, [probe])):
             raise ValueError("this vocabulary cuts or joins words in another way")
 
     @staticmethod
     def _ids(tokenizer, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    @cached_property
-    def needs_library(self):
-        """Finds what only the library can cut: other letters, and the strings of special tokens."""
-        special = [re.escape(t.content) for t in self.library.get_added_tokens_decoder().values()]
-        return re.compile("|".join([NOT_LATIN, *special])).search
+    def needs_library(self, text: str) -> bool:
+        """Whether only the library can cut ``text``: it has other letters, or the string of a special token."""
+        return not text.isascii() and NOT_LATIN(text) is not None or any(map(text.__contains__, self.special))
 
     @property
     def vocabulary_size(self) -> int:
         return self.library.get_vocab_size(with_added_tokens=True)
 
-    def _cut(self, words: list[str]) -> tuple[dict[str, list[str]], list[str]]:
-        """The pre-tokens of Latin-1 words, and the words that only the library can cut."""
-        cut, rest, needs_library = {}, [], self.needs_library
-        for word in words:
-            if needs_library(word):
-                rest.append(word)
-            else:
-                cut[word] = LATIN_PIECES(word.lower())
-        return cut, rest
-
-    def _by_word(self, words: list[str]) -> dict[str, bytes]:
-        cut, rest = self._cut(words)
-        used, known = set().union(*cut.values()), self.pieces
-        new = used.difference(known)
-        if len(known) + len(new) > REMEMBERED:
-            known.clear()
-            new = used
-        new = list(new)
-        known.update(zip(new, _packed(self._ids(self.merges, new))))
-        found = {word: known[pieces[0]] if len(pieces) == 1 else b"".join(map(known.__getitem__, pieces))
-                 for word, pieces in cut.items()}
-        found.update(zip(rest, _packed(self._ids(self.library, rest))))
-        return {word: found[word] for word in words}
+    def cut(self, text: str) -> list[str]:
+        """The pre-tokens of ``text`` in order, and whole words where only the library can cut them."""
+        if not self.needs_library(text):
+            return LATIN_PIECES(text.lower())
+        return list(chain.from_iterable(
+            [word] if self.needs_library(word) else LATIN_PIECES(word.lower()) for word in SPACED_WORDS(text)))
+
+    def _encode(self, pieces: set[str]) -> Iterator[tuple[list[str], list[bytes]]]:
+        """Pieces with their ids, first those to merge, then those for the library."""
+        whole = set(filter(self.needs_library, pieces)) if self.needs_library("\n".join(pieces)) else set()
+        own = list(pieces - whole)
+        # All pre-tokens in one call; a token that ends a word ends a pre-token.
+        found = self.merges.encode_batch_fast([own], is_pretokenized=True, add_special_tokens=False)[0].ids
+        flat = np.array(found, "<u4")
+        yield own, _sliced(flat.tobytes(), 4 * np.flatnonzero(self.ends_word[flat]) + 4)
+        yield list(whole), _packed(self._ids(self.library, list(whole)))
 
     def encode_many(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
-        cut = [spaced_words(text) for text in texts]
+        cut, known = [self.cut(text) for text in texts], self.ids
         used = set().union(*cut)
-        new = used.difference(self.words)
-        if len(self.words) + len(new) > REMEMBERED:
-            self.words.clear()
+        new = used.difference(known)
+        if len(known) + len(new) > REMEMBERED:
+            known.clear()
             new = used
-        self.words.update(self._by_word(list(new)))
-        return [b"".join(map(self.words.__getitem__, words)) for words in cut]
+        for pieces, ids in self._encode(new):
+            known.update(zip(pieces, ids, strict=True))
+        return [b"".join(map(known.__getitem__, pieces)) for pieces in cut]
 
     @cached_property
-    def single(self) -> set[str]:
+    def single(self) -> dict[str, int]:
         """Latin-1 pre-tokens proven to be one token, by encoding every vocabulary entry alone."""
         entries = self.library.decode_batch([[i] for i in range(self.library.get_vocab_size(with_added_tokens=False))])
         entries = [e for e in {e.removesuffix("</w>").strip() for e in entries}
                    if e and not self.needs_library(e) and LATIN_PIECES(e) == [e] and e == e.lower()]
-        return {e for e, ids in zip(entries, self._ids(self.library, entries)) if len(ids) == 1}
-
-    def _count_words(self, words: list[str]) -> dict[str, int]:
-        """Tokens of each word: proven pre-tokens count directly, only the others are merged."""
-        cut, rest = self._cut(words)
-        known = self.piece_counts
-        new = list(set().union(*cut.values()).difference(self.single, known))
-        own = dict(zip(new, map(len, self._ids(self.merges, new))))
-        single = self.single
-        found = {word: sum([1 if p in single else own[p] if p in own else known[p] for p in pieces])
-                 for word, pieces in cut.items()}
-        _remember(known, own)
-        found.update(zip(rest, map(len, self._ids(self.library, rest))))
-        return found
+        return {e: 1 for e, ids in zip(entries, self._ids(self.library, entries)) if len(ids) == 1}
 
     def count_many(self, texts: list[str]) -> list[int]:
-        """Number of tokens of each text."""
-        cut = [spaced_words(text) for text in texts]
+        """Number of tokens of each text: proven pre-tokens count directly, only the others are merged."""
+        cut, known = [self.cut(text) for text in texts], self.counts
         used = set().union(*cut)
-        new = used.difference(self.counts)
-        if len(self.counts) + len(new) > REMEMBERED:
-            self.counts.clear()
-            new = used
-        self.counts.update(self._count_words(list(new)))
-        return [sum(map(self.counts.__getitem__, words)) for words in cut]
+        new = used.difference(known)
+        if not known or len(known) + len(new) > REMEMBERED:
+            known.clear()
+            known.update(self.single)
+            new = used.difference(known)
+        for pieces, ids in self._encode(new):
+            known.update(zip(pieces, (len(x) // 4 for x in ids), strict=True))
+        return [sum(map(known.__getitem__, pieces)) for pieces in cut]
+
+
+def _sliced(flat: bytes, ends: np.ndarray) -> list[bytes]:
+    """``flat`` cut at ``ends``, the last of which is its own end."""
+    ends = ends.tolist()
+    return [flat[a:b] for a, b in zip([0, *ends], ends)]
 
 
 def _packed(found: list[list[int]]) -> list[bytes]:
     """Each list of ids as little-endian unsigned 32-bit integers."""
-    flat = np.fromiter(chain.from_iterable(found), "<u4").tobytes()
-    ends = np.cumsum([0] + [4 * len(ids) for ids in found]).tolist()
-    return [flat[a:b] for a, b in zip(ends, ends[1:])]
+    return _sliced(np.fromiter(chain.from_iterable(found), "<u4").tobytes(), np.cumsum([4 * len(ids) for ids in found]))
 
 
 @lru_cache(maxsize=2)
