@@ -12,6 +12,7 @@ so the exported tables are never modified.
 from __future__ import annotations
 
 import datetime as dt
+from functools import partial
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,8 @@ from pyspark.sql import functions as F
 from presswork.functions import author_key, parse_iso_utc, previous_month_range
 from presswork.operators import archive, clean, integrity, keys, publish, reports, resolve, revisions, shred
 from presswork.operators import model as section_model
-from presswork.plans import archive_load, backfill, catch_up, classify, load, refresh, repair
+from presswork.plans import (archive_load, backfill, catch_up, classify, insensitive_load, load, merge, refresh, repair,
+                             restore)
 from presswork.plans.compare import compare_warehouses
 from presswork.schemas import ARCHIVE_ROW, IMPORT_ARTICLE, IMPORT_KEYWORD, SAVED_DOCUMENT, WAREHOUSE
 from presswork.session import checkpointed, scratch_path, use_utc
@@ -488,6 +490,27 @@ def load_daily_batch(spark: SparkSession, data_dir: str, day: dt.date | None = N
     return load.load_day(docs, warehouse(spark, data_dir, warehouse_dir), day, load_ts)
 
 
+def load_daily_insensitive(spark: SparkSession, data_dir: str, load_ts: dt.datetime | None = None,
+                           warehouse_dir: str | None = None) -> DataFrame:
+    """Daily load of all polls that matches names without case and accents; the names that new articles use.
+
+    ``load_ts`` defaults to the midnight (UTC) after the latest poll.
+    """
+    docs = saved_documents(spark, data_dir)
+    load_ts = load_ts or dt.datetime.combine(latest_daily_day(docs) + dt.timedelta(days=1), dt.time(), dt.timezone.utc)
+    return insensitive_load.load_insensitive(docs, warehouse(spark, data_dir, warehouse_dir), load_ts)
+
+
+def restore_lost_links(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Links of stored articles that an interrupted load left out, restored from the saved responses."""
+    return restore.restore_lost_links(saved_documents(spark, data_dir), warehouse(spark, data_dir, warehouse_dir))
+
+
+def merge_duplicate_dimensions(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """One id for each section, author and keyword; what was merged and how many articles use it."""
+    return merge.merge_dimensions(warehouse(spark, data_dir, warehouse_dir))
+
+
 def load_response_files(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None,
                         lines: bool = False) -> DataFrame:
     """Load the saved API responses under ``data_dir`` into a warehouse that starts empty; its stored articles.
@@ -533,17 +556,18 @@ def catch_up_monthly_loads(spark: SparkSession, data_dir: str, first_month: str
 
 def resume_interrupted_load(spark: SparkSession, data_dir: str, as_of: dt.date | None = None,
                             stop_after: str = "keyword") -> DataFrame:
-    """A monthly load stopped after committing ``stop_after`` and rerun, compared with an uninterrupted run."""
+    """A monthly and a daily load, each stopped after committing ``stop_after`` and rerun, against uninterrupted ones."""
     docs = saved_documents(spark, data_dir)
-    as_of = as_of or latest_monthly_as_of(docs)
-    interrupted = warehouse(spark, data_dir)
-    try:
-        load.load_month(docs, interrupted, as_of, stop_after=stop_after)
-    except load.LoadInterrupted:
-        pass
-    load.load_month(docs, interrupted, as_of)
-    clean_run = warehouse(spark, data_dir)
-    load.load_month(docs, clean_run, as_of)
+    as_of, day = as_of or latest_monthly_as_of(docs), latest_daily_day(docs)
+    load_ts = dt.datetime.combine(day + dt.timedelta(days=1), dt.time(), dt.timezone.utc)
+    interrupted, clean_run = warehouse(spark, data_dir), warehouse(spark, data_dir)
+    for run in (partial(load.load_month, docs, as_of=as_of), partial(load.load_day, docs, day=day, load_ts=load_ts)):
+        try:
+            run(wh=interrupted, stop_after=stop_after)
+        except load.LoadInterrupted:
+            pass
+        run(wh=interrupted)
+        run(wh=clean_run)
     return compare_warehouses(interrupted, clean_run, natural=False)
 
 

@@ -140,6 +140,28 @@ def resolve_authors_folded(persons: DataFrame, author: DataFrame) -> DataFrame:
         F.col("variants").cast("long").alias("variants"))
 
 
+def as_stored(rows: DataFrame, stored: DataFrame, names: list[str], key: str, order: list[str]) -> DataFrame:
+    """``rows`` with ``names`` spelled as in the equal row of ``stored`` with the smallest ``key``.
+
+    Text compares lower-cased, without accents and trailing spaces; NULL
+    equals NULL. Names that aren't stored are spelled as first seen in ``order``.
+    Adds ``first_seen``, the names as first seen, and ``is_new``. Only one row
+    per exact spelling takes part in the matching.
+    """
+    types = dict(rows.dtypes)
+    folded = {f"_f_{c}": fold_name(c) if types[c] == "string" else F.col(c) for c in names}
+    spelled = F.struct(*names).alias("names")
+    seen = rows.groupBy(*names).agg(F.min(F.struct(*order)).alias("_first")).withColumns(folded)
+    first = seen.groupBy(*folded).agg(F.min(F.struct("_first", spelled))["names"].alias("first_seen"))
+    known = (stored.select(key, *names).withColumns(folded).groupBy(*folded)
+             .agg(F.min(F.struct(key, spelled))["names"].alias("_stored")))
+    matched = join_null_safe(join_null_safe(seen, first, [*folded]), known, [*folded], "left")
+    out = join_null_safe(rows, matched.select(*names, "first_seen", "_stored"), names)
+    name = F.coalesce("_stored", "first_seen")
+    return out.select(*[name[c].alias(c) if c in names else F.col(c) for c in rows.columns], "first_seen",
+                      F.col("_stored").isNull().alias("is_new"))
+
+
 def link_authors(persons: DataFrame, resolved: DataFrame) -> DataFrame:
     """Article-author bridge: one row per (article, name triple), ranked by its first byline entry."""
     firsts = (persons.groupBy(F.col("_id").alias("articleid"), *NAME)

@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
@@ -93,7 +94,16 @@ def article_rows(new_docs: DataFrame, profile: str) -> DataFrame:
 
 
 def compute_increments(new_docs: DataFrame, wh: Warehouse, profile: str) -> dict[str, DataFrame]:
-    """The eight table increments for a batch of new article documents (``_seq`` carried).
+    """The eight table increments for a batch of new article documents (``_seq`` carried)."""
+    return increments_from(new_docs, new_docs, resolve.people(new_docs, profile), resolve.keyword_occurrences(new_docs),
+                           wh.table, profile)
+
+
+def increments_from(new_docs: DataFrame, in_sections: DataFrame, persons: DataFrame, occurrences: DataFrame,
+                    stored: Callable[[str], DataFrame], profile: str) -> dict[str, DataFrame]:
+    """The increments for documents whose section names, people and keywords are given apart.
+
+    ``stored`` gives the dimension and headline tables to match with, by name.
 
     Each resolution feeds two increments (dimension rows and a bridge or the
     fact). The keyword resolution is checkpointed once (batch-sized), because
@@ -101,15 +111,13 @@ def compute_increments(new_docs: DataFrame, wh: Warehouse, profile: str) -> dict
     per load; sections and authors are small dimensions and are simply read
     again.
     """
-    persons = resolve.people(new_docs, profile)
-    occurrences = resolve.keyword_occurrences(new_docs)
     # The four resolutions are independent; their eager steps (key counts and
     # checkpoints) run as concurrent Spark jobs.
     steps = {
-        "sections": lambda: resolve.resolve_sections(new_docs, wh.table("section"), profile),
-        "authors": lambda: resolve.resolve_authors(persons, wh.table("author"), profile),
-        "keywords": lambda: checkpointed(resolve.resolve_keywords(occurrences, wh.table("keyword"), profile)),
-        "heads": lambda: resolve.build_highlights(new_docs, wh.table("highlights"), profile),
+        "sections": lambda: resolve.resolve_sections(in_sections, stored("section"), profile),
+        "authors": lambda: resolve.resolve_authors(persons, stored("author"), profile),
+        "keywords": lambda: checkpointed(resolve.resolve_keywords(occurrences, stored("keyword"), profile)),
+        "heads": lambda: resolve.build_highlights(new_docs, stored("highlights"), profile),
     }
     with ThreadPoolExecutor(max_workers=len(steps)) as pool:
         futures = {name: pool.submit(step) for name, step in steps.items()}
@@ -129,7 +137,8 @@ def compute_increments(new_docs: DataFrame, wh: Warehouse, profile: str) -> dict
     }
 
 
-def _stamp(tables: dict[str, DataFrame], load_ts) -> dict[str, DataFrame]:
+def stamp(tables: dict[str, DataFrame], load_ts) -> dict[str, DataFrame]:
+    """``tables`` with the time of the load, which the fact doesn't keep."""
     return {t: (df if t == "fact_article" else df.withColumn("timestamp", F.lit(load_ts).cast("timestamp")))
             for t, df in tables.items()}
 
@@ -225,12 +234,12 @@ def load_batch(batch: DataFrame, wh: Warehouse, profile: str = "monthly", load_t
         if profile == "daily":
             if stamp_fetched_at:
                 last = new_docs.agg(F.max("fetched_at")).first()[0]
-                tables = _stamp(tables, last)
+                tables = stamp(tables, last)
                 first_fetch = new_docs.select("_id", F.col("fetched_at").alias("_ts"))
                 tables["article"] = (tables["article"].drop("timestamp").join(first_fetch, "_id")
                                      .withColumnRenamed("_ts", "timestamp"))
             else:
-                tables = _stamp(tables, load_ts or dt.datetime.now(dt.timezone.utc))
+                tables = stamp(tables, load_ts or dt.datetime.now(dt.timezone.utc))
         stage = stage_and_commit(tables, wh, load_key, stop_after)
     return spark.read.schema(WAREHOUSE["article"]).parquet(f"{stage}/article")
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import re
 import tempfile
 import uuid
 
@@ -22,6 +23,8 @@ def build_session(master: str | None = None, app_name: str = "presswork", **conf
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.ui.enabled": "false",
+        # Checkpoints that nothing refers to any more are deleted.
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
     defaults.update(conf)
     for k, v in defaults.items():
@@ -50,7 +53,7 @@ def scratch_root(spark: SparkSession) -> str:
         if current:
             root = current
     if not root:
-        if not sc.master.startswith("local"):
+        if not re.fullmatch(r"local(\[.*\])?", sc.master):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
         root = tempfile.mkdtemp(prefix="presswork-")
         log.warning("spark.checkpoint.dir is unset; using %s for this local session", root)
