@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from presswork.llm.common import WORD, read_table
+from presswork.operators.joins import broadcast_if_small, join_null_safe
 from presswork.session import checkpointed
 
 BLOCK_WORDS = 32
@@ -66,23 +67,9 @@ def source_targets(sources: DataFrame, max_repeats: int = MAX_REPEATS) -> DataFr
             .drop("_limit", "_fill", "_null", "_level"))
 
 
-def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_repeats: int = MAX_REPEATS,
-                block_words: int = BLOCK_WORDS, seed: int = 17) -> DataFrame:
-    """How many words a weighted mix takes from every document.
-
-    ``docs`` needs ``doc_id``, ``text`` and ``source``. Sources in code-point
-    order, NULL last, take the ``weights`` in turn. Targets are dealt out as
-    blocks of ``block_words``: first to sources, then to the shards of each
-    source, both by highest quotients. In a shard the documents lie in a seeded
-    order and the quota is taken from the front, starting over when it exceeds
-    the shard. So a document is taken whole, several times or in part, at most
-    ``max_repeats`` times, and a rerun gives the same mix.
-
-    A NULL or blank text has size 0 and nothing taken. Rows without a doc_id
-    are left out. Repeated rows count each.
-
-    Returns doc_id, size, source_size, target (both of the source), taken.
-    """
+def _taken_words(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_repeats: int = MAX_REPEATS,
+                 block_words: int = BLOCK_WORDS, seed: int = 17) -> DataFrame:
+    """``mix_sources`` with the ``source`` and ``shard`` of every row."""
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
     sized = checkpointed(docs.where(F.col("doc_id").isNotNull()).select("doc_id", "source", size.alias("size")))
     sources = sized.groupBy("source").agg(F.sum("size").alias("words"), F.count(F.lit(1)).alias("documents"))
@@ -91,9 +78,10 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_repea
     targets = source_targets(sources.withColumn("weight", weight), max_repeats)
     blocks = F.round(F.sum("target").over(Window.partitionBy()) / block_words)
     targets = apportion(targets, "target", blocks, [], ["source"])
-    largest = sources.agg(F.max("documents")).first()[0] or 0
-    shard = F.pmod(F.xxhash64("doc_id"), F.lit(largest // SHARD_DOCUMENTS + 1))
-    placed = sized.withColumn("shard", shard)
+    # By its own size: in shards made for a larger source, a few long documents would lie alone.
+    counts = broadcast_if_small(sources.select("source", F.floor(F.col("documents") / SHARD_DOCUMENTS + 1).alias("shards")))
+    placed = (join_null_safe(sized, counts, ["source"])
+              .select("doc_id", "source", "size", F.pmod(F.xxhash64("doc_id"), "shards").alias("shard")))
     same_source = F.col("s.source").eqNullSafe(F.col("t.source"))
     shards = (placed.groupBy("source", "shard").agg(F.sum("size").alias("shard_words")).alias("s")
               .join(targets.alias("t"), same_source)
@@ -108,18 +96,47 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_repea
     partly = F.greatest(F.lit(0), F.least(F.col("end"), rest) - (F.col("end") - F.col("size")))
     return (placed.withColumn("end", end).alias("s")
             .join(shards.alias("t"), same_source & (F.col("s.shard") == F.col("t.shard")))
-            .select("doc_id", "size", F.col("words").alias("source_size"), "target",
+            .select("doc_id", "s.source", "s.shard", "size", F.col("words").alias("source_size"), "target",
                     (rounds * F.col("size") + partly).cast("long").alias("taken")))
 
 
+def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_repeats: int = MAX_REPEATS,
+                block_words: int = BLOCK_WORDS, seed: int = 17) -> DataFrame:
+    """How many words a weighted mix takes from every document.
+
+    ``docs`` needs ``doc_id``, ``text`` and ``source``. Sources in code-point
+    order, NULL last, take the ``weights`` in turn. Targets are dealt out as
+    blocks of ``block_words``: first to sources, then to the shards of each
+    source, both by highest quotients. In a shard the documents lie in a seeded
+    order and the quota is taken from the front, starting over when it exceeds
+    the shard. So a document is taken whole, several times or in part, at most
+    ``max_repeats`` times, and a rerun gives the same mix.
+
+    A NULL or blank text has size 0 and nothing taken. Rows without a doc_id
+    are left out. Repeated rows count each.
+
+    Returns doc_id, size, source_size, target (both of the source), taken.
+    """
+    return (_taken_words(docs, weights, max_repeats, block_words, seed)
+            .select("doc_id", "size", "source_size", "target", "taken"))
+
+
 def mixed_documents(docs: DataFrame, **mix) -> DataFrame:
     """The rows of ``docs`` that a mix takes, each as often as it is taken; columns unchanged.
 
-    A document taken in part counts as taken when at least half of it is.
+    Each shard ends with at most one document taken in part. Of these, a source
+    keeps the first ones whole, until they make up the words taken from all of
+    them. So what is kept of a source differs from what is taken by at most
+    half a document.
     """
-    copies = F.when(F.col("size") > 0, F.floor(F.col("taken") / F.col("size") + 0.5)).otherwise(0)
-    times = (mix_sources(docs, **mix).select("doc_id", copies.cast("int").alias("_copies")).where("_copies > 0")
-             .groupBy("doc_id").agg(F.max("_copies").alias("_copies")))
+    taken = checkpointed(_taken_words(docs, **mix).where("taken > 0").select(
+        "doc_id", "source", "shard", "size", F.expr("taken div size").alias("_copies"), F.expr("taken % size").alias("part")))
+    source = Window.partitionBy("source")
+    end = F.sum("size").over(source.orderBy("shard", "doc_id").rowsBetween(Window.unboundedPreceding, 0))
+    completed = (taken.where("part > 0").withColumns({"end": end, "parts": F.sum("part").over(source)})
+                 .where("end - size / 2 <= parts").select("doc_id", F.col("_copies") + 1))
+    times = (taken.select("doc_id", "_copies").where("_copies > 0").union(completed)
+             .groupBy("doc_id").agg(F.max("_copies").cast("int").alias("_copies")))
     counted = docs.alias("d").join(times.alias("t"), F.col("d.doc_id") == F.col("t.doc_id"))
     return counted.select("d.*", F.explode(F.sequence(F.lit(1), F.col("t._copies"))).alias("_copy")).drop("_copy")
 

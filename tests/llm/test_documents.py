@@ -11,7 +11,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from presswork.llm import exact_dedup
+from presswork.llm import exact_dedup, mixing
 from presswork.llm.byte_bpe import SPLIT_PATTERN, ByteBpe, encode_documents
 from presswork.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from presswork.llm.mixing import apportion, mix_sources, mixed_documents
@@ -115,6 +115,19 @@ def test_mix_meets_targets(spark):
     assert mixed_documents(docs).columns == docs.columns
 
 
+def test_whole_documents_meet_targets_beside_a_larger_source(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "SHARD_DOCUMENTS", 10)
+    rng = random.Random(6)
+    texts = [" ".join(words(rng, 100 if i < 200 else rng.randrange(1, 20))) for i in range(2200)]
+    docs = frame(spark, texts, lambda i: "books" if i < 200 else "posts")
+    target = {r.source: r.target for r in mix_sources(docs, weights=(1, 5)).join(docs, "doc_id")
+              .select("source", "target").distinct().collect()}
+    kept = Counter()
+    for r in mixed_documents(docs, weights=(1, 5)).collect():
+        kept[r.source] += len(r.text.split())
+    assert abs(kept["books"] - target["books"]) <= 50 + 32 and abs(kept["posts"] - target["posts"]) <= 10 + 32
+
+
 def test_byte_bpe_matches_tiktoken(spark):
     ranks = tokenizer_file("byte_bpe_50k.tiktoken")
     rng = random.Random(2)
