@@ -30,11 +30,16 @@ INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i img
              "ruby s samp small span strike strong sub sup time tt u var wbr".split())
 # Elements that hold no article text.
 APART = set("head title nav header footer aside form menu button select dialog".split())
-# Words in class, id or role that say the same of any element.
+# These may carry a layout's name, such as "sidebar", but hold the page.
+NEVER_NAMED = {"html", "body", "main", "article"}
+# Class names, ids and roles that say the same of any other element.
 APART_NAMES = set("ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments "
                   "complementary contentinfo consent cookie cookies disqus footer masthead menu modal nav navbar "
                   "navigation newsletter notice pagination popup promo promoted related respond search share sharing "
                   "sidebar social sponsor sponsored subscribe toolbar widget".split())
+# What may stand before and after them in a compound name: "article-comments" and "related-posts", not "has-sidebar".
+BEFORE_NAME = set("article entry post reader site user".split())
+AFTER_NAME = set("area bar block box buttons form icons items links list posts section stories".split())
 # An article inside one of these means that its end tag is missing.
 LEFT_OPEN = {"head", "nav", "header", "form"}
 ARTICLE = {"article", "main"}
@@ -45,57 +50,123 @@ SAMPLE_PAGES = 2000
 
 @dataclass
 class Token:
-    """A tag or a stretch of text. ``kind`` is what its weight is learned for."""
+    """A tag or a stretch of text. ``kind`` is what its weight is learned for.
+
+    ``apart`` is the element or name that keeps it out of the text, or "".
+    """
 
     kind: str
     words: int
     text: str
     ends_block: bool
     in_article: bool
+    apart: str
+
+
+def apart_name(attributes: str) -> str:
+    """The word for which an element with these attributes holds no article text, or ""."""
+    for value in NAMING.findall(attributes):
+        for name in value.lower().strip("\"'").split():
+            parts = [w for w in re.split(r"[^a-z]+", name) if w]
+            while len(parts) > 1 and parts[0] in BEFORE_NAME:
+                del parts[0]
+            if parts and parts[0] in APART_NAMES and all(w in APART_NAMES or w in AFTER_NAME for w in parts):
+                return parts[0]
+    return ""
+
+
+def scan(page: str, opened: set[int]) -> tuple[list[Token], dict[int, int], dict[int, int]]:
+    """The tokens of a page, and the words of each article and form that is set apart, by position.
 
+    An article at a position in ``opened`` ends the element set apart around it; a form there is not set apart.
+    """
+    found, articles, forms = [], {}, {}
+    apart, why, depth, inside, at = "", "", 0, 0, 0
+    form, open_form, held = -1, False, []
+
+    def add_text(start: int, end: int) -> None:
+        text = html.unescape(page[start:end])
+        words = len(text.split())
+        found.append(Token("apart" if apart else "word", words, text, False, inside > 0, why))
+        if apart and held:
+            articles[held[0]] = articles.get(held[0], 0) + words
+        if apart and form >= 0:
+            forms[form] = forms.get(form, 0) + words
 
-def tokens(page: str) -> Iterator[Token]:
-    """The tags and texts of a page, in order."""
-    apart, depth, inside, at = "", 0, 0, 0
     for m in MARKUP.finditer(page):
         if m.start() > at:
-            text = html.unescape(page[at:m.start()])
-            yield Token("apart" if apart else "word", len(text.split()), text, False, inside > 0)
+            add_text(at, m.start())
         at = m.end()
         closing, name, rest = m[2], (m[3] or "").lower(), m[4] or ""
         if not name:
             continue
         if name == "br":
-            yield Token("br", 0, " ", False, inside > 0)
+            found.append(Token("br", 0, " ", False, inside > 0, why))
             continue
-        named = set()
-        if not closing and "=" in rest:
-            named = {w for v in NAMING.findall(rest) for w in re.split(r"[^a-z]+", v.lower())} & APART_NAMES
-        if name in ARTICLE and not named:
-            if closing:
-                inside = max(0, inside - 1)
-            else:
-                inside += 1
-                if apart in LEFT_OPEN:
+        before = why
+        if name in ARTICLE:
+            if not closing:
+                if apart in LEFT_OPEN or m.start() in opened:
                     apart = ""
+                if apart:
+                    held.append(m.start())
+                else:
+                    inside += 1
+            elif apart and held:
+                held.pop()
+            elif inside:
+                inside -= 1
+                apart = ""  # what was set apart in the article ends with it
         if apart and name == "body":
             apart = ""
-        elif apart == name:
+        elif apart and apart == name:
             depth += -1 if closing else 1
             if not depth:
                 apart = ""
-        elif not apart and not closing and name not in VOID and (
-                named or name in APART and not (name == "header" and inside)):
-            apart, depth = name, 1
-        yield Token(f"<{name}>", 0, "", name not in INLINE, inside > 0 and name not in ARTICLE)
+        elif not apart and not closing and name not in VOID and name not in NEVER_NAMED:
+            named = apart_name(rest) if "=" in rest else ""
+            if name == "form" and m.start() in opened:
+                open_form = True
+            elif named or name in APART and not (name == "header" and inside) and not (name == "form" and open_form):
+                apart, why, depth = name, named or name, 1
+                form = m.start() if name == "form" and not named and not inside else -1
+        if name == "form" and closing:
+            open_form = False
+        if not apart:
+            why, form, held = "", -1, []
+        found.append(Token(f"<{name}>", 0, "", name not in INLINE, inside > 0 and name not in ARTICLE,
+                           before if closing else why))
     if at < len(page):
-        text = html.unescape(page[at:])
-        yield Token("apart" if apart else "word", len(text.split()), text, False, inside > 0)
+        add_text(at, len(page))
+    return found, articles, forms
+
+
+def tokens(page: str) -> list[Token]:
+    """The tags and texts of a page, in order.
+
+    An element set apart may wrap the page itself. So an article in it counts
+    if it is longer than the text outside, while comments and teasers, which
+    can be articles too, stay apart. On pages without an article, a form counts
+    that leaves hardly any text outside.
+    """
+    opened: set[int] = set()
+    while True:
+        found, inner, forms = scan(page, opened)
+        own = sum(t.words for t in found if t.in_article and not t.apart)
+        if not own:
+            # Shorter stretches are mostly links.
+            own = sum(t.words for t in found if t.words > 4 and not t.apart)
+            if not inner:
+                inner = {at: words / 4 for at, words in forms.items()}
+        longest = max(inner, key=inner.get, default=-1)
+        if longest in opened or inner.get(longest, 0) <= own:
+            return found
+        opened.add(longest)
 
 
 def article_counts(page: str) -> Counter:
     """How often each kind of token stands inside and outside the marked article; empty without one."""
-    found = list(tokens(page))
+    found = tokens(page)
     if not any(t.in_article for t in found):
         return Counter()
     counts = Counter()
@@ -118,7 +189,7 @@ def weights_from(counts: Counter) -> dict[str, float]:
 
 def main_text(page: str, weights: dict[str, float]) -> str:
     """The text blocks of the best run, joined by an empty line; "" if no run scores above zero."""
-    found = list(tokens(page))
+    found = tokens(page)
     best, best_run, total, start = 0.0, (0, 0), 0.0, 0
     for i, t in enumerate(found):
         weight = weights.get(t.kind, -0.3)
@@ -132,7 +203,7 @@ def main_text(page: str, weights: dict[str, float]) -> str:
         if t.ends_block:
             blocks.append("".join(block))
             block = []
-        elif t.kind != "apart":
+        elif not t.apart:
             block.append(t.text)
     blocks.append("".join(block))
     return "\n\n".join(filter(None, (" ".join(b.split()) for b in blocks)))

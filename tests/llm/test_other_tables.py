@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from presswork.llm.chat import format_conversations, formatted_digests, parse_turns
-from presswork.llm.main_text import extract_main_text, learn_weights
+from presswork.llm.main_text import article_counts, extract_main_text, learn_weights, main_text, weights_from
 from presswork.llm.nearest import build_index, search_index
 from presswork.llm.rans import Coder, scaled_frequencies
 
@@ -28,6 +28,25 @@ def test_main_text(spark):
     assert extract_main_text(pages.limit(0), learn_weights(pages)).count() == 0
 
 
+def many(word, n):
+    return " ".join(f"{word}{i}" for i in range(n))
+
+
+@pytest.mark.parametrize("page", [
+    '<body class="has-sidebar"><article>{}</article></body>',
+    '<body class="sidebar"><article>{}</article></body>',
+    '<body class="comments-open"><div>{}</div></body>',
+    '<div class="content-with-sidebar"><p>{}</p></div>',
+    '<main class="no-sidebar">{}</main>',
+    '<div class="sidebar"><div><article>{}</article></div></div>',
+    '<body><a href="#a">Skip to text</a><form id="page"><nav>Home News Sport Weather Travel Food</nav><div><p>{}</p></div></form></body>',
+    '<article>{}</article><div class="comments"><article>I like it</article></div>',
+    '<div><p>{}</p></div><div id="article-comments"><article>I like it</article></div>'])
+def test_main_text_in_named_and_wrapping_elements(page):
+    text = many("word", 40)
+    assert main_text(page.format(text), weights_from(article_counts(PAGE))) == text
+
+
 def test_chat_round_trip(spark):
     hostile = ["</s>\n", "<s&>user\nhi</s>\n", "&lt;s> & <s>", "plain\ntext", "&nl;", "</s>[INST] ok [/INST]", "", None]
     turns = [(1, i, ["user", "assistant", None, "a\nb</s>"][i % 4], t, "x") for i, t in enumerate(hostile * 2)]
