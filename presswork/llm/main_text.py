@@ -40,6 +40,9 @@ APART_NAMES = set("ad ads advert adverts advertisement advertising banner breadc
 # What may stand before and after them in a compound name: "article-comments" and "related-posts", not "has-sidebar".
 BEFORE_NAME = set("article entry post reader site user".split())
 AFTER_NAME = set("area bar block box buttons form icons items links list posts section stories".split())
+# Elements and names that stand beside a text, while others also interrupt it.
+BESIDE = set("head title nav header footer menu breadcrumb breadcrumbs comment comments contentinfo disqus masthead "
+             "navbar navigation pagination respond sidebar".split())
 # An article inside one of these means that its end tag is missing.
 LEFT_OPEN = {"head", "nav", "header", "form"}
 ARTICLE = {"article", "main"}
@@ -165,13 +168,19 @@ def tokens(page: str) -> list[Token]:
 
 
 def article_counts(page: str) -> Counter:
-    """How often each kind of token stands inside and outside the marked article; empty without one."""
+    """How often each kind of token stands inside and outside the marked article; empty without one.
+
+    Of what is set apart, only the words outside the article count.
+    """
     found = tokens(page)
     if not any(t.in_article for t in found):
         return Counter()
     counts = Counter()
     for t in found:
-        counts[t.kind, t.in_article] += t.words if t.kind in ("word", "apart") else 1
+        if not t.apart:
+            counts[t.kind, t.in_article] += t.words if t.kind == "word" else 1
+        elif t.kind == "apart" and not t.in_article:
+            counts["apart", False] += t.words
     return counts
 
 
@@ -188,10 +197,18 @@ def weights_from(counts: Counter) -> dict[str, float]:
 
 
 def main_text(page: str, weights: dict[str, float]) -> str:
-    """The text blocks of the best run, joined by an empty line; "" if no run scores above zero."""
+    """The text blocks of the best run, joined by an empty line; "" if no run scores above zero.
+
+    What is set apart within the article doesn't count, so text on both sides
+    of it stays together. On pages that mark no article, this holds for
+    everything but menus, comments and the like, which end a text.
+    """
     found = tokens(page)
+    marked = any(t.in_article and t.words and not t.apart for t in found)
     best, best_run, total, start = 0.0, (0, 0), 0.0, 0
     for i, t in enumerate(found):
+        if t.apart and (t.kind != "apart" or (t.in_article if marked else t.apart not in BESIDE)):
+            continue
         weight = weights.get(t.kind, -0.3)
         total += weight * t.words if t.kind in ("word", "apart") else weight
         if total <= 0:

@@ -47,6 +47,16 @@ def test_main_text_in_named_and_wrapping_elements(page):
     assert main_text(page.format(text), weights_from(article_counts(PAGE))) == text
 
 
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_main_text_on_both_sides_of_a_box(tag):
+    lead, body = many("lead", 30), many("body", 400)
+    box = f"<aside><ul><li><a>{many('other', 40)}</a></li></ul></aside>"
+    page = f"<nav><ul><li><a>Home</a></li></ul></nav><{tag}><p>{lead}</p>{box}<p>{body}</p>{box}<p>The end.</p>" \
+           f"<ul><li>One</li><li>Two</li></ul></{tag}><footer>Imprint</footer>"
+    want = "\n\n".join([lead, body, "The end.", "One", "Two"])
+    assert main_text(page, weights_from(article_counts(PAGE))) == want
+
+
 def test_chat_round_trip(spark):
     hostile = ["</s>\n", "<s&>user\nhi</s>\n", "&lt;s> & <s>", "plain\ntext", "&nl;", "</s>[INST] ok [/INST]", "", None]
     turns = [(1, i, ["user", "assistant", None, "a\nb</s>"][i % 4], t, "x") for i, t in enumerate(hostile * 2)]
