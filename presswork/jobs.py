@@ -438,9 +438,14 @@ def backfill_keyword_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive.keyword_links(import_keyword(spark, data_dir), import_article(spark, data_dir))
 
 
-def check_warehouse_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Duplicate primary keys and orphan foreign keys across the warehouse."""
-    return integrity.check_warehouse_keys({t: wh(spark, data_dir, t) for t in WAREHOUSE})
+def check_warehouse_keys(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Duplicate primary keys and orphan foreign keys across the warehouse.
+
+    The rows of each table are written as ``<table>_ok`` and ``<table>_rejects``; the tables stay as they are.
+    """
+    tables = {t: wh(spark, data_dir, t) for t in WAREHOUSE}
+    warehouse(spark, data_dir, warehouse_dir).replace_all(integrity.split_by_keys(tables))
+    return integrity.check_warehouse_keys(tables)
 
 
 def author_name_keys(spark: SparkSession, data_dir: str) -> DataFrame:

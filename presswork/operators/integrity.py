@@ -105,6 +105,15 @@ FOREIGN_KEYS = [
 ]
 
 
+def split_by_keys(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Each table's rows that keep its declared keys as ``<table>_ok``, and all others as ``<table>_rejects``."""
+    out = {}
+    for t, key in PRIMARY_KEYS.items():
+        fks = [(cols, tables[parent].select(*pcols), pcols) for c, cols, parent, pcols in FOREIGN_KEYS if c == t]
+        out[f"{t}_ok"], out[f"{t}_rejects"] = enforce_keys(tables[t], key, fks)
+    return out
+
+
 def check_warehouse_keys(tables: dict[str, DataFrame], prefix: str = "wh_") -> DataFrame:
     """Every duplicate primary-key value and every orphan foreign-key value across the warehouse."""
     parts = [duplicate_keys(tables[t], prefix + t, cols) for t, cols in PRIMARY_KEYS.items()]

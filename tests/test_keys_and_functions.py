@@ -129,3 +129,16 @@ def test_dedupe_keeps_rows_without_a_key(spark):
     df = spark.createDataFrame([("a", 1), ("a", 2), (None, 3), (None, 4)], "k string, n int")
     assert sorted(r.n for r in dedupe(df, ["k"], ["n"]).collect()) == [1, 3, 4]
 
+
+def test_key_check_keeps_ok_rows_and_rejects(spark, odd, tmp_path):
+    from presswork import jobs
+    from presswork.operators.integrity import PRIMARY_KEYS, check_warehouse_keys
+    from presswork.sources.warehouse import Warehouse
+    found = jobs.check_warehouse_keys(spark, odd, warehouse_dir=str(tmp_path / "wh")).collect()
+    store = Warehouse(spark, str(tmp_path / "wh"))
+    rejected = {t: store.table(f"{t}_rejects").count() for t in PRIMARY_KEYS}
+    for t in PRIMARY_KEYS:
+        assert store.table(f"{t}_ok").count() + rejected[t] == jobs.wh(spark, odd, t).count()
+    assert {t for t, n in rejected.items() if n} == {r.table_name.removeprefix("wh_") for r in found} != set()
+    kept = check_warehouse_keys({t: store.table(f"{t}_ok") for t in PRIMARY_KEYS})
+    assert kept.where("reason = 'duplicate_key'").count() == 0
