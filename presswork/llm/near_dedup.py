@@ -1,15 +1,16 @@
 """Near-duplicate documents by an inverted join on MinHash signature coordinates.
 
 A signature is a set of (coordinate, value) elements. Two documents are worth
-comparing if they share at least MATCHES of the COORDINATES elements. With the
+comparing if they share enough of the COORDINATES elements (see matches_for). With the
 elements in one global order, rarest first, such a pair shares one of the first
-COORDINATES - MATCHES + 1 elements of either. So documents are posted under
+COORDINATES - matches + 1 elements of either. So documents are posted under
 these only, and elements that no other document has are skipped.
 """
 
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,8 +23,8 @@ from presswork.llm.components import connected_components
 from presswork.session import checkpointed
 
 COORDINATES = 64
-# At a similarity of 0.8 a pair shares 51 coordinates on average; fewer than 36 happen once in 100,000 pairs.
-MATCHES = 36
+# The share of pairs at the lowest similarity asked for that may have too few coordinates in common.
+MISSED = 1e-5
 # Documents that one comparison step takes from each of two blocks.
 BLOCK_DOCUMENTS = 1000
 
@@ -38,6 +39,20 @@ _FLIP = _DRAW.integers(0, _MASK, COORDINATES, np.uint64, endpoint=True)
 _FACTOR = _DRAW.integers(0, _MASK, COORDINATES, np.uint64, endpoint=True) | np.uint64(1)
 
 
+def matches_for(percent: float) -> int:
+    """How many coordinates all but MISSED of the pairs with a similarity of ``percent`` share, at least 1.
+
+    At 80 a pair shares 51 on average, and almost never fewer than 36. Under 17 even
+    one in common is not as sure.
+    """
+    p, below = percent / 100, 0.0
+    for matches in range(COORDINATES):
+        below += math.comb(COORDINATES, matches) * p ** matches * (1 - p) ** (COORDINATES - matches)
+        if below > MISSED:
+            return max(1, matches)
+    return COORDINATES
+
+
 def _mix(x: np.ndarray) -> np.ndarray:
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
@@ -96,7 +111,7 @@ def _signatures(docs: DataFrame, words: int) -> DataFrame:
     return map_arrow(docs, work, "doc_id long, n_shingles long, digest binary, signature array<int>")
 
 
-def _groups(signed: DataFrame) -> DataFrame:
+def _groups(signed: DataFrame, matches: int) -> DataFrame:
     """Groups of documents to compare: ``hub`` and ``doc_id``, hub included.
 
     All documents posted under one element are in the group of its hub, the first
@@ -110,7 +125,7 @@ def _groups(signed: DataFrame) -> DataFrame:
     own = Window.partitionBy("doc_id")
     unshared = COORDINATES - F.count(F.lit(1)).over(own)
     prefix = (shared.withColumns({"rank": F.row_number().over(own.orderBy("documents", *element)), "skipped": unshared})
-              .where(F.col("rank") + F.col("skipped") <= COORDINATES - MATCHES + 1).select("doc_id", *element))
+              .where(F.col("rank") + F.col("skipped") <= COORDINATES - matches + 1).select("doc_id", *element))
     prefix = checkpointed(prefix)
     hubs = prefix.groupBy(*element).agg(
         F.min(F.struct(F.xxhash64("doc_id"), "doc_id"))["doc_id"].alias("hub"), F.count(F.lit(1)).alias("n"))
@@ -131,7 +146,7 @@ def _in_blocks(groups: DataFrame) -> DataFrame:
 def _links(ids: list[int], blocks: list[int], signatures: np.ndarray, texts: list[str], words: int,
            percent: int) -> Iterator[tuple[int, int]]:
     """Links that connect all similar documents of a step; those already connected aren't compared again."""
-    label, sets = np.arange(len(ids)), {}
+    label, sets, least = np.arange(len(ids)), {}, matches_for(percent)
 
     def whole(i: int) -> set:
         if i not in sets:
@@ -142,7 +157,7 @@ def _links(ids: list[int], blocks: list[int], signatures: np.ndarray, texts: lis
     crossing = len(set(blocks)) > 1
     for i in range(1, len(ids)):
         matches = (signatures[:i] == signatures[i]).sum(1)
-        near = np.flatnonzero((matches >= MATCHES) & ((apart[:i] != apart[i]) if crossing else True))
+        near = np.flatnonzero((matches >= least) & ((apart[:i] != apart[i]) if crossing else True))
         for j in near[np.argsort(-matches[near], kind="stable")].tolist():
             if label[i] == label[j]:
                 continue
@@ -177,14 +192,14 @@ def _by_step(rows: DataFrame, work, schema: str) -> DataFrame:
     return map_arrow(rows.select(*STEP, *columns).repartition(*STEP).sortWithinPartitions(*STEP), run, schema)
 
 
-def _promising(members: DataFrame) -> DataFrame:
-    """The members that share MATCHES coordinates with another in their step; only their texts are needed."""
+def _promising(members: DataFrame, least: int) -> DataFrame:
+    """The members that share ``least`` coordinates with another in their step; only their texts are needed."""
     def work(step, ids, blocks, signatures) -> pa.RecordBatch:
         signed, apart = np.array(signatures, np.int32), np.array(blocks)
         crossing = len(set(blocks)) > 1
         near = np.zeros(len(ids), bool)
         for i in range(1, len(ids)):
-            matches = ((signed[:i] == signed[i]).sum(1) >= MATCHES) & ((apart[:i] != apart[i]) if crossing else True)
+            matches = ((signed[:i] == signed[i]).sum(1) >= least) & ((apart[:i] != apart[i]) if crossing else True)
             near[:i] |= matches
             near[i] = matches.any()
         chosen = np.flatnonzero(near)
@@ -227,7 +242,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     sets = (signed.where("n_shingles > 0").groupBy("digest")
             .agg(F.min("doc_id").alias("first_id"), F.first("signature").alias("signature")))
     single = checkpointed(sets.select(F.col("first_id").alias("doc_id"), "signature"))
-    members = _promising(_in_blocks(_groups(single)).join(single, "doc_id"))
+    least = matches_for(percent)
+    members = _promising(_in_blocks(_groups(single, least)).join(single, "doc_id"), least)
     found = connected_components(_compare(members.join(single, "doc_id").join(texts, "doc_id"), shingle_words, percent))
     placed = (signed.select("doc_id", "n_shingles", "digest")
               .join(sets.select("digest", "first_id"), "digest", "left")

@@ -84,6 +84,15 @@ def test_near_duplicates_match_brute_force(spark):
     assert drop_near_duplicates(frame(spark, texts)).columns == frame(spark, texts).columns
 
 
+def test_near_duplicates_at_a_lower_similarity(spark):
+    texts = []
+    for i in range(40):
+        both = [f"w{i}x{k}" for k in range(60)]
+        texts += [" ".join([*both, *(f"{side}{i}x{k}" for k in range(25))]) for side in "ab"]
+    found = {r.doc_id: r.component_id for r in near_duplicates(frame(spark, texts), 1, percent=50).collect()}
+    assert found == {i: i - i % 2 for i in range(80)}
+
+
 def test_highest_quotients_win(spark):
     rng = random.Random(5)
     for seats in (1, 7, 100):
