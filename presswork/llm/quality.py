@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from presswork.llm.common import map_arrow, read_table
+from presswork.session import checkpointed
 
 # Documents to learn from at most, on average: labelled ones and as many without a label.
 SAMPLE_DOCUMENTS = 10_000
@@ -173,16 +174,17 @@ def train_quality(docs: DataFrame, labels: DataFrame, sample_documents: int = SA
     draw = F.pmod(F.xxhash64("doc_id", F.lit(5)), F.lit(1_000_000))
     known = (labels.where(F.col("quality").isin(0, 1)).groupBy(F.col("doc_id").cast("long").alias("doc_id"))
              .agg(F.min("quality").cast("int").alias("quality")))
-    n_docs, n_known = docs.count(), known.count()
+    ids = docs.select(F.col("doc_id").cast("long").alias("doc_id")).distinct()
+    marked = checkpointed(ids.join(known, "doc_id", "left").withColumn("quality", F.coalesce("quality", F.lit(-1))))
+    # Labels may be of other documents too, so only those met here are counted.
+    n_known, n_other = marked.agg(F.count_if(F.col("quality") >= 0), F.count_if(F.col("quality") < 0)).first()
 
     def part(n: int) -> int:
         return min(1_000_000, int(1_000_000 * sample_documents / max(1, n)) + 1)
 
-    ids = docs.select(F.col("doc_id").cast("long").alias("doc_id")).distinct()
-    wanted = (ids.join(known, "doc_id", "left").withColumn("quality", F.coalesce("quality", F.lit(-1)))
-              .where(draw < F.when(F.col("quality") >= 0, part(n_known)).otherwise(part(n_docs - n_known))))
+    wanted = marked.where(draw < F.when(F.col("quality") >= 0, part(n_known)).otherwise(part(n_other)))
     # The first condition repeats the draw before the join, so that most texts are never moved.
-    sample = (_columns(docs).where(draw < max(part(n_known), part(n_docs - n_known))).join(wanted, "doc_id"))
+    sample = (_columns(docs).where(draw < max(part(n_known), part(n_other))).join(wanted, "doc_id"))
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -11,7 +11,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from presswork.llm import exact_dedup, mixing
+from presswork.llm import exact_dedup, mixing, quality
 from presswork.llm.byte_bpe import SPLIT_PATTERN, ByteBpe, encode_documents
 from presswork.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from presswork.llm.mixing import apportion, mix_sources, mixed_documents
@@ -176,6 +176,14 @@ def test_quality_classifier_on_held_out_documents(spark):
     assert all(r.kept for r in score_quality(docs, train_quality(docs, labels.limit(0))).collect())
 
 
+def test_quality_sample_is_bounded_with_labels_of_other_documents(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(quality, "co_train", lambda text, metadata, labels: seen.extend(labels))
+    labels = spark.createDataFrame([(i, i // 2 % 2) for i in range(0, 20_000, 2)], "doc_id long, quality int")
+    train_quality(frame(spark, ["some text"] * 2000), labels, sample_documents=200)
+    assert 140 < sum(y >= 0 for y in seen) < 260 and 140 < sum(y < 0 for y in seen) < 260
+
+
 def test_empty_tables(spark):
     none = frame(spark, ["a"]).limit(0)
     labels = spark.createDataFrame([], "doc_id long, quality int")
