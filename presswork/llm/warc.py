@@ -7,7 +7,7 @@ holds more than a record's segments.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,19 +26,27 @@ CHUNK_BYTES = 4 << 10
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, where ``value`` is computed once even if ``use`` needs it for every element of an array."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
 def base32_sha1(data: Column) -> Column:
     """The SHA-1 of ``data`` in upper-case base 32, as WARC headers give it."""
-    fives = F.transform(F.sequence(F.lit(1), F.lit(36), F.lit(5)),
-                        lambda i: F.lpad(F.conv(F.substr(F.sha1(data), i, F.lit(5)), 16, 32), 4, "0"))
-    return F.translate(F.array_join(fives, ""), "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
+    digits = _with(F.sha1(data), lambda h: F.array_join(F.transform(
+        F.sequence(F.lit(1), F.lit(36), F.lit(5)),
+        lambda i: F.lpad(F.conv(F.substr(h, i, F.lit(5)), 16, 32), 4, "0")), ""))
+    return F.translate(digits, "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
 
 
 def _cut(data: Column, size: int) -> Column:
     """``data`` (binary) in pieces of ``size`` bytes; none for empty data."""
-    pieces = F.ceil(F.octet_length(data) / size).cast("int")
-    return F.when(pieces > 0, F.transform(
-        F.sequence(F.lit(0), F.greatest(pieces, F.lit(1)) - 1),
-        lambda i: F.substr(data, i * size + 1, F.lit(size)))).otherwise(F.array().cast("array<binary>"))
+    def pieces(whole: Column) -> Column:
+        last = F.floor((F.octet_length(whole) - 1) / size).cast("int")
+        return F.when(last >= 0, F.transform(F.sequence(F.lit(0), F.greatest(last, F.lit(0))),
+                                             lambda i: F.substr(whole, i * size + 1, F.lit(size))))
+
+    return F.coalesce(_with(data, pieces), F.array().cast("array<binary>"))
 
 
 def _chunked(text: Column) -> Column:
