@@ -1,8 +1,7 @@
 """WARC archives of web pages: written as segmented records, read back in parallel.
 
 Spark's text files serve as the container, with the version line as the mark
-between records. Readers can therefore start in the middle of a file, and no task
-holds more than a record's segments.
+between records, so a task reads record by record and never holds a whole file.
 """
 
 from __future__ import annotations
@@ -74,7 +73,8 @@ def _name(*parts: str | Column) -> Column:
     return F.concat(F.lit("<urn:page:"), F.concat_ws(":", *parts), F.lit(">"))
 
 
-def write_archive(pages: DataFrame, path: str, date: str = "2000-01-01T00:00:00Z") -> None:
+def write_archive(pages: DataFrame, path: str, date: str = "2000-01-01T00:00:00Z",
+                  compression: str = "gzip") -> None:
     """Write a WARC record per row of ``pages`` to text files below ``path``.
 
     ``pages`` needs ``page_id``, ``url`` and ``html``; other columns are ignored.
@@ -82,6 +82,7 @@ def write_archive(pages: DataFrame, path: str, date: str = "2000-01-01T00:00:00Z
     is stored as a response, in chunked framing; all others refer to it. A row stored
     twice gets two records, of which at most one is a response. Rows without a
     page_id have no name to be found under and are left out. ``date`` stands in every record.
+    One task reads a compressed file; with ``compression="none"`` several can share one.
 
     Payloads move once, reduced to one per text and task beforehand; everything
     else works on digests.
@@ -127,7 +128,7 @@ def write_archive(pages: DataFrame, path: str, date: str = "2000-01-01T00:00:00Z
         "WARC-Segment-Origin-ID": F.when(~first, name),
         "WARC-Segment-Total-Length": F.when(split & last, F.col("total")),
         "Content-Type": F.when(first, "application/http; msgtype=response")}, F.col("block")).alias("value"))
-    responses.unionByName(revisits).write.option("lineSep", 2 * END).text(path)
+    responses.unionByName(revisits).write.option("lineSep", 2 * END).text(path, compression=compression)
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:

@@ -3,6 +3,7 @@
 import base64
 import hashlib
 
+import pytest
 from pyspark.sql import functions as F
 
 from presswork.llm.warc import archived_pages, read_archive, read_records, reassemble, write_archive
@@ -16,14 +17,16 @@ def digest(html):
     return base64.b32encode(hashlib.sha1((html or "").encode()).digest()).decode()
 
 
-def archive(spark, path, rows):
-    write_archive(spark.createDataFrame(rows, "page_id long, url string, html string, digest string, rows int"), path)
+def archive(spark, path, rows, **options):
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, digest string, rows int")
+    write_archive(pages, path, **options)
     return read_archive(spark, path)
 
 
-def test_pages_come_back_whole(spark, tmp_path):
+@pytest.mark.parametrize("compression", ["gzip", "none"])
+def test_pages_come_back_whole(spark, tmp_path, compression):
     rows = [(100 - i, [f"http://x.example/{i}", None, "a\r\nb WARC/1.1"][i % 3], h, "x", 1) for i, h in enumerate(HTML)]
-    got = {r.page_id: r for r in archive(spark, str(tmp_path / "a"), rows).collect()}
+    got = {r.page_id: r for r in archive(spark, str(tmp_path / "a"), rows, compression=compression).collect()}
     assert len(got) == len(rows)
     for page_id, url, html, *_ in rows:
         r, original = got[page_id], min(i for i, _, h, *_ in rows if (h or "") == (html or ""))
