@@ -9,6 +9,7 @@ from presswork.llm.common import WORD, read_table
 from presswork.operators.joins import broadcast_if_small, join_null_safe
 from presswork.session import checkpointed
 
+# Words in a block at most. Blocks are smaller where the smallest source would get less than eight.
 BLOCK_WORDS = 32
 MAX_REPEATS = 3
 SHARD_DOCUMENTS = 10_000
@@ -76,8 +77,11 @@ def _taken_words(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_repe
     place = F.row_number().over(Window.orderBy(F.col("source").isNull(), "source")) - 1
     weight = F.element_at(F.array(*map(F.lit, weights)), (place % len(weights) + 1).cast("int"))
     targets = source_targets(sources.withColumn("weight", weight), max_repeats)
-    blocks = F.round(F.sum("target").over(Window.partitionBy()) / block_words)
-    targets = apportion(targets, "target", blocks, [], ["source"])
+    everything = Window.partitionBy()
+    smallest = F.min(F.when(F.col("target") > 0, F.col("target"))).over(everything)
+    block = F.greatest(F.lit(1), F.least(F.lit(block_words), F.floor(F.coalesce(smallest, F.lit(0)) / 8)))
+    targets = targets.withColumn("block", block).withColumn("_blocks", F.round(F.sum("target").over(everything) / F.col("block")))
+    targets = apportion(targets, "target", F.col("_blocks"), [], ["source"])
     # By its own size: in shards made for a larger source, a few long documents would lie alone.
     counts = broadcast_if_small(sources.select("source", F.floor(F.col("documents") / SHARD_DOCUMENTS + 1).alias("shards")))
     placed = (join_null_safe(sized, counts, ["source"])
@@ -85,9 +89,9 @@ def _taken_words(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_repe
     same_source = F.col("s.source").eqNullSafe(F.col("t.source"))
     shards = (placed.groupBy("source", "shard").agg(F.sum("size").alias("shard_words")).alias("s")
               .join(targets.alias("t"), same_source)
-              .select("s.*", "t.words", "t.target", F.col("t.quota").alias("blocks")))
+              .select("s.*", "t.words", "t.target", "t.block", F.col("t.quota").alias("blocks")))
     shards = apportion(shards, "shard_words", F.col("blocks"), ["source"], ["shard"])
-    take = F.least(F.col("quota") * block_words, F.col("shard_words") * max_repeats)
+    take = F.least(F.col("quota") * F.col("block"), F.col("shard_words") * max_repeats)
     shards = shards.select("source", "shard", "words", "target", "shard_words", take.alias("take"))
     line = Window.partitionBy("source", "shard").orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id")
     end = F.sum("size").over(line.rowsBetween(Window.unboundedPreceding, 0))
@@ -105,8 +109,8 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_repea
     """How many words a weighted mix takes from every document.
 
     ``docs`` needs ``doc_id``, ``text`` and ``source``. Sources in code-point
-    order, NULL last, take the ``weights`` in turn. Targets are dealt out as
-    blocks of ``block_words``: first to sources, then to the shards of each
+    order, NULL last, take the ``weights`` in turn. Targets are dealt out as equal
+    blocks of ``block_words``, or fewer if a source is too small for that: first to sources, then to the shards of each
     source, both by highest quotients. In a shard the documents lie in a seeded
     order and the quota is taken from the front, starting over when it exceeds
     the shard. So a document is taken whole, several times or in part, at most

@@ -124,6 +124,14 @@ def test_mix_meets_targets(spark):
     assert mixed_documents(docs).columns == docs.columns
 
 
+def test_very_small_sources_get_their_share(spark):
+    """Thirty sources of three words each beside one of 9,000."""
+    docs = frame(spark, ["one two three"] * 30 + ["w " * 300] * 30, lambda i: f"tiny{i:02}" if i < 30 else "zz")
+    rows = [r for r in mix_sources(docs).collect() if r.doc_id < 30]
+    assert all(r.target == 9 and abs(r.taken - 9) <= 1 for r in rows)
+    assert mixed_documents(docs).where("source like 'tiny%'").select("source").distinct().count() == 30
+
+
 def test_whole_documents_meet_targets_beside_a_larger_source(spark, monkeypatch):
     monkeypatch.setattr(mixing, "SHARD_DOCUMENTS", 10)
     rng = random.Random(6)
