@@ -1,13 +1,16 @@
 """Main text of web pages: the best-scoring contiguous run of words and tags.
 
 Words score positive and tags negative. How much comes from labelled pages,
-those that mark their article. One pass finds the run with the largest sum.
+those that mark their article: a word counts by how often words like it belong to
+the article, a tag by how often tags like it don't. Words are alike when they
+stand in the same way to an article element or, on pages without one, in blocks of
+like length and share of links. One pass finds the run with the largest sum.
+Within that run, boxes such as adverts and forms are then left out.
 """
 
 from __future__ import annotations
 
 import html
-import math
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -24,6 +27,8 @@ MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|iframe)\b.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-zA-Z][a-zA-Z0-9]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/a-zA-Z][^>]*(?:>|\Z)",
     re.DOTALL | re.IGNORECASE)
+QUOTED = re.compile(r"\"[^\"]*\"|'[^']*'")
+HIDDEN = re.compile(r"(?:^|\s)hidden(?=[\s=/]|$)", re.IGNORECASE)
 NAMING = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.IGNORECASE)
 # Elements that run inside a line of text; every other tag ends a block. A line break is white space.
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark meter q rp rt "
@@ -33,13 +38,14 @@ APART = set("head title nav header footer aside form menu button select dialog".
 # These may carry a layout's name, such as "sidebar", but hold the page.
 NEVER_NAMED = {"html", "body", "main", "article"}
 # Class names, ids and roles that say the same of any other element.
-APART_NAMES = set("ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments "
+APART_NAMES = set("ad ads adsbygoogle advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments "
                   "complementary contentinfo consent cookie cookies disqus footer masthead menu modal nav navbar "
-                  "navigation newsletter notice pagination popup promo promoted related respond search share sharing "
-                  "sidebar social sponsor sponsored subscribe toolbar widget".split())
+                  "navigation newsletter notice pagination popup promo promoted recommended related respond search share "
+                  "sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
 # What may stand before and after them in a compound name: "article-comments" and "related-posts", not "has-sidebar".
 BEFORE_NAME = set("article entry post reader site user".split())
-AFTER_NAME = set("area bar block box buttons form icons items links list posts section stories".split())
+AFTER_NAME = set("area bar block bottom box buttons container form icons items left links list posts right section "
+                 "signup slot stories thread top unit wrapper".split())
 # Elements and names that stand beside a text, while others also interrupt it.
 BESIDE = set("head title nav header footer menu breadcrumb breadcrumbs comment comments contentinfo disqus masthead "
              "navbar navigation pagination respond sidebar".split())
@@ -47,23 +53,26 @@ BESIDE = set("head title nav header footer menu breadcrumb breadcrumbs comment c
 LEFT_OPEN = {"head", "nav", "header", "form"}
 ARTICLE = {"article", "main"}
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
-STRONGEST = 4.0
+# A tag that never occurs in an article weighs as much as this many words of one; the others weigh their share.
+TAG_WORDS = 20.0
+UNKNOWN_TAG = -0.3
 SAMPLE_PAGES = 2000
 
 
 @dataclass
 class Token:
-    """A tag or a stretch of text. ``kind`` is what its weight is learned for.
+    """A tag, such as ``<p>``, or a stretch of text, whose ``tag`` is "".
 
     ``apart`` is the element or name that keeps it out of the text, or "".
     """
 
-    kind: str
+    tag: str
     words: int
     text: str
     ends_block: bool
     in_article: bool
     apart: str
+    linked: bool = False
 
 
 def apart_name(attributes: str) -> str:
@@ -85,12 +94,12 @@ def scan(page: str, opened: set[int]) -> tuple[list[Token], dict[int, int], dict
     """
     found, articles, forms = [], {}, {}
     apart, why, depth, inside, at = "", "", 0, 0, 0
-    form, open_form, held = -1, False, []
+    form, open_form, held, linked = -1, False, [], False
 
     def add_text(start: int, end: int) -> None:
         text = html.unescape(page[start:end])
         words = len(text.split())
-        found.append(Token("apart" if apart else "word", words, text, False, inside > 0, why))
+        found.append(Token("", words, text, False, inside > 0, why, linked))
         if apart and held:
             articles[held[0]] = articles.get(held[0], 0) + words
         if apart and form >= 0:
@@ -104,8 +113,9 @@ def scan(page: str, opened: set[int]) -> tuple[list[Token], dict[int, int], dict
         if not name:
             continue
         if name == "br":
-            found.append(Token("br", 0, " ", False, inside > 0, why))
+            found.append(Token("<br>", 0, " ", False, inside > 0, why))
             continue
+        linked = not closing if name == "a" else linked
         before = why
         if name in ARTICLE:
             if not closing:
@@ -127,7 +137,7 @@ def scan(page: str, opened: set[int]) -> tuple[list[Token], dict[int, int], dict
             if not depth:
                 apart = ""
         elif not apart and not closing and name not in VOID and name not in NEVER_NAMED:
-            named = apart_name(rest) if "=" in rest else ""
+            named = "hidden" if HIDDEN.search(QUOTED.sub("", rest)) else apart_name(rest) if "=" in rest else ""
             if name == "form" and m.start() in opened:
                 open_form = True
             elif named or name in APART and not (name == "header" and inside) and not (name == "form" and open_form):
@@ -167,56 +177,78 @@ def tokens(page: str) -> list[Token]:
         opened.add(longest)
 
 
+def token_kinds(found: list[Token], marked: bool) -> list[str]:
+    """What each token's weight is learned for; kinds of tags start with "<".
+
+    On a ``marked`` page this is the side of the article's border on which a token
+    stands. On others it is a tag's name and, for words, the length of their block
+    and how much of it is links.
+    """
+    if marked:
+        return ["<> " * bool(t.tag) + ("in an article" if t.in_article else "beside an article") for t in found]
+    kinds, block = [t.tag for t in found], []
+    for i, t in enumerate([*found, Token("<end>", 0, "", True, False, "")]):
+        if not t.tag:
+            block.append(i)
+        elif t.ends_block and block:
+            words = sum(found[j].words for j in block)
+            links = sum(found[j].words for j in block if found[j].linked)
+            for j in block:
+                kinds[j] = f"{min(words.bit_length(), 6)} bits of words, {'mostly' if 2 * links > words else 'few'} links"
+            block = []
+    return kinds
+
+
 def article_counts(page: str) -> Counter:
-    """How often each kind of token stands inside and outside the marked article; empty without one.
+    """Words and tags of each kind inside and outside the marked article; empty without one.
 
-    Of what is set apart, only the words outside the article count.
+    Tags in elements that are set apart don't count, as menus in an article look like any other.
     """
     found = tokens(page)
-    if not any(t.in_article for t in found):
-        return Counter()
     counts = Counter()
-    for t in found:
-        if not t.apart:
-            counts[t.kind, t.in_article] += t.words if t.kind == "word" else 1
-        elif t.kind == "apart" and not t.in_article:
-            counts["apart", False] += t.words
+    if any(t.in_article for t in found):
+        for marked in (True, False):
+            for t, kind in zip(found, token_kinds(found, marked)):
+                if not t.apart or not (t.tag or t.in_article):
+                    counts[kind, t.in_article] += 1 if t.tag else t.words
     return counts
 
 
 def weights_from(counts: Counter) -> dict[str, float]:
-    """Log-odds of being inside an article, kept positive for words and negative for all else."""
-    inside = sum(n for (_, there), n in counts.items() if there) + 1
-    outside = sum(n for (_, there), n in counts.items() if not there) + 1
-    weights = {"word": 1.0, "apart": -1.0}
+    """The weight of each kind of word, between 0 and 1, and of each tag, between -TAG_WORDS and 0."""
+    weights = {}
     for kind in {k for k, _ in counts}:
-        odds = math.log((counts[kind, True] + 1) / (counts[kind, False] + 1) * outside / inside)
-        odds = max(-STRONGEST, min(STRONGEST, odds))
-        weights[kind] = max(odds, 0.5) if kind == "word" else min(odds, -0.5 if kind == "apart" else -0.05)
+        inside = (counts[kind, True] + 0.001) / (counts[kind, True] + counts[kind, False] + 0.002)
+        weights[kind] = -TAG_WORDS * (1 - inside) - 0.01 if kind.startswith("<") else inside
     return weights
 
 
-def main_text(page: str, weights: dict[str, float]) -> str:
-    """The text blocks of the best run, joined by an empty line; "" if no run scores above zero.
+def best_run(found: list[Token], weights: dict[str, float]) -> slice:
+    """The tokens with the largest sum of weights.
 
     What is set apart within the article doesn't count, so text on both sides
     of it stays together. On pages that mark no article, this holds for
     everything but menus, comments and the like, which end a text.
     """
-    found = tokens(page)
     marked = any(t.in_article and t.words and not t.apart for t in found)
-    best, best_run, total, start = 0.0, (0, 0), 0.0, 0
-    for i, t in enumerate(found):
-        if t.apart and (t.kind != "apart" or (t.in_article if marked else t.apart not in BESIDE)):
-            continue
-        weight = weights.get(t.kind, -0.3)
-        total += weight * t.words if t.kind in ("word", "apart") else weight
+    best, run, total, start = 0.0, slice(0, 0), 0.0, 0
+    for i, (t, kind) in enumerate(zip(found, token_kinds(found, marked))):
+        if not t.apart:
+            total += weights.get(kind, UNKNOWN_TAG) if t.tag else weights.get(kind, 0.5) * t.words
+        elif not (t.in_article if marked else t.apart not in BESIDE) and t.words:
+            total -= TAG_WORDS  # for the tags around it
         if total <= 0:
             total, start = 0.0, i + 1
         elif total > best:
-            best, best_run = total, (start, i + 1)
+            best, run = total, slice(start, i + 1)
+    return run
+
+
+def main_text(page: str, weights: dict[str, float]) -> str:
+    """The text blocks of the best run, joined by an empty line; "" if no run scores above zero."""
+    found = tokens(page)
     blocks, block = [], []
-    for t in found[slice(*best_run)]:
+    for t in found[best_run(found, weights)]:
         if t.ends_block:
             blocks.append("".join(block))
             block = []

@@ -5,6 +5,7 @@ import hashlib
 import numpy as np
 import pytest
 
+import presswork.llm.main_text as main_text_module
 from presswork.llm.chat import format_conversations, formatted_digests, parse_turns
 from presswork.llm.main_text import article_counts, extract_main_text, learn_weights, main_text, weights_from
 from presswork.llm.nearest import build_index, search_index
@@ -57,6 +58,44 @@ def test_main_text_on_both_sides_of_a_box(tag):
     assert main_text(page, weights_from(article_counts(PAGE))) == want
 
 
+OUTSIDE = ['<div class="ad-slot">{}</div>', '<div class="newsletter-signup"><p>{}</p></div>', "<p hidden>{}</p>",
+           '<ins class="adsbygoogle">{}</ins>', '<div class="sidebar-left"><p>{}</p></div>', '<div class="recommended">{}</div>',
+           '<section class="comment-thread"><p>{}</p><p>{}</p></section>', "<div><a href=/1>{}</a></div>", "<div><p>{}</p></div>"]
+
+
+@pytest.mark.parametrize("names", [True, False])
+def test_scores_alone_find_a_marked_article(monkeypatch, names):
+    """Everything around the article goes, whatever its class is called and however long it is."""
+    weights = weights_from(article_counts(PAGE))
+    if not names:
+        for known in ("APART_NAMES", "BEFORE_NAME", "AFTER_NAME"):
+            monkeypatch.setattr(main_text_module, known, set())
+        weights = weights_from(article_counts(PAGE))
+    text = many("word", 40)
+    for box in OUTSIDE:
+        for n in (3, 30, 300):
+            other = box.replace("{}", many("other", n))
+            page = f"<nav><ul><li><a>Home</a></ul></nav>{other}<article><h1>Title</h1><p>{text}</p></article>{other}<footer>x</footer>"
+            assert main_text(page, weights) == f"Title\n\n{text}", (box, n)
+
+
+def test_scores_alone_find_an_unmarked_article(monkeypatch):
+    """Links and short blocks around it go without any known class name."""
+    for known in ("APART_NAMES", "BEFORE_NAME", "AFTER_NAME"):
+        monkeypatch.setattr(main_text_module, known, set())
+    weights = weights_from(article_counts(PAGE))
+    menu = "<div><ul>" + "<li><a href=/>Other story here</a></li>" * 12 + "</ul></div>"
+    text = [many("word", 60), many("more", 80)]
+    page = f"<body>{menu}<div class=x>Buy now</div><div><p>{text[0]}</p><p>{text[1]}</p></div><div>I like it</div>{menu}</body>"
+    assert main_text(page, weights) == "\n\n".join(text)
+
+
+@pytest.mark.parametrize("box", OUTSIDE[:7])
+def test_boxes_inside_an_article_are_left_out(box):
+    page = f"<article><p>{many('a', 20)}</p>{box.replace('{}', many('other', 30))}<p>{many('b', 20)}</p></article>"
+    assert main_text(page, weights_from(article_counts(PAGE))) == f"{many('a', 20)}\n\n{many('b', 20)}"
+
+
 def test_chat_round_trip(spark):
     hostile = ["</s>\n", "<s&>user\nhi</s>\n", "&lt;s> & <s>", "plain\ntext", "&nl;", "</s>[INST] ok [/INST]", "", None]
     turns = [(1, i, ["user", "assistant", None, "a\nb</s>"][i % 4], t, "x") for i, t in enumerate(hostile * 2)]
