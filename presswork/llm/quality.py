@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import string
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from zlib import crc32
@@ -31,6 +32,10 @@ for _bytes, _class in ((string.ascii_lowercase, _LOWER), (string.ascii_uppercase
     _BYTE_CLASS[list(_bytes.encode())] = _class
 _BYTE_CLASS[list(_SYMBOLS.encode())] = range(len(_SYMBOLS))
 META_BUCKETS = 64
+# Words share the lower half of the buckets, runs of four bytes the upper half. One run in eight, by its hash, is
+# looked at: neighbouring runs say much the same.
+GRAM_BUCKETS = 1 << 16
+FOLDS = 5
 
 
 def text_features(texts: list[str]) -> np.ndarray:
@@ -48,6 +53,51 @@ def text_features(texts: list[str]) -> np.ndarray:
     return np.hstack([per_word, np.sqrt(per_word), varied])
 
 
+@dataclass
+class Grams:
+    """Words and runs of four bytes, hashed to buckets, of many texts in a row.
+
+    Text ``i`` holds entries ``ends[i - 1]`` to ``ends[i]``; ``bucket`` says what occurs and ``times`` how often.
+    """
+
+    ends: np.ndarray
+    bucket: np.ndarray
+    times: np.ndarray
+
+    @classmethod
+    def of(cls, texts: list[str]) -> Grams:
+        buckets, times, half = [], [], GRAM_BUCKETS // 2
+        for text in texts:
+            text = text.lower()
+            words = Counter(text.split())
+            raw = np.frombuffer(text.encode(), np.uint8).astype(np.uint32)
+            runs = ((raw[:-3] * 31 + raw[1:-2]) * 31 + raw[2:-1]) * 31 + raw[3:] if len(raw) > 3 else raw[:0]
+            runs *= np.uint32(2654435761)
+            runs, n = np.unique(runs[runs >> np.uint32(14) & np.uint32(7) == 0] >> np.uint32(17), return_counts=True)
+            buckets.append(np.concatenate([np.array([crc32(w.encode()) % half for w in words], np.int64), runs + half]))
+            times.append(np.concatenate([np.array(list(words.values()), np.int64), n]))
+        return cls(np.cumsum([len(b) for b in buckets]), np.concatenate([*buckets, [0]])[:-1].astype(np.uint16),
+                   np.concatenate([*times, [0]])[:-1].astype(np.float32))
+
+    def per_text(self, value: np.ndarray) -> np.ndarray:
+        """Sums over each text of one value per entry."""
+        total = np.concatenate([[0.0], np.cumsum(value, dtype=float)])
+        return np.diff(total[np.concatenate([[0], self.ends])])
+
+    def log_ratios(self, labels: np.ndarray) -> np.ndarray:
+        """How much more often each bucket occurs in texts labelled 1 than in those labelled 0, as a logarithm."""
+        owner = np.repeat(labels, np.diff(self.ends, prepend=0))
+        good, bad = (np.bincount(self.bucket[owner == y], minlength=GRAM_BUCKETS) + 0.5 for y in (1, 0))
+        return np.log(good / ((labels == 1).sum() + 1)) - np.log(bad / ((labels == 0).sum() + 1))
+
+    def means(self, ratios: np.ndarray) -> np.ndarray:
+        """Mean log-ratio of each text's words and of its runs of bytes."""
+        words = self.bucket < GRAM_BUCKETS // 2
+        value = ratios[self.bucket] * self.times
+        return np.stack([self.per_text(value * own) / np.maximum(self.per_text(self.times * own), 1)
+                         for own in (words, ~words)], 1)
+
+
 def metadata_features(langs: list, sources: list, sizes: list) -> np.ndarray:
     """One row per document: hashed language and source, and its length; NULLs are a value of their own."""
     out = np.zeros((len(langs), META_BUCKETS + 3))
@@ -106,23 +156,39 @@ class QualityModel:
     prior: float = 0.0
     text: View | None = None
     metadata: View | None = None
+    ratios: np.ndarray | None = None
     passed_on: list[tuple[int, int]] = field(default_factory=list)
 
-    def scores(self, text: np.ndarray, metadata: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def scores(self, text: np.ndarray, grams: Grams, metadata: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Probability of good quality by text, by metadata, and by both together."""
         if self.text is None:
             one = np.ones(len(text))
             return one, one, one
-        a, b = self.text.log_odds(text), self.metadata.log_odds(metadata)
+        a = self.text.log_odds(np.hstack([text, grams.means(self.ratios)]))
+        b = self.metadata.log_odds(metadata)
         return _sigmoid(a), _sigmoid(b), _sigmoid(a + b - self.prior)
 
 
-def co_train(text: np.ndarray, metadata: np.ndarray, labels: np.ndarray, rounds: int = ROUNDS,
+def read_words(text: np.ndarray, grams: Grams, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``text`` with what the words of every row say by the labels of the others, and the ratios from all labels.
+
+    A labelled row is judged by ratios from the other folds, or its own rare words would give its label away.
+    """
+    ratios = grams.log_ratios(labels)
+    means, fold = grams.means(ratios), np.arange(len(labels)) * 7919 % FOLDS
+    for f in range(FOLDS):
+        own = (fold == f) & (labels >= 0)
+        means[own] = grams.means(grams.log_ratios(np.where(fold == f, -1, labels)))[own]
+    return np.hstack([text, means]), ratios
+
+
+def co_train(text: np.ndarray, grams: Grams, metadata: np.ndarray, labels: np.ndarray, rounds: int = ROUNDS,
              confident: float = CONFIDENT) -> QualityModel:
     """Train both views on rows labelled 1 or 0, with help from the rows labelled -1.
 
     In every round each view labels the rows that it is sure of, for the other
     view to learn from. A fifth of the labelled rows is kept aside to calibrate.
+    The text view reads words by how often they occur in good and bad texts.
     """
     known = np.random.default_rng(0).permutation(np.flatnonzero(labels >= 0))
     aside, own = known[::5], np.setdiff1d(known, known[::5])
@@ -132,6 +198,8 @@ def co_train(text: np.ndarray, metadata: np.ndarray, labels: np.ndarray, rounds:
     given = {"text": np.full(len(labels), -1), "metadata": np.full(len(labels), -1)}
     views, x, model = {}, {"text": text, "metadata": metadata}, QualityModel()
     for r in range(rounds + 1):
+        taught = np.where(np.isin(np.arange(len(labels)), own), labels, given["text"])
+        x["text"], model.ratios = read_words(text, grams, taught)
         for name in x:
             taught = pool[given[name][pool] >= 0]
             views[name] = View.fit(x[name][np.concatenate([own, taught])],
@@ -155,9 +223,10 @@ def _columns(docs: DataFrame) -> DataFrame:
                        F.col("lang").cast("string"), F.col("source").cast("string"), F.col("n_chars").cast("long"))
 
 
-def _features(batch: pa.RecordBatch, rows: slice) -> tuple[np.ndarray, np.ndarray]:
+def _features(batch: pa.RecordBatch, rows: slice) -> tuple[np.ndarray, Grams, np.ndarray]:
     own = batch.slice(rows.start, rows.stop - rows.start)
-    return text_features(own.column(1).to_pylist()), metadata_features(*(own.column(i).to_pylist() for i in (2, 3, 4)))
+    texts = own.column(1).to_pylist()
+    return text_features(texts), Grams.of(texts), metadata_features(*(own.column(i).to_pylist() for i in (2, 3, 4)))
 
 
 def _runs(batch: pa.RecordBatch, rows: int = 500) -> Iterator[slice]:
@@ -189,18 +258,23 @@ def train_quality(docs: DataFrame, labels: DataFrame, sample_documents: int = SA
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in _runs(batch):
-                text, metadata = (x.astype("<f4") for x in _features(batch, rows))
+                text, grams, metadata = _features(batch, rows)
+                starts = np.concatenate([[0], grams.ends])
+                parts = [[a[i:j].tobytes() for i, j in zip(starts, starts[1:])]
+                         for a in (grams.bucket, np.minimum(grams.times, 65535).astype(np.uint16))]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0)[rows.start:rows.stop], batch.column(5)[rows.start:rows.stop],
-                     pa.array([r.tobytes() for r in text]), pa.array([r.tobytes() for r in metadata])],
-                    ["doc_id", "quality", "text", "metadata"])
+                     *(pa.array([r.tobytes() for r in x.astype("<f4")]) for x in (text, metadata)), *map(pa.array, parts)],
+                    ["doc_id", "quality", "text", "metadata", "bucket", "times"])
 
-    rows = map_arrow(sample, work, "doc_id long, quality int, text binary, metadata binary").toPandas()
+    rows = map_arrow(sample, work, "doc_id long, quality int, text binary, metadata binary, bucket binary, times binary").toPandas()
     if not len(rows):
         return QualityModel()
     rows = rows.sort_values("doc_id", kind="stable")
     text, metadata = (np.stack([np.frombuffer(r, "<f4") for r in rows[c]]).astype(float) for c in ("text", "metadata"))
-    return co_train(text, metadata, rows["quality"].to_numpy())
+    bucket, times = (np.frombuffer(b"".join(rows[c]), np.uint16) for c in ("bucket", "times"))
+    grams = Grams(np.cumsum([len(r) // 2 for r in rows["bucket"]]), bucket, times.astype(np.float32))
+    return co_train(text, grams, metadata, rows["quality"].to_numpy())
 
 
 def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.5) -> DataFrame:

@@ -184,9 +184,20 @@ def test_quality_classifier_on_held_out_documents(spark):
     assert all(r.kept for r in score_quality(docs, train_quality(docs, labels.limit(0))).collect())
 
 
+def test_quality_classifier_reads_words(spark):
+    """Good and bad texts look alike but for the words that occur in them."""
+    rng = random.Random(9)
+    texts = [" ".join(f"{rng.choice('abcdefgh')}{rng.randrange(1500) * 2 + i % 2:x}" for _ in range(rng.randrange(20, 120)))
+             for i in range(1600)]
+    docs = frame(spark, texts, lambda i: f"s{i // 2 % 3}")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(1600) if i % 3], "doc_id long, quality int")
+    rows = [r for r in score_quality(docs, train_quality(docs, labels)).collect() if r.doc_id % 3 == 0]
+    assert np.mean([r.kept == bool(r.doc_id % 2) for r in rows]) > 0.9
+
+
 def test_quality_sample_is_bounded_with_labels_of_other_documents(spark, monkeypatch):
     seen = []
-    monkeypatch.setattr(quality, "co_train", lambda text, metadata, labels: seen.extend(labels))
+    monkeypatch.setattr(quality, "co_train", lambda text, grams, metadata, labels: seen.extend(labels))
     labels = spark.createDataFrame([(i, i // 2 % 2) for i in range(0, 20_000, 2)], "doc_id long, quality int")
     train_quality(frame(spark, ["some text"] * 2000), labels, sample_documents=200)
     assert 140 < sum(y >= 0 for y in seen) < 260 and 140 < sum(y < 0 for y in seen) < 260
