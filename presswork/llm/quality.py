@@ -79,23 +79,32 @@ class Grams:
         return cls(np.cumsum([len(b) for b in buckets]), np.concatenate([*buckets, [0]])[:-1].astype(np.uint16),
                    np.concatenate([*times, [0]])[:-1].astype(np.float32))
 
-    def per_text(self, value: np.ndarray) -> np.ndarray:
-        """Sums over each text of one value per entry."""
-        total = np.concatenate([[0.0], np.cumsum(value, dtype=float)])
-        return np.diff(total[np.concatenate([[0], self.ends])])
+    def blocks(self, texts: int = 500) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
+        """A block of texts at a time: which, and owner, bucket and times of their entries. Bounds the memory of a step."""
+        starts = np.concatenate([[0], self.ends])
+        for i in range(0, len(self.ends), texts):
+            own = starts[i:i + texts + 1]
+            entries = slice(own[0], own[-1])
+            yield (slice(i, i + len(own) - 1), np.repeat(np.arange(len(own) - 1), np.diff(own)), self.bucket[entries],
+                   self.times[entries])
 
     def log_ratios(self, labels: np.ndarray) -> np.ndarray:
         """How much more often each bucket occurs in texts labelled 1 than in those labelled 0, as a logarithm."""
-        owner = np.repeat(labels, np.diff(self.ends, prepend=0))
-        good, bad = (np.bincount(self.bucket[owner == y], minlength=GRAM_BUCKETS) + 0.5 for y in (1, 0))
-        return np.log(good / ((labels == 1).sum() + 1)) - np.log(bad / ((labels == 0).sum() + 1))
+        found = np.full((2, GRAM_BUCKETS), 0.5)
+        for texts, owner, bucket, _ in self.blocks():
+            for y in (0, 1):
+                found[y] += np.bincount(bucket[labels[texts][owner] == y], minlength=GRAM_BUCKETS)
+        share = np.log(found / np.array([[(labels == y).sum() + 1] for y in (0, 1)]))
+        return share[1] - share[0]
 
     def means(self, ratios: np.ndarray) -> np.ndarray:
         """Mean log-ratio of each text's words and of its runs of bytes."""
-        words = self.bucket < GRAM_BUCKETS // 2
-        value = ratios[self.bucket] * self.times
-        return np.stack([self.per_text(value * own) / np.maximum(self.per_text(self.times * own), 1)
-                         for own in (words, ~words)], 1)
+        out = np.zeros((len(self.ends), 2))
+        for texts, owner, bucket, times in self.blocks():
+            column, n = 2 * owner + (bucket >= GRAM_BUCKETS // 2), 2 * (texts.stop - texts.start)
+            total = np.bincount(column, ratios[bucket] * times, minlength=n)
+            out[texts] = (total / np.maximum(np.bincount(column, times, minlength=n), 1)).reshape(-1, 2)
+        return out
 
 
 def metadata_features(langs: list, sources: list, sizes: list) -> np.ndarray:

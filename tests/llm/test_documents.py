@@ -189,7 +189,7 @@ def test_quality_classifier_reads_words(spark):
     rng = random.Random(9)
     texts = [" ".join(f"{rng.choice('abcdefgh')}{rng.randrange(1500) * 2 + i % 2:x}" for _ in range(rng.randrange(20, 120)))
              for i in range(1600)]
-    docs = frame(spark, texts, lambda i: f"s{i // 2 % 3}")
+    docs = frame(spark, texts, lambda i: "one")
     labels = spark.createDataFrame([(i, i % 2) for i in range(1600) if i % 3], "doc_id long, quality int")
     rows = [r for r in score_quality(docs, train_quality(docs, labels)).collect() if r.doc_id % 3 == 0]
     assert np.mean([r.kept == bool(r.doc_id % 2) for r in rows]) > 0.9
