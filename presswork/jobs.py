@@ -24,7 +24,7 @@ from presswork.operators import model as section_model
 from presswork.plans import (archive_load, backfill, catch_up, classify, insensitive_load, load, merge, refresh, repair,
                              restore)
 from presswork.plans.compare import compare_warehouses
-from presswork.schemas import ARCHIVE_ROW, IMPORT_ARTICLE, IMPORT_KEYWORD, SAVED_DOCUMENT, WAREHOUSE
+from presswork.schemas import ARCHIVE_ROW, DOC_TEXT_FIELDS, IMPORT_ARTICLE, IMPORT_KEYWORD, SAVED_DOCUMENT, WAREHOUSE
 from presswork.session import checkpointed, scratch_path, use_utc
 from presswork.sources.csv_files import read_archive_csv as read_csv_archive
 from presswork.sources.exports import read_export
@@ -224,7 +224,8 @@ def require_author_name(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fill_daily_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Saved documents with the daily profile's '' defaults for missing text."""
-    return clean.fill_daily_defaults(_documents_with_id(spark, data_dir))
+    fields = ["_id", "word_count", "pub_date", "headline", *DOC_TEXT_FIELDS]
+    return clean.fill_daily_defaults(_documents_with_id(spark, data_dir, fields))
 
 
 def normalize_pub_dates(spark: SparkSession, data_dir: str) -> DataFrame:

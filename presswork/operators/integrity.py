@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from presswork.operators.joins import broadcast_if_small, join_by_frequency
 from presswork.session import checkpointed
 
 
@@ -50,41 +52,32 @@ def enforce_keys(df: DataFrame, pk: list[str] | None = None,
     primary key (in ``order``) that breaks no other rule is accepted and later
     ones are rejected; a NULL key is not checked. Each reject carries ``reason`` and the row as JSON.
 
-    The winner of each key is found with a partial aggregation (so a key
-    held by a large share of the rows is reduced map-side, not sorted in one
-    task) and joined back; identical copies of the winner are told apart by
-    count, one accepted and the rest rejected.
+    Rows are numbered and stored once. What follows decides on numbers and keys
+    alone; texts are only read again, by tasks that leave out the numbers of the
+    rejects. Keys held by a large share of the rows are spread over all tasks.
     """
     cols = df.columns
-    reasons = []
-    for c, n in (max_len or {}).items():
-        reasons.append(F.when(F.length(c) > n, F.lit(f"too_long:{c}")))
-    checked = df
-    for i, (fk_cols, parent, pcols) in enumerate(fks):
-        flag = f"_fk{i}"
-        parents = parent.select(*[F.col(p).alias(c) for p, c in zip(pcols, fk_cols)]).distinct() \
-            .withColumn(flag, F.lit(True))
-        checked = checked.join(parents, fk_cols, "left")
-        reasons.append(F.when(_not_null(fk_cols) & F.col(flag).isNull(), F.lit(f"missing_parent:{'|'.join(fk_cols)}")))
-    flagged = checked.withColumn("reason", F.coalesce(*reasons) if reasons else F.lit(None).cast("string"))
+    rows = checkpointed(df.withColumn("_row", F.monotonically_increasing_id()))
+    too_long = [F.when(F.length(c) > n, F.lit(f"too_long:{c}")) for c, n in (max_len or {}).items()]
+    needed = list(dict.fromkeys([*(pk or []), *(order or []), *[c for fk, _, _ in fks for c in fk]]))
+    keys = rows.select("_row", *needed, F.xxhash64(*cols).alias("_content"),
+                       F.coalesce(*too_long, F.lit(None).cast("string")).alias("reason"))
+    for fk, parent, parent_cols in fks:
+        parents = parent.select(*[F.col(p).alias(c) for p, c in zip(parent_cols, fk)])
+        orphans = (keys.filter(_not_null(fk)).groupBy(*fk).agg(F.count(F.lit(1)).alias("_n"))
+                   .join(parents, fk, "left_anti").withColumn("_orphan", F.lit(f"missing_parent:{'|'.join(fk)}")))
+        keys = (join_by_frequency(keys, orphans, fk, "_n")
+                .withColumn("reason", F.coalesce("reason", "_orphan")).drop("_orphan"))
     if pk:
-        rank = F.struct(*[F.col(c) for c in (order or pk)], F.xxhash64(*cols).alias("_h"))
-        keyed = flagged.withColumn("_o", rank)
-        best = keyed.filter(_not_null(pk) & F.col("reason").isNull()).groupBy(*pk).agg(F.min("_o").alias("_best"))
-        keyed = keyed.join(best, pk, "left")
-        winner = F.coalesce(F.col("_o") == F.col("_best"), F.lit(True))
-        losers = keyed.filter(~winner).withColumn("reason", F.coalesce("reason", F.lit("duplicate_key")))
-        copies = keyed.filter(winner).groupBy(*cols, "reason").agg(F.count(F.lit(1)).alias("_n"))
-        extra = (copies.filter(F.col("_n") > 1)
-                 .withColumn("_copy", F.explode(F.array_repeat(F.lit(1), (F.col("_n") - 1).cast("int"))))
-                 .withColumn("reason", F.coalesce("reason", F.lit("duplicate_key"))))
-        flagged = (copies.select(*cols, "reason")
-                   .unionByName(extra.select(*cols, "reason"))
-                   .unionByName(losers.select(*cols, "reason")))
-    flagged = checkpointed(flagged)
-    ok = flagged.filter(F.col("reason").isNull()).select(*cols)
-    rejects = flagged.filter(F.col("reason").isNotNull()).select(
-        "reason", F.to_json(F.struct(*[F.col(c) for c in cols])).alias("row"))
+        place = F.struct(*[F.col(c) for c in (order or pk)], "_content", "_row")
+        repeated = (keys.filter(_not_null(pk) & F.col("reason").isNull()).groupBy(*pk)
+                    .agg(F.min(place).alias("_first"), F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
+                    .select(*pk, F.col("_first._row").alias("_winner"), "_n"))
+        later = F.when(F.col("_winner") != F.col("_row"), F.lit("duplicate_key"))
+        keys = join_by_frequency(keys, repeated, pk, "_n").withColumn("reason", F.coalesce("reason", later))
+    bad = broadcast_if_small(keys.filter(F.col("reason").isNotNull()).select("_row", "reason"))
+    ok = rows.join(bad, "_row", "left_anti").select(*cols)
+    rejects = rows.join(bad, "_row").select("reason", F.to_json(F.struct(*[F.col(c) for c in cols])).alias("row"))
     return ok, rejects
 
 
@@ -107,11 +100,13 @@ FOREIGN_KEYS = [
 
 def split_by_keys(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Each table's rows that keep its declared keys as ``<table>_ok``, and all others as ``<table>_rejects``."""
-    out = {}
-    for t, key in PRIMARY_KEYS.items():
+    def split(t: str) -> tuple[DataFrame, DataFrame]:
         fks = [(cols, tables[parent].select(*pcols), pcols) for c, cols, parent, pcols in FOREIGN_KEYS if c == t]
-        out[f"{t}_ok"], out[f"{t}_rejects"] = enforce_keys(tables[t], key, fks)
-    return out
+        return enforce_keys(tables[t], PRIMARY_KEYS[t], fks)
+
+    with ThreadPoolExecutor(max_workers=len(PRIMARY_KEYS)) as pool:
+        parts = dict(zip(PRIMARY_KEYS, pool.map(split, PRIMARY_KEYS)))
+    return {f"{t}_{kind}": df for t, pair in parts.items() for kind, df in zip(("ok", "rejects"), pair)}
 
 
 def check_warehouse_keys(tables: dict[str, DataFrame], prefix: str = "wh_") -> DataFrame:

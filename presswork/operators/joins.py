@@ -46,16 +46,19 @@ def join_by_frequency(rows: DataFrame, lookup: DataFrame, on: list[str], count:
     ``lookup`` has one row per key and says in ``count`` how many rows hold it.
     The frequent keys, fewer than a thousand at any size, are broadcast; their rows
     are then spread over all tasks, while the other keys meet in an ordinary join.
-    NULL keys match nothing.
+    A lookup with at most as many keys in all is broadcast whole. NULL keys match nothing.
     """
     lookup = checkpointed(lookup)
     values = [c for c in lookup.columns if c not in (*on, count)]
-    total = lookup.agg(F.coalesce(F.sum(count), F.lit(0))).first()[0]
-    frequent = F.col(count) > total // FREQUENT_ONE_IN
-    packed = F.struct(*values) if values else F.lit(True)
-    common = lookup.where(frequent).select(*on, packed.alias("_common"))
-    rare = lookup.where(~frequent).select(*on, packed.alias("_rare"), F.lit(0).alias("_spread"))
-    spread = F.when(F.col("_common").isNull(), 0).otherwise(F.pmod(F.hash(*rows.columns), F.lit(1000)) + 1)
-    joined = (rows.join(F.broadcast(common), on, "left").withColumn("_spread", spread)
-              .join(rare, [*on, "_spread"], "left").withColumn("_found", F.coalesce("_common", "_rare")))
+    keys, total = lookup.agg(F.count(F.lit(1)), F.coalesce(F.sum(count), F.lit(0))).first()
+    packed = F.struct(*values)
+    if keys <= FREQUENT_ONE_IN:
+        joined = rows.join(F.broadcast(lookup.select(*on, packed.alias("_found"))), on, "left")
+    else:
+        frequent = F.col(count) > total // FREQUENT_ONE_IN
+        common = lookup.where(frequent).select(*on, packed.alias("_common"))
+        rare = lookup.where(~frequent).select(*on, packed.alias("_rare"), F.lit(0).alias("_spread"))
+        spread = F.when(F.col("_common").isNull(), 0).otherwise(F.pmod(F.hash(*rows.columns), F.lit(1000)) + 1)
+        joined = (rows.join(F.broadcast(common), on, "left").withColumn("_spread", spread)
+                  .join(rare, [*on, "_spread"], "left").withColumn("_found", F.coalesce("_common", "_rare")))
     return joined.select(*rows.columns, *[F.col(f"_found.{v}").alias(v) for v in values])

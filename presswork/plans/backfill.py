@@ -58,8 +58,10 @@ def backfill_archive(archive_rows: DataFrame, wh: Warehouse) -> DataFrame:
                             "major", F.col("_id").alias("article_id")),
         ["source_line", "pos"], 0, "keyword_id").drop("source_line", "pos")
     headline_rows, headline_rejects = archive.parse_headlines(kept)
-    heads = assign_keys(headline_rows, ["source_line"], 0, "highlight_id").select(
-        "highlight_id", *HEADLINE_FIELDS, "article_id")
+    # An article whose headline cell is empty or can't be parsed has a headline row without text.
+    headed = kept.select("source_line", F.col("_id").alias("article_id")).join(
+        headline_rows.drop("article_id"), "source_line", "left")
+    heads = assign_keys(headed, ["source_line"], 0, "highlight_id").select("highlight_id", *HEADLINE_FIELDS, "article_id")
 
     authors_ok, authors_bad = enforce_keys(authors, ["authorid"], max_len=AUTHOR_LENGTHS)
     links_ok, links_bad = enforce_keys(links, ["articleid", "authorid"],

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from presswork.functions import drop_last_char, pub_day
+from presswork.functions import drop_last_char, int_or_null, pub_day
 from presswork.operators import archive
 from presswork.operators.clean import drop_blank_rows, drop_header_rows
 from presswork.operators.integrity import enforce_keys
@@ -43,7 +43,7 @@ def repair_bulk_import(import_article: DataFrame, import_keyword: DataFrame, sec
                            order=["article_id"])
     keywords = archive.without_header_lines(import_keyword).select(
         F.col("keyword_id").try_cast("long").alias("keyword_id"), "keyword_name", "keyword_value",
-        F.col("keyword_rank").try_cast("int").alias("keyword_rank"), "major",
+        int_or_null("keyword_rank").alias("keyword_rank"), "major",
         drop_last_char("article_id").alias("article_id"))
     links = (keywords.select("keyword_id", "article_id")
              .join(ok.select(F.col("_id").alias("article_id")), "article_id", "left_semi").distinct())

@@ -52,7 +52,10 @@ def test_backfill_bridge_and_tables(spark, odd):
     rejects = store.table("backfill_rejects")
     junk = jobs.archive_rows(spark, odd).filter(F.col("keywords") == " Ph.D.").count()
     assert rejects.filter((F.col("field") == "keywords") & (F.col("cell") == " Ph.D.")).count() == junk
-    assert store.table("highlights").filter(F.col("main") == "None").count() == 0
+    heads = store.table("highlights")
+    assert heads.filter(F.col("main") == "None").count() == 0
+    kept = {_clean(r._id) for r in jobs.archive_rows(spark, odd).collect()} - {None}
+    assert sorted(r.article_id for r in heads.collect()) == sorted(kept)
 
 
 def test_repair_writes_clean_tables(spark, sf001):

@@ -2,11 +2,14 @@
 
 from collections import Counter
 
+import pytest
+
 from presswork.operators.joins import join_by_frequency
 
 
-def test_join_by_frequency_equals_a_plain_left_join(spark):
-    keys = ["hot"] * 5000 + [f"k{i % 900}" for i in range(3000)] + [None] * 3 + ["unknown"]
+@pytest.mark.parametrize("different", [900, 2500])
+def test_join_by_frequency_equals_a_plain_left_join(spark, different):
+    keys = ["hot"] * 5000 + [f"k{i % different}" for i in range(3000)] + [None] * 3 + ["unknown"]
     rows = spark.createDataFrame([(k, i) for i, k in enumerate(keys)], "key string, n int")
     lookup = spark.createDataFrame([(k, None if k == "k7" else k.upper(), c) for k, c in Counter(keys).items()
                                     if k not in (None, "unknown")], "key string, name string, held long")

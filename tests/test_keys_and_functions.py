@@ -142,3 +142,21 @@ def test_key_check_keeps_ok_rows_and_rejects(spark, odd, tmp_path):
     assert {t for t, n in rejected.items() if n} == {r.table_name.removeprefix("wh_") for r in found} != set()
     kept = check_warehouse_keys({t: store.table(f"{t}_ok") for t in PRIMARY_KEYS})
     assert kept.where("reason = 'duplicate_key'").count() == 0
+
+
+def test_int_or_null(spark):
+    from presswork.functions import int_or_null
+    texts = ["7", " 8 ", "-3", "", "n/a", "1.5", "99999999999", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(int_or_null("t").alias("n")).collect()
+    assert [r.n for r in rows] == [7, 8, -3, None, None, None, None, None]
+
+
+def test_enforce_keys_moves_no_text(spark):
+    from presswork.operators.integrity import enforce_keys
+    rows = [(i % 50, i % 7, f"text {i}") for i in range(200)] + [(3, 3, "text 3")] * 2
+    df = spark.createDataFrame(rows, "k int, parent int, body string")
+    ok, bad = enforce_keys(df, ["k"], fks=[(["parent"], spark.range(5).selectExpr("cast(id as int) p"), ["p"])])
+    assert ok.count() == 50 and bad.count() == len(rows) - 50
+    for plan in (ok, bad):
+        text = plan._jdf.queryExecution().executedPlan().toString()
+        assert "Exchange hashpartitioning" not in text and "SortMergeJoin" not in text
