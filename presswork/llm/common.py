@@ -3,20 +3,13 @@
 from __future__ import annotations
 
 import string
-import tempfile
-import zipfile
-from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-import presswork
-
 # A word is a run of anything but a space or the ASCII controls from tab to carriage return.
 WORD = r"[^\x20\x09-\x0D]+"
 
-_shipped: set[str] = set()
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``name`` of a data folder."""
@@ -28,23 +21,3 @@ def ascii_lower(text: Column) -> Column:
     plain = F.octet_length(text) == F.char_length(text)
     return F.when(plain, F.lower(text)).otherwise(
         F.translate(text, string.ascii_uppercase, string.ascii_lowercase))
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Send this package to the executors, once per application, as they need not have it installed."""
-    context = spark.sparkContext
-    if context.applicationId in _shipped:
-        return
-    root = Path(presswork.__file__).parent
-    archive = Path(tempfile.mkdtemp(prefix="presswork-package-"), "presswork.zip")
-    with zipfile.ZipFile(archive, "w") as z:
-        for file in sorted(root.rglob("*.py")):
-            z.write(file, file.relative_to(root.parent))
-    context.addPyFile(str(archive))
-    _shipped.add(context.applicationId)
-
-
-def map_arrow(df: DataFrame, work, schema: str) -> DataFrame:
-    """``df.mapInArrow(work, schema)`` for a function that uses this package."""
-    ship_package(df.sparkSession)
-    return df.mapInArrow(work, schema)
