@@ -10,9 +10,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from presswork.llm.common import read_table, ship_package
+from presswork.llm.common import read_table
 from presswork.session import scratch_path
-from presswork.workers import map_arrow
+from presswork.workers import map_arrow, ship_package
 
 SHARD_VECTORS = 16_384
 QUERY_BLOCK = 4096
