@@ -21,6 +21,7 @@ from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from presswork.schemas import WAREHOUSE, conform
@@ -176,8 +177,47 @@ class Warehouse:
 
     def commit_many(self, parts: list[tuple[str, str]], kind: str = "append") -> None:
         """Commit several (table, folder) pairs with one manifest file: all become visible together."""
+        self._record([(n, p, kind) for n, p in parts])
+
+    def replace_rows(self, changes: dict[str, tuple[DataFrame, DataFrame]], tables: dict[str, DataFrame] | None = None) -> None:
+        """Exchange rows of several tables, and whole ``tables``, with one manifest commit.
+
+        ``changes`` gives for each table the keys of the rows that go (their column
+        names say which) and the rows that come. Only folders that hold such
+        keys are written again, without these rows; the others stay where they are.
+        """
+        def exchange(name: str) -> list[tuple[str, str, str]]:
+            gone, new = changes[name]
+            use_seed, paths = self.parts(name)
+            seed = self._seed_path(name) if use_seed else None
+            sources = ([seed] if seed else []) + paths
+            keep, schema = sources, WAREHOUSE[name]
+            if sources:
+                held = (self.spark.read.schema(schema).parquet(*sources)
+                        .select(*gone.columns, F.url_decode("_metadata.file_path").alias("_file")))
+                files = [r._file for r in held.join(gone, gone.columns, "left_semi").select("_file").distinct().collect()]
+                touched = [p for p in sources if any(p.split(":", 1)[-1] in f for f in files)]
+                keep = [p for p in sources if p not in touched]
+                if touched:
+                    rest = self.spark.read.schema(schema).parquet(*touched).join(gone, gone.columns, "left_anti")
+                    new = conform(rest, schema).unionByName(conform(new, schema))
+            path = f"{self.root}/{name}/{_seq()}"
+            conform(new, schema).write.mode("errorifexists").parquet(path)
+            return [(name, p, "append" if i else "replace") for i, p in enumerate([*keep, path])]
+
+        def rebuild(name: str) -> list[tuple[str, str, str]]:
+            path = f"{self.root}/{name}/{_seq()}"
+            tables[name].write.mode("errorifexists").parquet(path)
+            return [(name, path, "replace")]
+
+        with ThreadPoolExecutor(max_workers=len(changes) + len(tables or ())) as pool:
+            done = [*pool.map(exchange, changes), *pool.map(rebuild, tables or ())]
+        self._record([entry for entries in done for entry in entries])
+
+    def _record(self, entries: list[tuple[str, str, str]]) -> None:
+        """Append (table, folder, kind) entries to the manifest as one file."""
         now = dt.datetime.now(dt.timezone.utc)
-        rows = [T.Row(seq=_seq(), table_name=n, path=p, kind=kind, written_at=now) for n, p in parts]
+        rows = [T.Row(seq=_seq(), table_name=n, path=p, kind=kind, written_at=now) for n, p, kind in entries]
         self.spark.createDataFrame([tuple(r) for r in rows], MANIFEST).coalesce(1).write.mode("append").parquet(
             f"{self.root}/_manifest")
         self._manifest.extend(rows)
