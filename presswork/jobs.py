@@ -22,7 +22,7 @@ from presswork.functions import author_key, parse_iso_utc, previous_month_range
 from presswork.operators import archive, clean, integrity, keys, publish, reports, resolve, revisions, shred
 from presswork.operators import model as section_model
 from presswork.plans import (archive_load, backfill, catch_up, classify, insensitive_load, load, merge, refresh, repair,
-                             restore)
+                             report_updates, restore, update)
 from presswork.plans.compare import compare_warehouses
 from presswork.schemas import ARCHIVE_ROW, DOC_TEXT_FIELDS, IMPORT_ARTICLE, IMPORT_KEYWORD, SAVED_DOCUMENT, WAREHOUSE
 from presswork.session import checkpointed, scratch_path, use_utc
@@ -30,6 +30,7 @@ from presswork.sources.csv_files import read_archive_csv as read_csv_archive
 from presswork.sources.exports import read_export
 from presswork.sources.payloads import read_payload_files
 from presswork.sources.warehouse import Warehouse
+from presswork.streaming import daily_feed
 
 # Exported warehouse tables are named ``wh_<table>``.
 WAREHOUSE_EXPORT_PREFIX = "wh_"
@@ -531,6 +532,41 @@ def load_response_files(spark: SparkSession, data_dir: str, warehouse_dir: str |
                                               "author_count", "keyword_count")
 
 
+def update_reports_after_load(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Load all new articles, update the nine reports from what the load added, and compare them with before.
+
+    One row per group of the counting reports: value_before and value_after.
+    """
+    store = warehouse(spark, data_dir, warehouse_dir)
+    if not store.exists("articles_by_month_sums"):
+        report_updates.start_reports(store)
+    before, values = {t: store.table(t) for t in WAREHOUSE}, report_updates.report_values(store)
+    loaded = load.load_everything(saved_documents(spark, data_dir), store, one_fact=True)
+    report_updates.update_reports(store, before, loaded)
+    both = (values.withColumn("value_after", F.lit(0).cast("long")).withColumnRenamed("value", "value_before")
+            .withColumn("after", F.lit(0))
+            .unionByName(report_updates.report_values(store).withColumnRenamed("value", "value_after")
+                         .withColumns({"value_before": F.lit(0).cast("long"), "after": F.lit(1)})))
+    return (both.groupBy("report", "group_name").agg(F.sum("value_before").alias("value_before"),
+                                                    F.sum("value_after").alias("value_after"), F.max("after").alias("after"))
+            .where("after = 1").drop("after"))
+
+
+def keep_articles_current(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None,
+                          checkpoint: str | None = None) -> DataFrame:
+    """Follow the saved documents as a stream and bring every article to its newest one; these articles as stored."""
+    store = warehouse(spark, data_dir, warehouse_dir)
+    stored = wh(spark, data_dir, "article").select(F.col("_id").alias("article_id")).distinct().withColumn("was_stored", F.lit(True))
+    # Only as a pattern may a stream's path name a single file.
+    daily_feed.keep_articles_current(spark, f"{data_dir}/article_docs.parquet*", store,
+                                     checkpoint or scratch_path(spark, "stream-checkpoint"))
+    followed = store.table(update.VERSIONS).select(F.col("_id").alias("article_id"), F.col("fetched_at").alias("updated_at"))
+    texts = store.table("article").select(F.col("_id").alias("article_id"), "abstract", "lead_paragraph")
+    return (load.stored_articles(store).join(followed, "article_id").join(texts, "article_id").join(stored, "article_id", "left")
+            .select("article_id", "abstract", "lead_paragraph", "word_count", "section_name", "news_desk", "main", "pub_date",
+                    "author_count", "keyword_count", "updated_at", F.coalesce("was_stored", F.lit(False)).alias("was_stored")))
+
+
 def load_archive_file(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None,
                       seed_dir: str | None = None) -> DataFrame:
     """Load the unseen articles of the archive CSV ``data_dir`` into all warehouse tables; these articles as stored.

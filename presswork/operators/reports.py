@@ -136,8 +136,12 @@ def _top_per_name(counts: DataFrame, count_col: str, k: int) -> DataFrame:
 
 def top_keywords(keyword: DataFrame, k: int = 5) -> DataFrame:
     """Top ``k`` values per keyword name by keyword rows; ties kept, so more than ``k`` may return."""
-    counts = keyword.groupBy("keyword_name", "keyword_value").agg(F.count(F.lit(1)).alias("n"))
-    return _top_per_name(counts, "n", k).select("keyword_name", "keyword_value")
+    return top_values(keyword.groupBy("keyword_name", "keyword_value").agg(F.count(F.lit(1)).alias("rows")), k)
+
+
+def top_values(counts: DataFrame, k: int = 5) -> DataFrame:
+    """The values whose ``rows`` rank in the top ``k`` of their keyword name, ties kept."""
+    return _top_per_name(counts, "rows", k).select("keyword_name", "keyword_value")
 
 
 def top_keywords_by_use(keyword: DataFrame, article_keyword: DataFrame, k: int = 5) -> DataFrame:
@@ -182,6 +186,11 @@ def top_author_per_desk(section, fact, article_author, author) -> DataFrame:
     groups = (per_id.join(author.select("authorid", "firstname", "lastname"), "authorid")
               .groupBy("news_desk", "firstname", "lastname")
               .agg(F.sum("n").cast("long").alias("num_articles")))
+    return leading_authors(groups)
+
+
+def leading_authors(groups: DataFrame) -> DataFrame:
+    """The row of each desk with most articles, from one row per desk and name."""
     w = Window.partitionBy("news_desk").orderBy(
         F.desc("num_articles"), F.asc_nulls_last("lastname"), F.asc_nulls_last("firstname"))
     return (groups.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1)

@@ -210,7 +210,8 @@ def stage_and_commit(tables: dict[str, DataFrame], wh: Warehouse, load_key: str,
 
 def load_batch(batch: DataFrame, wh: Warehouse, profile: str = "monthly", load_ts: dt.datetime | None = None,
                load_key: str | None = None, order_prefix: list[str] = (),
-               stamp_fetched_at: bool = False, stop_after: str | None = None) -> DataFrame:
+               stamp_fetched_at: bool = False, stop_after: str | None = None,
+               one_fact: bool = False) -> DataFrame:
     """Load one batch of saved documents into ``wh``; returns the article increment.
 
     ``profile`` chooses key identity and defaults (see ``resolve``). The
@@ -218,7 +219,8 @@ def load_batch(batch: DataFrame, wh: Warehouse, profile: str = "monthly", load_t
     ``stamp_fetched_at``, each article with the fetch time of its document.
     ``load_key`` names the load for resuming after an interruption;
     ``order_prefix`` puts columns (such as a load month) before arrival
-    order when numbering new keys. Nothing is written when nothing is new.
+    order when numbering new keys. With ``one_fact``, an article that was never
+    stored but has a fact row keeps that one. Nothing is written when nothing is new.
     """
     if profile not in PROFILES:
         raise ValueError(f"unknown profile {profile!r}")
@@ -231,6 +233,8 @@ def load_batch(batch: DataFrame, wh: Warehouse, profile: str = "monthly", load_t
         if new_docs.isEmpty():
             return spark.createDataFrame([], WAREHOUSE["article"])
         tables = compute_increments(new_docs, wh, profile)
+        if one_fact:
+            tables["fact_article"] = tables["fact_article"].join(wh.table("fact_article").select("article_id"), "article_id", "left_anti")
         if profile == "daily":
             if stamp_fetched_at:
                 last = new_docs.agg(F.max("fetched_at")).first()[0]
@@ -256,9 +260,9 @@ def load_day(docs: DataFrame, wh: Warehouse, day: dt.date, load_ts: dt.datetime,
     return out.select(*DAILY_ARTICLE_COLUMNS)
 
 
-def load_everything(docs: DataFrame, wh: Warehouse) -> DataFrame:
+def load_everything(docs: DataFrame, wh: Warehouse, **kw) -> DataFrame:
     """First load: every saved document of any publication month under the monthly profile; the article increment."""
-    return load_batch(docs.filter(F.col("_id").isNotNull()), wh, "monthly").select(*MONTHLY_ARTICLE_COLUMNS)
+    return load_batch(docs.filter(F.col("_id").isNotNull()), wh, "monthly", **kw).select(*MONTHLY_ARTICLE_COLUMNS)
 
 
 def stored_articles(wh: Warehouse) -> DataFrame:
