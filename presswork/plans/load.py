@@ -24,6 +24,7 @@ import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,7 +35,7 @@ from presswork.operators import resolve
 from presswork.operators.keys import assign_keys
 from presswork.schemas import HEADLINE_FIELDS, WAREHOUSE, conform
 from presswork.session import checkpointed
-from presswork.sources.warehouse import Warehouse
+from presswork.sources.warehouse import Warehouse, path_exists
 
 PROFILES = ("monthly", "daily")
 ARTICLE_TEXT = ["abstract", "web_url", "snippet", "lead_paragraph", "source", "document_type",
@@ -165,18 +166,35 @@ def _journal(wh: Warehouse) -> list:
     return sorted(rows, key=lambda r: r.at)
 
 
-def _note(wh: Warehouse, load_key: str, stage: str, step: str) -> None:
-    row = (load_key, stage, step, dt.datetime.now(dt.timezone.utc))
-    wh.spark.createDataFrame([row], JOURNAL).coalesce(1).write.mode("append").parquet(_journal_path(wh))
+def note_staged(wh: Warehouse, stages: dict[str, str]) -> None:
+    """Note loads whose increments are complete, in the order in which they are to be committed."""
+    now = dt.datetime.now(dt.timezone.utc)
+    rows = [{"load_key": key, "stage": stage, "step": "staged", "at": now + dt.timedelta(microseconds=i)}
+            for i, (key, stage) in enumerate(stages.items())]
+    wh.spark.createDataFrame(pa.Table.from_pylist(rows), JOURNAL).coalesce(1).write.mode("append").parquet(_journal_path(wh))
+
+
+def staged_folder(stage: str, name: str) -> str:
+    """Where ``stage`` holds a table's rows; ``{table}`` in it stands for the table's name."""
+    return stage.replace("{table}", name) if "{table}" in stage else f"{stage}/{name}"
 
 
 def _open_stages(wh: Warehouse) -> dict[str, str]:
     """Per load its latest staged increments, where the articles are not committed yet; oldest first."""
     staged = {r.load_key: r.stage for r in _journal(wh) if r.step == "staged"}
-    return {key: stage for key, stage in staged.items() if not wh.published(f"{stage}/article")}
+    return {key: stage for key, stage in staged.items() if not wh.published(staged_folder(stage, "article"))}
+
+
+def commit_part(wh: Warehouse, stage: str, tables: list[str] | None = None) -> None:
+    """Commit one part of partitioned increments at once: ``tables``, or those that have rows in it."""
+    folders = [(name, staged_folder(stage, name)) for group in COMMIT_GROUPS for name in group]
+    wh.commit_many([(name, f) for name, f in folders
+                    if (name in tables if tables else path_exists(wh.spark, f, WAREHOUSE[name]))])
 
 
 def _commit(wh: Warehouse, stage: str, stop_after: str | None = None) -> None:
+    if "{table}" in stage:
+        return commit_part(wh, stage)
     for group in COMMIT_GROUPS:
         pending = [(name, f"{stage}/{name}") for name in group if not wh.published(f"{stage}/{name}")]
         if pending:
@@ -201,7 +219,7 @@ def stage_and_commit(tables: dict[str, DataFrame], wh: Warehouse, load_key: str,
     """Write all increments, note them in the journal, then commit them; returns their folder."""
     stage = f"{wh.root}/_staging/{load_key}/{uuid.uuid4().hex[:12]}"
     _stage_all(tables, stage)
-    _note(wh, load_key, stage, "staged")
+    note_staged(wh, {load_key: stage})
     _commit(wh, stage, stop_after)
     return stage
 

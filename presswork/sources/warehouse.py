@@ -19,6 +19,7 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -218,8 +219,9 @@ class Warehouse:
         """Append (table, folder, kind) entries to the manifest as one file."""
         now = dt.datetime.now(dt.timezone.utc)
         rows = [T.Row(seq=_seq(), table_name=n, path=p, kind=kind, written_at=now) for n, p, kind in entries]
-        self.spark.createDataFrame([tuple(r) for r in rows], MANIFEST).coalesce(1).write.mode("append").parquet(
-            f"{self.root}/_manifest")
+        # From an Arrow table, Spark makes a local relation, which a single small task writes.
+        table = pa.Table.from_pylist([r.asDict() for r in rows])
+        self.spark.createDataFrame(table, MANIFEST).coalesce(1).write.mode("append").parquet(f"{self.root}/_manifest")
         self._manifest.extend(rows)
 
 

@@ -182,3 +182,22 @@ def test_other_load_between_stop_and_rerun_keeps_ids_unique(spark):
     assert sorted(r._id for r in wh.table("article").collect()) == ["d1", "m1"]
     for table, key in (("section", "section_id"), ("keyword", "keyword_id"), ("highlights", "highlight_id")):
         assert sorted(r[key] for r in wh.table(table).collect()) == [1, 2]
+
+
+def test_stopped_catch_up_keeps_the_months_before(spark):
+    """Three made-up months; the run dies after the second, and another load finishes the third first."""
+    docs = docs_frame(spark, [doc(f"m{m}{i}", pub=f"2024-0{m}-10T10:00:00+0000", index=3 * m + i, section=f"S{m}",
+                                  keywords=[keyword(f"K{m}")] if i else []) for m in (1, 2, 3) for i in range(2)])
+    root = scratch_path(spark, "warehouse")
+    with pytest.raises(load.LoadInterrupted):
+        catch_up.catch_up(docs, Warehouse(spark, root), stop_after="2024-02")
+    wh = Warehouse(spark, root)
+    for table, key in (("article", "_id"), ("fact_article", "article_id")):
+        assert sorted(r[0] for r in wh.table(table).select(key).collect()) == ["m10", "m11", "m20", "m21"]
+    load.load_everything(docs_frame(spark, [doc("other")]), wh)
+    assert wh.table("article").count() == 7
+    assert catch_up.catch_up(docs, wh).count() == 0
+    whole = Warehouse(spark, scratch_path(spark, "warehouse"))
+    assert catch_up.catch_up(docs, whole).count() == 6
+    load.load_everything(docs_frame(spark, [doc("other")]), whole)
+    assert all(r.only_left == r.only_right == 0 for r in compare_warehouses(wh, whole).collect())
