@@ -210,7 +210,12 @@ def search_index(queries: DataFrame, path: str, k: int, vector: str = "embedding
                 for first in range(0, len(queries), 512):
                     yield _best(graph, vectors, ids, ends, queries[first:first + 512], query_ids[first:first + 512], k)
 
-    found = map_arrow(packed.join(index, "dimensions").repartition(F.xxhash64("query_ids"), "shard"), search,
+    # Each block is sent to every shard by number, so that no task meets more than one shard at a time.
+    # The lists of numbers are broadcast: four bytes a shard, one list per length of vectors.
+    shards = index.groupBy("dimensions").agg(F.collect_list("shard").alias("shards"))
+    sent = packed.join(F.broadcast(shards), "dimensions").withColumn("shard", F.explode("shards")).drop("shards")
+    pairs = sent.join(index, ["shard", "dimensions"])
+    found = map_arrow(pairs.repartition(F.xxhash64("query_ids"), "shard"), search,
                       "query_id long, vec_id long, score double")
     place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return (found.withColumn("rank", place).where(F.col("rank") <= k)
