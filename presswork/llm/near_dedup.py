@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from presswork.llm.common import read_table
@@ -28,6 +28,8 @@ COORDINATES = 64
 MISSED = 1e-5
 # Documents that one comparison step takes from each of two blocks.
 BLOCK_DOCUMENTS = 1000
+# Shingles in such a block, which bounds its memory when texts are very long.
+BLOCK_SHINGLES = 4_000_000
 
 _MASK = (1 << 64) - 1
 _BASE = 0x9E3779B97F4A7C15
@@ -133,37 +135,105 @@ def _groups(signed: DataFrame, matches: int) -> DataFrame:
     return prefix.join(hubs.where("n > 1").drop("n"), element).select("hub", "doc_id").distinct()
 
 
+def _blocks(documents: Column, shingle_count: Column) -> Column:
+    """How many blocks hold so many documents and shingles."""
+    return F.ceil(F.greatest(documents / BLOCK_DOCUMENTS, shingle_count / BLOCK_SHINGLES)).cast("int")
+
+
+def _own_block(blocks: Column) -> Column:
+    return F.pmod(F.xxhash64("doc_id", F.lit(3)), blocks).cast("int")
+
+
 def _in_blocks(groups: DataFrame) -> DataFrame:
-    """``groups`` with the pair of blocks that a row is compared in; a large group gives several pairs."""
-    sizes = groups.groupBy("hub").agg(F.count(F.lit(1)).alias("n"))
-    blocks = F.ceil(F.col("n") / BLOCK_DOCUMENTS).cast("int")
-    own = F.pmod(F.xxhash64("doc_id", F.lit(3)), F.col("blocks")).cast("int")
-    return (groups.join(sizes, "hub").withColumn("blocks", blocks).withColumn("own", own)
-            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    """``groups`` cut into blocks. The hub is in each of them, so the rows grow with the documents."""
+    sizes = groups.groupBy("hub").agg(_blocks(F.count(F.lit(1)), F.sum("n_shingles")).alias("blocks"))
+    places = F.when(F.col("doc_id") == F.col("hub"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(
+        F.array(_own_block(F.col("blocks"))))
+    return (groups.join(sizes, "hub").withColumn("first", F.explode(places))
+            .select("hub", "first", F.col("first").alias("second"), "doc_id", F.col("first").alias("own"),
+                    F.col("doc_id").alias("component")))
+
+
+def _between_blocks(groups: DataFrame, found: DataFrame) -> DataFrame:
+    """Pairs of blocks for documents of large groups that nothing connects so far.
+
+    The documents of a group's largest component, most of a group of copies, need
+    no comparison with each other. They are dealt to blocks that meet only those of
+    the others.
+    """
+    placed = (groups.join(found, F.col("doc_id") == F.col("node"), "left")
+              .withColumn("component", F.coalesce("component", "doc_id")).drop("node"))
+    parts = placed.groupBy("hub", "component").agg(F.count(F.lit(1)).alias("n"), F.sum("n_shingles").alias("size"))
+    largest = F.max(F.struct("n", "size", "component"))
+    sizes = (parts.groupBy("hub").agg(largest.alias("most"), F.sum("n").alias("n"), F.sum("size").alias("size"))
+             .where((_blocks(F.col("n"), F.col("size")) > 1) & (F.col("most.n") < F.col("n")))
+             .select("hub", F.col("most.component").alias("main"),
+                     _blocks(F.col("most.n"), F.col("most.size")).alias("main_blocks"),
+                     _blocks(F.col("n") - F.col("most.n"), F.col("size") - F.col("most.size")).alias("other_blocks")))
+    # Blocks of the others come first by number, then those of the largest component.
+    others, inside = F.col("other_blocks"), F.col("component") == F.col("main")
+    own = F.when(inside, others + _own_block(F.col("main_blocks"))).otherwise(_own_block(others))
+    met = F.when(inside, others).otherwise(others + F.col("main_blocks"))
+    return (placed.join(sizes, "hub").withColumn("own", own)
+            .withColumn("other", F.explode(F.sequence(F.lit(0), met - 1)))
             .select("hub", F.least("own", "other").alias("first"), F.greatest("own", "other").alias("second"),
-                    "doc_id", "own"))
+                    "doc_id", "own", "component"))
+
 
+def _collisions(signatures: np.ndarray, least: int) -> Iterator[tuple[int, np.ndarray]]:
+    """For each document the earlier ones that share ``least`` coordinates or more, those that share most first.
 
-def _links(ids: list[int], blocks: list[int], signatures: np.ndarray, texts: list[str], words: int,
+    The documents with one value of a coordinate are its posting list. Lists are
+    merged from the shortest on. A document in none of the first COORDINATES - least + 1
+    can't reach ``least``, so the longest lists are looked up only for those found.
+    """
+    at = np.arange(len(signatures))[:, None]
+    order = np.argsort(signatures, axis=0, kind="stable")
+    ranked = np.take_along_axis(signatures, order, 0)
+    starts = np.maximum.accumulate(np.where(np.vstack([ranked[:1] != ranked[:1], ranked[1:] != ranked[:-1]]), at, 0))
+    start, place = np.empty_like(order), np.empty_like(order)
+    np.put_along_axis(start, order, starts, 0)
+    np.put_along_axis(place, order, np.broadcast_to(at, order.shape), 0)
+    merged = np.argsort(place - start, axis=1)[:, :COORDINATES - least + 1]
+    for i in range(1, len(signatures)):
+        lists = [order[start[i, c]:place[i, c], c] for c in merged[i].tolist() if start[i, c] < place[i, c]]
+        if not lists:
+            continue
+        posted = np.zeros(i, bool)
+        posted[np.concatenate(lists)] = True
+        candidates = np.flatnonzero(posted)
+        shared = (signatures[candidates] == signatures[i]).sum(1)
+        near = np.flatnonzero(shared >= least)
+        if len(near):
+            yield i, candidates[near[np.argsort(-shared[near], kind="stable")]]
+
+
+def _open_pairs(blocks: tuple, components: tuple, signatures: tuple, least: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Collisions between documents that nothing connects so far; of two blocks, only those across."""
+    apart, known = np.array(blocks), np.array(components)
+    crossing = len(set(blocks)) > 1
+    for i, near in _collisions(np.array(signatures, np.int32), least):
+        near = near[(known[near] != known[i]) & ((apart[near] != apart[i]) | (not crossing))]
+        if len(near):
+            yield i, near
+
+
+def _links(ids: tuple, blocks: tuple, components: tuple, signatures: tuple, texts: tuple, words: int,
            percent: int) -> Iterator[tuple[int, int]]:
     """Links that connect all similar documents of a step; those already connected aren't compared again."""
-    label, sets, least = np.arange(len(ids)), {}, matches_for(percent)
+    label, sets = np.unique(components, return_inverse=True)[1], {}
 
-    def whole(i: int) -> set:
+    def whole(i: int) -> np.ndarray:
         if i not in sets:
-            sets[i] = set(shingles(texts[i], words).tolist())
+            sets[i] = shingles(texts[i], words)
         return sets[i]
 
-    apart = np.array(blocks)
-    crossing = len(set(blocks)) > 1
-    for i in range(1, len(ids)):
-        matches = (signatures[:i] == signatures[i]).sum(1)
-        near = np.flatnonzero((matches >= least) & ((apart[:i] != apart[i]) if crossing else True))
-        for j in near[np.argsort(-matches[near], kind="stable")].tolist():
+    for i, near in _open_pairs(blocks, components, signatures, matches_for(percent)):
+        for j in near.tolist():
             if label[i] == label[j]:
                 continue
             a, b = whole(i), whole(j)
-            common = len(a & b)
+            common = len(np.intersect1d(a, b, assume_unique=True))
             if 100 * common >= percent * (len(a) + len(b) - common):
                 yield ids[i], ids[j]
                 label[label == label[i]] = label[j]
@@ -195,30 +265,28 @@ def _by_step(rows: DataFrame, work, schema: str) -> DataFrame:
 
 def _promising(members: DataFrame, least: int) -> DataFrame:
     """The members that share ``least`` coordinates with another in their step; only their texts are needed."""
-    def work(step, ids, blocks, signatures) -> pa.RecordBatch:
-        signed, apart = np.array(signatures, np.int32), np.array(blocks)
-        crossing = len(set(blocks)) > 1
+    def work(step, ids, blocks, components, signatures) -> pa.RecordBatch:
         near = np.zeros(len(ids), bool)
-        for i in range(1, len(ids)):
-            matches = ((signed[:i] == signed[i]).sum(1) >= least) & ((apart[:i] != apart[i]) if crossing else True)
-            near[:i] |= matches
-            near[i] = matches.any()
+        for i, others in _open_pairs(blocks, components, signatures, least):
+            near[i] = near[others] = True
         chosen = np.flatnonzero(near)
         return pa.RecordBatch.from_arrays(
             [*(pa.array([k] * len(chosen), t) for k, t in zip(step, (pa.int64(), pa.int32(), pa.int32()))),
-             pa.array(np.array(ids)[chosen], pa.int64()), pa.array(apart[chosen], pa.int32())], [*STEP, "doc_id", "own"])
+             *(pa.array(np.array(x)[chosen], t) for x, t in
+               zip((ids, blocks, components), (pa.int64(), pa.int32(), pa.int64())))],
+            [*STEP, "doc_id", "own", "component"])
 
-    return _by_step(members.select(*STEP, "doc_id", "own", "signature"), work,
-                    "hub long, first int, second int, doc_id long, own int")
+    return _by_step(members.select(*STEP, "doc_id", "own", "component", "signature"), work,
+                    "hub long, first int, second int, doc_id long, own int, component long")
 
 
 def _compare(members: DataFrame, words: int, percent: int) -> DataFrame:
     """Links among the documents of every step, confirmed on their whole texts."""
-    def work(step, ids, blocks, signatures, texts) -> pa.RecordBatch:
-        found = list(_links(ids, blocks, np.array(signatures, np.int32), texts, words, percent))
+    def work(step, *columns) -> pa.RecordBatch:
+        found = list(_links(*columns, words, percent))
         return pa.RecordBatch.from_arrays([pa.array([x[k] for x in found], pa.int64()) for k in (0, 1)], ["a", "b"])
 
-    return _by_step(members.select(*STEP, "doc_id", "own", "signature", "text"), work, "a long, b long")
+    return _by_step(members.select(*STEP, "doc_id", "own", "component", "signature", "text"), work, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -231,8 +299,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     without a doc_id are left out; a doc_id stored twice should have one text.
 
     Equal shingle sets are joined first and compared as one. Groups larger than
-    BLOCK_DOCUMENTS are compared block by block in separate tasks, and only
-    links leave a task, so no step holds or returns all pairs of a group.
+    BLOCK_DOCUMENTS are compared in blocks, each with the group's hub, which connects
+    near copies of one text across blocks. What is still apart then is compared
+    between blocks. Only links leave a task.
 
     Returns doc_id, n_shingles, component_id (the smallest doc_id of the group)
     and kept (whether it is this document).
@@ -241,11 +310,19 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     signed = checkpointed(_signatures(texts, shingle_words))
     sets = (signed.where("n_shingles > 0").groupBy("digest")
-            .agg(F.min("doc_id").alias("first_id"), F.first("signature").alias("signature")))
-    single = checkpointed(sets.select(F.col("first_id").alias("doc_id"), "signature"))
-    least = matches_for(percent)
-    members = _promising(_in_blocks(_groups(single, least)).join(single, "doc_id"), least)
-    found = connected_components(_compare(members.join(single, "doc_id").join(texts, "doc_id"), shingle_words, percent))
+            .agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n_shingles"),
+                 F.first("signature").alias("signature")))
+    single = checkpointed(sets.select(F.col("first_id").alias("doc_id"), "n_shingles", "signature"))
+    signatures, least = single.select("doc_id", "signature"), matches_for(percent)
+    groups = checkpointed(_groups(single, least).join(single.select("doc_id", "n_shingles"), "doc_id"))
+
+    def linked(members: DataFrame) -> DataFrame:
+        return _compare(members.join(signatures, "doc_id").join(texts, "doc_id"), shingle_words, percent)
+
+    found = connected_components(linked(_promising(_in_blocks(groups).join(signatures, "doc_id"), least)))
+    apart = checkpointed(_promising(_between_blocks(groups, found).join(signatures, "doc_id"), least))
+    if not apart.isEmpty():
+        found = connected_components(linked(apart).union(found))
     placed = (signed.select("doc_id", "n_shingles", "digest")
               .join(sets.select("digest", "first_id"), "digest", "left")
               .join(found, F.col("first_id") == F.col("node"), "left"))

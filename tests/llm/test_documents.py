@@ -11,7 +11,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from presswork.llm import exact_dedup, mixing, quality
+from presswork.llm import exact_dedup, mixing, near_dedup, quality
 from presswork.llm.byte_bpe import SPLIT_PATTERN, ByteBpe, encode_documents
 from presswork.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from presswork.llm.mixing import apportion, mix_sources, mixed_documents
@@ -84,6 +84,37 @@ def test_near_duplicates_match_brute_force(spark):
     assert drop_near_duplicates(frame(spark, texts)).columns == frame(spark, texts).columns
 
 
+def test_large_groups_of_near_copies(spark, monkeypatch):
+    """Copies that drift away from one text, so that some are linked only through others, in blocks of ten."""
+    monkeypatch.setattr(near_dedup, "BLOCK_DOCUMENTS", 10)
+    rng = random.Random(12)
+    texts, sets = [], []
+    for _ in range(3):
+        now = words(rng, 120)
+        for _ in range(100):
+            now = [w if rng.random() >= .008 else f"new{rng.random()}" for w in now]
+            texts.append(" ".join(now))
+            sets.append(set(zip(now, now[1:])))
+    group = list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            if group[i] != group[j] and 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j]):
+                old, new = max(group[i], group[j]), min(group[i], group[j])
+                group = [new if g == old else g for g in group]
+    order = rng.sample(range(len(texts)), len(texts))
+    least = {g: min(order[i] for i in range(len(texts)) if group[i] == g) for g in set(group)}
+    docs = spark.createDataFrame(list(zip(order, texts)), "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in near_duplicates(docs, shingle_words=2).collect()}
+    assert found == {order[i]: least[group[i]] for i in range(len(texts))}
+
+
+def test_blocks_grow_with_the_group(spark):
+    groups = spark.range(20_000).selectExpr("0L AS hub", "id AS doc_id", "100L AS n_shingles")
+    assert near_dedup._in_blocks(groups).count() == 20_000 + 19
+    connected = groups.selectExpr("doc_id AS node", "IF(doc_id < 19990, 0L, doc_id) AS component")
+    assert near_dedup._between_blocks(groups, connected).count() == 19_990 + 10 * 21
+
+
 def test_near_duplicates_at_a_lower_similarity(spark):
     texts = []
     for i in range(40):
