@@ -260,7 +260,9 @@ def _by_step(rows: DataFrame, work, schema: str) -> DataFrame:
         if len(own) > 1:
             yield work(key, *zip(*own))
 
-    return map_arrow(rows.select(*STEP, *columns).repartition(*STEP).sortWithinPartitions(*STEP), run, schema)
+    # With their number given, partitions aren't merged by size: a step's time grows faster than its bytes.
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return map_arrow(rows.select(*STEP, *columns).repartition(parts, *STEP).sortWithinPartitions(*STEP), run, schema)
 
 
 def _promising(members: DataFrame, least: int) -> DataFrame:
