@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from presswork.schemas import LOAD_ORDER
@@ -36,15 +36,27 @@ def natural_rows(wh: Warehouse, name: str) -> DataFrame:
     return df.drop("timestamp")
 
 
+def _text_digest(columns: list[str]) -> Column:
+    """128 bits that stand for the texts in ``columns``; NULL differs from ''."""
+    # With its length before it, no text can run into the next one.
+    marked = [F.concat(F.coalesce(F.octet_length(c), F.lit(-1)).cast("string"), F.lit(":"), F.coalesce(c, F.lit("")))
+              for c in columns]
+    return F.substring(F.unhex(F.sha2(F.concat(*marked), 256)), 1, 16)
+
+
 def compare_tables(name: str, left: DataFrame, right: DataFrame) -> DataFrame:
     """One row: rows on each side and rows on one side only, comparing the two as multisets.
 
     Both sides are tagged and grouped by every column in one aggregation,
-    so each distinct row is counted once per side in a single shuffle.
+    so each distinct row is counted once per side in a single shuffle. A digest
+    stands for a row's texts there, so that whole articles are read but not moved.
     """
-    tagged = (left.withColumn("_side", F.lit(1))
-              .unionByName(right.withColumn("_side", F.lit(2))))
-    per_row = tagged.groupBy(*left.columns).agg(
+    texts = [c for c, kind in left.dtypes if kind == "string"]
+    others = [c for c in left.columns if c not in texts]
+
+    def rows(df: DataFrame, side: int) -> DataFrame:
+        return df.select(*others, _text_digest(texts).alias("_texts"), F.lit(side).alias("_side"))
+    per_row = rows(left, 1).unionByName(rows(right, 2)).groupBy(*others, "_texts").agg(
         F.sum(F.when(F.col("_side") == 1, 1).otherwise(0)).alias("_l"),
         F.sum(F.when(F.col("_side") == 2, 1).otherwise(0)).alias("_r"))
     return per_row.agg(
