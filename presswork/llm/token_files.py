@@ -30,6 +30,8 @@ from presswork.workers import map_arrow
 
 # A block ends with the document that brings it to this many tokens.
 BLOCK_TOKENS = 1 << 18
+# Characters tokenized at a time: the more, the fewer times a common word is looked up.
+RUN_CHARS = 8_000_000
 
 _PLACE = "part int, before long, doc_ids array<long>, lengths array<long>"
 _CODED = "n long, words binary, offsets array<long>, states binary, checksums array<long>"
@@ -53,7 +55,7 @@ def _tokenize(tokenizer_json: bytes, end_id: int):
 
         for batch in batches:
             names = iter(batch.column(0).to_pylist())
-            for texts in in_runs(batch.column(1).to_pylist()):
+            for texts in in_runs(batch.column(1).to_pylist(), RUN_CHARS):
                 for doc_id, own in zip((next(names) for _ in texts), tokenizer.encode_many(texts)):
                     doc_ids.append(doc_id)
                     ids.append(own + end)

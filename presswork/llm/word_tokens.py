@@ -11,6 +11,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -91,17 +92,33 @@ class WordTokenizer:
         yield own, _sliced(flat.tobytes(), 4 * np.flatnonzero(self.ends_word[flat]) + 4)
         yield list(whole), _packed(self._ids(self.library, list(whole)))
 
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """Ids of each word, put together from those of its pre-tokens, of which only new ones are merged."""
+        if any(map("\n".join(words).__contains__, self.special)):
+            cut = [self.cut(word) for word in words]
+        else:
+            cut = [LATIN_PIECES(word.lower()) if word.isascii() or not NOT_LATIN(word) else [word] for word in words]
+        known = self.ids
+        for pieces, ids in self._encode(set(chain.from_iterable(cut)).difference(known)):
+            known.update(zip(pieces, ids, strict=True))
+        return [b"".join([known[piece] for piece in pieces]) for pieces in cut]
+
     def encode_many(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text as little-endian unsigned 32-bit integers."""
-        cut, known = [self.cut(text) for text in texts], self.ids
-        used = set().union(*cut)
-        new = used.difference(known)
-        if len(known) + len(new) > REMEMBERED:
+        """Ids of each text as little-endian unsigned 32-bit integers.
+
+        Each different word of ``texts`` is looked up once, and Arrow puts the ids in the order of the words.
+        """
+        # Splits at just the white space that separates words here; the outer ends may give empty words.
+        split = pc.ascii_split_whitespace(pa.array(texts, pa.large_string()))
+        words = split.flatten().dictionary_encode()
+        different, known = words.dictionary.to_numpy(zero_copy_only=False).tolist(), self.ids
+        if len(known) > REMEMBERED:
             known.clear()
-            new = used
-        for pieces, ids in self._encode(new):
-            known.update(zip(pieces, ids, strict=True))
-        return [b"".join(map(known.__getitem__, pieces)) for pieces in cut]
+        new = [word for word in different if word not in known]
+        known.update(zip(new, self._encode_words(new), strict=True))
+        ids = pa.array([known[word] for word in different], pa.large_binary()).take(words.indices)
+        ends = np.cumsum(np.append(0, pc.binary_length(ids)))[split.offsets]
+        return _sliced(b"".join(ids.buffers()[2:]), ends[1:])
 
     @cached_property
     def single(self) -> dict[str, int]:
